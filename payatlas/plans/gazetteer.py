@@ -279,20 +279,24 @@ def customer_postcodes_off_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lga_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Counted owners per LGA reached through the gazetteer, each owner once per LGA."""
-    owners = customers.counted_owners(customers._report(spark, folder)).select("owner_id", "p_code")
+    """Counted owners per LGA reached through the gazetteer, each owner once per LGA.
+
+    Each counted owner has one postcode, so owners are counted per postcode
+    first and the join to LGAs moves one row per postcode.
+    """
+    per_postcode = customers.owners_per_postcode(customers._report(spark, folder))
     gaz = build_gazetteer(spark, folder)
     reach = gaz.where(F.col("postcode").isNotNull()).select("postcode", "lga_id").distinct()
-    per_lga = (owners.join(reach, owners["p_code"] == reach["postcode"])
-               .groupBy("lga_id").agg(F.count(F.lit(1)).alias("customers")))
+    per_lga = (per_postcode.join(reach, per_postcode["p_code"] == reach["postcode"])
+               .groupBy("lga_id").agg(F.sum("customers").alias("customers")))
     lgas = gaz.groupBy("lga_id").agg(F.max("lga").alias("lga"))
     return (lgas.join(per_lga, "lga_id", "left")
-            .select("lga_id", "lga", F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers")))
+            .select("lga_id", "lga", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers")))
 
 
 def unmapped_owner_share(spark: SparkSession, folder: str) -> DataFrame:
     """Counted owners the maps can place, and why the rest are missing."""
-    owners = customers.counted_owners(customers._report(spark, folder)).select("owner_id", "p_code")
+    per_postcode = customers.owners_per_postcode(customers._report(spark, folder))
     postcodes = read_table(spark, folder, "postcodes")
     any_state = postcodes.select(F.col("pcode").alias("p_code")).distinct() \
         .withColumn("known", F.lit(True))
@@ -300,10 +304,11 @@ def unmapped_owner_share(spark: SparkSession, folder: str) -> DataFrame:
         .distinct().withColumn("nsw", F.lit(True))
     mapped = gazetteer_postcodes(spark, folder).select(F.col("postcode").alias("p_code")) \
         .withColumn("mapped", F.lit(True))
-    flagged = (owners.join(any_state, "p_code", "left").join(nsw, "p_code", "left")
+    flagged = (per_postcode.join(any_state, "p_code", "left").join(nsw, "p_code", "left")
                .join(mapped, "p_code", "left"))
     case = (F.when(F.col("known").isNull(), F.lit("unknown_postcode"))
             .when(F.col("nsw").isNull(), F.lit("no_nsw_locality"))
             .when(F.col("mapped").isNull(), F.lit("off_map"))
             .otherwise(F.lit("mapped")))
-    return flagged.groupBy(case.alias("case")).agg(F.count(F.lit(1)).alias("owners"))
+    return (flagged.groupBy(case.alias("case"))
+            .agg(F.sum("customers").cast("bigint").alias("owners")))
