@@ -209,17 +209,31 @@ def listed_feeds(feeds: DataFrame) -> DataFrame:
     return feeds.select("feed", "branch", "source")
 
 
+def payout_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three platforms' export rows, keyed by platform name."""
+    return {p.source: read_table(spark, folder, p.table) for p in PROFILES.values()}
+
+
+def normalize_tables(feeds: DataFrame, orders: DataFrame, payouts: dict[str, DataFrame],
+                     audit: bool = False) -> DataFrame:
+    """All platforms' export rows in ledger form, for the listed feeds only."""
+    parts = [normalize(payouts[source], profile_for(source),
+                       orders if profile_for(source).customer is None else None, audit=audit)
+             for source in PROFILES if source in payouts]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    # feeds is a short list of (branch, source) pairs; the planner broadcasts
+    # it by its measured size.
+    return union.join(listed_feeds(feeds).select("branch", "source"), ["branch", "source"],
+                      "left_semi")
+
+
 def normalize_feeds(spark: SparkSession, folder: str, audit: bool = False) -> DataFrame:
     """All platforms' export rows in ledger form, for the listed feeds only."""
-    feeds = listed_feeds(read_table(spark, folder, "feeds")).select("branch", "source")
-    orders = read_table(spark, folder, "shopify_orders")
-    parts = [normalize(read_table(spark, folder, p.table), p,
-                       orders if p.customer is None else None, audit=audit)
-             for p in PROFILES.values()]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    # feeds is a short list of (branch, source) pairs, so the semi join is
-    # planned as a broadcast by size; no hint needed.
-    return union.join(feeds, ["branch", "source"], "left_semi")
+    return normalize_tables(read_table(spark, folder, "feeds"),
+                            read_table(spark, folder, "shopify_orders"),
+                            payout_tables(spark, folder), audit=audit)
 
 
 # ---------------------------------------------------------------- jobs

@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from payatlas.functions.dates import iso_date
 from payatlas.functions.money import parse_decimal
-from payatlas.plans.ledger import (LEDGER_COLUMNS, PROFILES, listed_feeds,
-                                   normalize_feeds, with_feed)
+from payatlas.plans.ledger import (LEDGER_COLUMNS, listed_feeds, normalize_tables,
+                                   payout_tables, with_feed)
 from payatlas.session import checkpoint_root, new_run_folder
 from payatlas.sources.ledger_store import LedgerStore
 from payatlas.sources.tables import (input_fingerprint, read_table, require_columns,
@@ -81,13 +81,13 @@ def feed_marks(feeds: DataFrame, ledger: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ refresh
 
-def drop_list(spark: SparkSession, folder: str, feeds: DataFrame) -> DataFrame:
+def drop_list(payouts: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
     """Every drop of a listed feed, with its arrival time."""
-    parts = []
-    for profile in PROFILES.values():
-        parts.append(read_table(spark, folder, profile.table).select("file_name", "dropped_at"))
-    drops = (parts[0].unionByName(parts[1]).unionByName(parts[2])
-             .groupBy("file_name").agg(F.min("dropped_at").alias("dropped_at")))
+    parts = [df.select("file_name", "dropped_at") for df in payouts.values()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    drops = union.groupBy("file_name").agg(F.min("dropped_at").alias("dropped_at"))
     return (with_feed(drops)
             .join(listed_feeds(feeds), ["branch", "source"], "inner")
             .select("file_name", "feed", "branch", "source", "dropped_at"))
@@ -189,26 +189,38 @@ class RefreshRun:
         return self.store.path(f"runs/{self.run_id}/drops")
 
 
-def refresh(spark: SparkSession, folder: str, store: LedgerStore,
-            import_history: bool = True) -> RefreshRun:
-    """Append every new drop in ``folder`` to ``store``; see the module docstring.
+@dataclass(frozen=True)
+class RefreshInputs:
+    """What one refresh reads: listed feeds, orders, history text, export rows."""
+
+    feeds: DataFrame
+    orders: DataFrame
+    history: DataFrame
+    payouts: dict[str, DataFrame]
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "RefreshInputs":
+        return cls(read_table(spark, folder, "feeds"), read_table(spark, folder, "shopify_orders"),
+                   read_table(spark, folder, "ledger_history"), payout_tables(spark, folder))
+
+
+def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> RefreshRun:
+    """Append every new drop of ``inputs`` to ``store``; see the module docstring.
 
-    History is imported from ``ledger_history`` when the store has none.
-    Drops already committed are skipped, so a rerun appends nothing more.
+    History is imported when the store has none.  Drops already committed
+    are skipped, so a rerun appends nothing more.
     """
     run_id = uuid.uuid4().hex[:12]
-    feeds = read_table(spark, folder, "feeds")
-    if import_history and not _has_history(store):
-        store.write_history(typed_history(read_table(spark, folder, "ledger_history")))
-    committed = store.commits()
+    if not _has_history(store):
+        store.write_history(typed_history(inputs.history))
+    committed = store.commits().select("file_name")
     ledger = store.history().select("branch", "source", "payout_date").unionByName(
         store.appended().select("branch", "source", "payout_date"))
-    marks = feed_marks(feeds, ledger)
+    marks = feed_marks(inputs.feeds, ledger)
 
-    drops = drop_list(spark, folder, feeds).join(
-        committed.select("file_name"), "file_name", "left_anti")
-    rows = normalize_feeds(spark, folder, audit=True).join(
-        committed.select("file_name"), "file_name", "left_anti")
+    drops = drop_list(inputs.payouts, inputs.feeds).join(committed, "file_name", "left_anti")
+    rows = normalize_tables(inputs.feeds, inputs.orders, inputs.payouts, audit=True).join(
+        committed, "file_name", "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     plan_path = store.path(f"runs/{run_id}/drops")
@@ -233,7 +245,7 @@ def refresh(spark: SparkSession, folder: str, store: LedgerStore,
                      .withColumn("reason", F.col("row_outcome")))
     store.commit(full_plan.where(~F.col("outcome").isin("failed", "held"))
                  .withColumn("run_id", F.lit(run_id)))
-    store.write_status(feed_status(feeds, marks, full_plan))
+    store.write_status(feed_status(inputs.feeds, marks, full_plan))
     classified.unpersist()
     rows.unpersist()
     return RefreshRun(store, run_id)
@@ -260,7 +272,7 @@ def shared_refresh(spark: SparkSession, folder: str) -> RefreshRun:
     if (root.startswith("/") or root.startswith("file:")) and os.path.exists(local):
         with open(local) as fh:
             return RefreshRun(store, fh.read().strip())
-    run = refresh(spark, folder, store)
+    run = refresh(spark, RefreshInputs.from_folder(spark, folder), store)
     if root.startswith("/") or root.startswith("file:"):
         with open(local, "w") as fh:
             fh.write(run.run_id)
