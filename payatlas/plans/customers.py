@@ -117,3 +117,69 @@ def owner_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     return (per_owner.where(F.col("states") >= 2)
             .select("owner_id", F.col("first.state").alias("first_state"),
                     "states", "rows", F.coalesce(counted, F.lit(False)).alias("counted")))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+FIRST_OWNER_RECORDS_SQL = """
+SELECT owner_id, row_no, state, p_code, franchise
+FROM (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY row_no) AS rn
+      FROM customer_report)
+WHERE rn = 1
+"""
+
+CUSTOMERS_PER_POSTCODE_SQL = """
+SELECT p_code, count(*) AS customers
+FROM (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY row_no) AS rn
+      FROM customer_report)
+WHERE rn = 1 AND state = 'NSW' AND p_code IS NOT NULL
+GROUP BY p_code
+"""
+
+FRANCHISE_RECODE_AUDIT_SQL = """
+SELECT franchise,
+       CASE WHEN upper(franchise) IN ('BMW', 'KAWASAKI', 'KTM') THEN upper(franchise) ELSE 'NONE' END AS label,
+       count(*) AS rows
+FROM customer_report
+GROUP BY franchise
+"""
+
+FRANCHISE_COUNTS_BY_POSTCODE_SQL = """
+SELECT p_code,
+       CASE WHEN upper(franchise) IN ('BMW', 'KAWASAKI', 'KTM') THEN upper(franchise) ELSE 'NONE' END AS label,
+       count(*) AS rows
+FROM customer_report
+WHERE state = 'NSW' AND p_code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DOMINANT_FRANCHISE_BY_POSTCODE_SQL = f"""
+SELECT p_code, label AS franchise, rows
+FROM (SELECT *, row_number() OVER (PARTITION BY p_code ORDER BY rows DESC, label) AS rn
+      FROM ({FRANCHISE_COUNTS_BY_POSTCODE_SQL}))
+WHERE rn = 1
+"""
+
+TIED_FRANCHISE_POSTCODES_SQL = f"""
+WITH c AS ({FRANCHISE_COUNTS_BY_POSTCODE_SQL}),
+     top AS (SELECT p_code, max(rows) AS rows FROM c GROUP BY p_code)
+SELECT c.p_code, count(*) AS tied, any_value(top.rows) AS rows, min(c.label) AS winner
+FROM c JOIN top ON c.p_code = top.p_code AND c.rows = top.rows
+GROUP BY c.p_code
+HAVING count(*) >= 2
+"""
+
+OWNER_STATE_CHANGES_SQL = """
+WITH r AS (SELECT * FROM customer_report WHERE owner_id IS NOT NULL),
+     f AS (SELECT owner_id, state AS first_state, p_code AS first_p_code
+           FROM (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY row_no) AS rn FROM r)
+           WHERE rn = 1)
+SELECT r.owner_id, any_value(f.first_state) AS first_state, count(DISTINCT r.state) AS states,
+       count(*) AS rows,
+       coalesce(any_value(f.first_state) = 'NSW' AND any_value(f.first_p_code) IS NOT NULL, false) AS counted
+FROM r JOIN f ON r.owner_id = f.owner_id
+GROUP BY r.owner_id
+HAVING count(DISTINCT r.state) >= 2
+"""

@@ -365,3 +365,40 @@ def cross_drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return (rows.groupBy(*keys)
             .agg(F.countDistinct("file_name").alias("drops"), F.count(F.lit(1)).alias("rows"))
             .where(F.col("drops") >= 2))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what some of the jobs
+# above return; the tests compare them.
+
+PRESTEP_DROPPED_ROWS_SQL = """
+SELECT file_name, reason, split_part(file_name, '_', 1) AS branch,
+       split_part(file_name, '_', 2) AS source, count(*) AS rows
+FROM (SELECT file_name,
+             CASE WHEN payout_date = '--' THEN 'no_date'
+                  WHEN gross_transaction_amount = '--' THEN 'no_gross' END AS reason
+      FROM ebay_payouts
+      UNION ALL
+      SELECT file_name, CASE WHEN contains(description, 'Withdraw money') THEN 'withdrawal' END
+      FROM paypal_payouts)
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+DUPLICATE_SHOPIFY_ORDERS_SQL = """
+SELECT split_part(file_name, '_', 1) AS branch, name, count(*) AS totalled_rows
+FROM shopify_orders
+WHERE total IS NOT NULL
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+UNMATCHED_SHOPIFY_PAYOUTS_SQL = """
+SELECT split_part(p.file_name, '_', 1) AS branch, p."order", count(*) AS payout_rows
+FROM shopify_payouts p
+WHERE p."order" IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shopify_orders o
+                  WHERE o.total IS NOT NULL AND o.name = p."order"
+                    AND split_part(o.file_name, '_', 1) = split_part(p.file_name, '_', 1))
+GROUP BY ALL
+"""

@@ -216,14 +216,17 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     committed = store.commits().select("file_name")
     ledger = store.history().select("branch", "source", "payout_date").unionByName(
         store.appended().select("branch", "source", "payout_date"))
-    marks = feed_marks(inputs.feeds, ledger)
+    plan_path = store.path(f"runs/{run_id}/drops")
+    # Marks are read from the ledger this run appends to, so they are fixed
+    # in a table of their own before anything is written.
+    feed_marks(inputs.feeds, ledger).write.mode("overwrite").parquet(plan_path + "_marks")
+    marks = spark.read.parquet(plan_path + "_marks")
 
     drops = drop_list(inputs.payouts, inputs.feeds).join(committed, "file_name", "left_anti")
     rows = normalize_tables(inputs.feeds, inputs.orders, inputs.payouts, audit=True).join(
         committed, "file_name", "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
-    plan_path = store.path(f"runs/{run_id}/drops")
     plan_drops(drops, rows, marks).write.mode("overwrite").parquet(plan_path + "_outline")
     plan = spark.read.parquet(plan_path + "_outline")
 
