@@ -20,7 +20,7 @@ def decode_geometry(geometry_type: Column, coordinates: Column) -> Column:
     """GeoJSON type and coordinates text as a multipolygon array, or null."""
     poly = F.from_json(coordinates, POLYGON_JSON)
     multi = F.from_json(coordinates, MULTIPOLYGON_JSON)
-    geom = (F.when(geometry_type == "Polygon", F.when(poly.isNotNull(), F.array(poly)))
+    geom = (F.when(geometry_type == "Polygon", F.when(F.size(poly) > 0, F.array(poly)))
             .when(geometry_type == "MultiPolygon", multi))
     return F.when(F.size(geom) > 0, geom)
 

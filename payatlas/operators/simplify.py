@@ -133,6 +133,49 @@ def _probe(ring: np.ndarray, other: np.ndarray) -> np.ndarray | None:
     return None
 
 
+def _within(ring: np.ndarray, keep: np.ndarray, tol: float) -> bool:
+    """Every original position lies within ``tol`` of its kept chord."""
+    for a, b in zip(keep[:-1], keep[1:]):
+        if b > a + 1 and _chord_distance(ring[a + 1:b], ring[a], ring[b]).max() > tol:
+            return False
+    return True
+
+
+def _crossing_vertices(ring: np.ndarray) -> list[int]:
+    """Positions (indices into ``ring``) at the ends of self-crossing segments."""
+    segs = _segments(ring)
+    a1, a2 = segs[:, None, 0:2], segs[:, None, 2:4]
+    b1, b2 = segs[None, :, 0:2], segs[None, :, 2:4]
+    proper = ((_orient(a1, a2, b1) * _orient(a1, a2, b2) < 0)
+              & (_orient(b1, b2, a1) * _orient(b1, b2, a2) < 0))
+    out = []
+    for i, j in np.argwhere(proper):
+        out += [int(i), int(i) + 1, int(j), int(j) + 1]
+    return out
+
+
+def untangle_ring(ring: np.ndarray, tol: float) -> np.ndarray | None:
+    """Kept indices of a self-crossing ring with the crossing removed, if
+    dropping positions at crossings (within the tolerance) can do it."""
+    keep = simplify_ring(ring, tol)
+    for _ in range(len(ring)):
+        sub = ring[keep]
+        ends = _crossing_vertices(sub)
+        if not ends and len(np.unique(sub[:-1], axis=0)) >= 3:
+            return keep
+        for k in sorted(set(ends)):
+            if k == 0 or k == len(keep) - 1:
+                continue
+            trial = np.delete(keep, k)
+            if len(trial) >= 4 and _within(ring, trial, tol) and \
+                    len(_crossing_vertices(ring[trial])) < len(ends):
+                keep = trial
+                break
+        else:
+            return None
+    return None
+
+
 def simplify_parts(parts: list[list[np.ndarray]], tol: float) -> list[list[np.ndarray]]:
     """Simplify a multipolygon (parts -> rings -> positions) and keep it valid."""
     tols = [[tol for _ in poly] for poly in parts]
@@ -146,7 +189,16 @@ def simplify_parts(parts: list[list[np.ndarray]], tol: float) -> list[list[np.nd
             tols[pi][ri] /= 2.0
             if tols[pi][ri] < tol * 1e-9:
                 tols[pi][ri] = 0.0
-    return parts
+    # The input itself is invalid (a ring crossing itself): drop positions
+    # at the crossings where the tolerance allows, else keep the ring.
+    repaired = []
+    for poly in parts:
+        rings = []
+        for ring in poly:
+            keep = untangle_ring(ring, tol) if len(ring) >= 4 else None
+            rings.append(ring[keep] if keep is not None else ring)
+        repaired.append(rings)
+    return repaired
 
 
 def _invalid_rings(parts: list[list[np.ndarray]]) -> set[tuple[int, int]]:
