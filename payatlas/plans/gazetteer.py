@@ -312,3 +312,28 @@ def unmapped_owner_share(spark: SparkSession, folder: str) -> DataFrame:
             .otherwise(F.lit("mapped")))
     return (flagged.groupBy(case.alias("case"))
             .agg(F.sum("customers").cast("bigint").alias("owners")))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what some of the jobs
+# above return; the tests compare them.
+
+MULTI_POSTCODE_SUBURBS_SQL = """
+SELECT locality, count(DISTINCT pcode) AS postcodes, count(*) AS rows
+FROM postcodes
+WHERE state = 'NSW'
+GROUP BY locality
+HAVING count(DISTINCT pcode) >= 2
+"""
+
+CLEAN_LOCALITY_IDS_SQL = """
+SELECT feature_no, loc_pid,
+       CASE WHEN regexp_full_match(loc_pid, 'NSW[0-9]+') THEN substr(loc_pid, 4) END AS loc_id
+FROM suburb_bounds
+"""
+
+SUBURB_POSTCODE_LOOKUP_SQL = """
+SELECT s.feature_no, s.lc_ply_pid AS suburb_id, s.nsw_loca_2 AS suburb, p.pcode AS postcode
+FROM suburb_bounds s
+LEFT JOIN (SELECT * FROM postcodes WHERE state = 'NSW') p ON p.locality IS NOT DISTINCT FROM s.nsw_loca_2
+"""

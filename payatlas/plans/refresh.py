@@ -405,3 +405,27 @@ def export_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = new_run_folder(spark, "ledger-csv")
     write_ledger_csv(ledger, out_dir)
     return ledger.select(F.concat_ws("_", "branch", "source").alias("feed"), *LEDGER_COLUMNS)
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what some of the jobs
+# above return; the tests compare them.
+
+HISTORY_REJECTED_ROWS_SQL = """
+SELECT branch, source, payout_date AS payout_text, type, description, customer_name,
+       CASE WHEN payout_date IS NULL THEN 'undated' ELSE 'bad_date' END AS reason
+FROM ledger_history
+WHERE payout_date IS NULL
+   OR NOT regexp_full_match(payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(payout_date, '%Y-%m-%d') IS NULL
+"""
+
+LEDGER_HIGH_WATER_MARKS_SQL = """
+WITH dated AS (
+  SELECT branch, source, CAST(try_strptime(payout_date, '%Y-%m-%d') AS DATE) AS d
+  FROM ledger_history
+  WHERE regexp_full_match(payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT f.feed, f.branch, f.source, max(d.d) AS mark, count(d.d) AS dated_rows
+FROM feeds f LEFT JOIN dated d ON d.branch = f.branch AND d.source = f.source
+GROUP BY ALL
+"""
