@@ -156,7 +156,7 @@ def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int) -> DataFram
     meets = (F.col("o1") * F.col("o2") <= 0) & (F.col("o3") * F.col("o4") <= 0)
     proper = (F.col("o1") * F.col("o2") < 0) & (F.col("o3") * F.col("o4") < 0)
     cols = [c for c in j.columns if c.startswith(("a_", "b_")) and not c[2:].startswith(("ex", "ey"))]
-    return j.where(meets).select(*cols, proper.alias("proper"))
+    return j.where(meets).select(*cols, "o1", "o2", "o3", "o4", proper.alias("proper"))
 
 
 def points_inside(points: DataFrame, edges: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
@@ -174,13 +174,21 @@ def points_inside(points: DataFrame, edges: DataFrame, boxes: DataFrame, grid: G
     cand = (pts.join(box_cells, ["cx", "cy"])
             .where((F.col("px") >= F.col("bx0")) & (F.col("px") <= F.col("bx1"))
                    & (F.col("py") >= F.col("by0")) & (F.col("py") <= F.col("by1"))))
-    h = F.lit(grid.edge_cell)
+    cand = cand.select("pt_fid", "part", "px", "py", "poly_fid")
+    return odd_crossings(cand, edges, grid.edge_cell, ["pt_fid", "part"])
+
+
+def odd_crossings(cand: DataFrame, edges: DataFrame, strip: int, keys: list[str]) -> DataFrame:
+    """Rows of ``cand`` (``keys, px, py, poly_fid``) whose point is inside
+    polygon ``poly_fid`` by the even-odd rule: a ray to +x crosses its
+    edges an odd number of times.  Edges are matched in horizontal strips
+    of height ``strip``, an equi-join on (polygon, strip)."""
+    h = F.lit(strip)
     strips = edges.select(
         F.col("fid").alias("poly_fid"), "x1", "y1", "x2", "y2",
         F.explode(F.sequence(F.floor(F.least("y1", "y2") / h),
                              F.floor(F.greatest("y1", "y2") / h))).alias("strip"))
-    cand = cand.withColumn("strip", F.floor(F.col("py") / h)).select(
-        "pt_fid", "part", "px", "py", "poly_fid", "strip")
+    cand = cand.withColumn("strip", F.floor(F.col("py") / h))
     hits = cand.join(strips, ["poly_fid", "strip"])
     straddles = (F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))
     # x of the edge at height py lies right of px, without division:
@@ -188,8 +196,8 @@ def points_inside(points: DataFrame, edges: DataFrame, boxes: DataFrame, grid: G
     cross = F.signum((F.col("x2") - F.col("x1")) * (F.col("py") - F.col("y1"))
                      - (F.col("px") - F.col("x1")) * (F.col("y2") - F.col("y1")))
     right = cross == F.signum(F.col("y2") - F.col("y1"))
-    counted = hits.where(straddles & right).groupBy("pt_fid", "part", "poly_fid").count()
-    return counted.where(F.col("count") % 2 == 1).select("pt_fid", "part", "poly_fid")
+    counted = hits.where(straddles & right).groupBy(*keys, "poly_fid").count()
+    return counted.where(F.col("count") % 2 == 1).select(*keys, "poly_fid")
 
 
 def intersecting_pairs(edges_a: DataFrame, points_a: DataFrame, edges_b: DataFrame,
@@ -212,3 +220,139 @@ def intersecting_pairs(edges_a: DataFrame, points_a: DataFrame, edges_b: DataFra
         pairs = pairs.where(F.col("a_fid") != F.col("b_fid")).select(
             F.least("a_fid", "b_fid").alias("a_fid"), F.greatest("a_fid", "b_fid").alias("b_fid"))
     return pairs.distinct()
+
+
+# ------------------------------------------------------------ interiors
+
+def _scaled(edges: DataFrame, factor: int) -> DataFrame:
+    return edges.withColumns({c: F.col(c) * F.lit(factor) for c in ("x1", "y1", "x2", "y2")})
+
+
+def ring_sides(edges: DataFrame) -> DataFrame:
+    """Per ring: whether the feature's interior lies left of its edges.
+
+    Left of a counter-clockwise shell, right of a counter-clockwise hole.
+    """
+    x1, y1 = F.col("x1") / F.lit(FIXED_SCALE), F.col("y1") / F.lit(FIXED_SCALE)
+    x2, y2 = F.col("x2") / F.lit(FIXED_SCALE), F.col("y2") / F.lit(FIXED_SCALE)
+    area = edges.groupBy("fid", "part", "ring").agg(F.sum(x1 * y2 - x2 * y1).alias("area2"))
+    return area.select("fid", "part", "ring",
+                       ((F.col("area2") > 0) != (F.col("ring") > 0)).alias("left"))
+
+
+def _on_segment(px, py, sx1, sy1, sx2, sy2) -> Column:
+    return ((_orient(sx1, sy1, sx2, sy2, px, py) == 0)
+            & (px >= F.least(sx1, sx2)) & (px <= F.greatest(sx1, sx2))
+            & (py >= F.least(sy1, sy2)) & (py <= F.greatest(sy1, sy2)))
+
+
+def _side_pieces(contacts: DataFrame, me: str, other: str) -> DataFrame:
+    """Midpoints (doubled units) of the pieces of ``me`` edges that touch the
+    other feature's boundary, split at the other's vertices lying on them,
+    except pieces that run along one of the other's edges."""
+    ex1, ey1, ex2, ey2 = (F.col(f"{me}_{c}") for c in ("x1", "y1", "x2", "y2"))
+    ox1, oy1, ox2, oy2 = (F.col(f"{other}_{c}") for c in ("x1", "y1", "x2", "y2"))
+    key = [f"{me}_fid", f"{me}_part", f"{me}_ring", f"{me}_x1", f"{me}_y1", f"{me}_x2", f"{me}_y2",
+           f"{other}_fid"]
+
+    def split(px, py):
+        inner = _on_segment(px, py, ex1, ey1, ex2, ey2) & ~((px == ex1) & (py == ey1)) \
+            & ~((px == ex2) & (py == ey2))
+        t = (px - ex1) * (ex2 - ex1) + (py - ey1) * (ey2 - ey1)
+        return F.when(inner, F.struct(t.alias("t"), px.alias("x"), py.alias("y")))
+
+    collinear = (F.col("o1") == 0) & (F.col("o2") == 0) if me == "a" else \
+        (F.col("o3") == 0) & (F.col("o4") == 0)
+    per_edge = contacts.groupBy(*key).agg(
+        F.array_compact(F.collect_set(split(ox1, oy1))).alias("s1"),
+        F.array_compact(F.collect_set(split(ox2, oy2))).alias("s2"),
+        F.collect_list(F.when(collinear, F.struct(ox1.alias("x1"), oy1.alias("y1"),
+                                                  ox2.alias("x2"), oy2.alias("y2")))).alias("along"))
+    start = F.struct(F.lit(0).cast("long").alias("t"), ex1.alias("x"), ey1.alias("y"))
+    end = F.struct(F.lit(None).cast("long").alias("t"), ex2.alias("x"), ey2.alias("y"))
+    pts = F.concat(F.array(start), F.array_sort(F.array_distinct(F.concat("s1", "s2"))), F.array(end))
+    per_edge = per_edge.withColumn("pts", pts)
+    mids = F.transform(F.sequence(F.lit(0), F.size("pts") - 2),
+                       lambda i: F.struct((F.col("pts")[i]["x"] + F.col("pts")[i + 1]["x"]).alias("mx"),
+                                          (F.col("pts")[i]["y"] + F.col("pts")[i + 1]["y"]).alias("my")))
+    out = per_edge.select(*key, "along", F.explode(mids).alias("m"))
+
+    def covered(seg):
+        return ((F.col("m.mx") >= 2 * F.least(seg["x1"], seg["x2"]))
+                & (F.col("m.mx") <= 2 * F.greatest(seg["x1"], seg["x2"]))
+                & (F.col("m.my") >= 2 * F.least(seg["y1"], seg["y2"]))
+                & (F.col("m.my") <= 2 * F.greatest(seg["y1"], seg["y2"])))
+
+    out = out.where(~F.exists("along", covered))
+    return out.select(F.col(f"{me}_fid").alias("pt_fid"), F.col("m.mx").alias("px"),
+                      F.col("m.my").alias("py"), F.col(f"{other}_fid").alias("poly_fid"))
+
+
+def interior_overlaps(edges_a: DataFrame, edges_b: DataFrame, pairs: DataFrame,
+                      grid: Grid) -> DataFrame:
+    """Distinct ``(a_fid, b_fid)`` of ``pairs`` whose interiors share a point.
+
+    Interiors meet exactly when edges cross properly; or a vertex, or the
+    midpoint of an edge piece between boundary contacts, of one feature lies
+    strictly inside the other; or the two run along a common piece of
+    boundary with both interiors on the same side of it.
+    """
+    contacts = meeting_edges(edges_a, edges_b, grid.edge_cell)
+    proper = contacts.where("proper").select("a_fid", "b_fid")
+
+    # Same side along a shared piece of positive length.
+    sides_a = ring_sides(edges_a).select(F.col("fid").alias("a_fid"), F.col("part").alias("a_part"),
+                                         F.col("ring").alias("a_ring"), F.col("left").alias("a_left"))
+    sides_b = ring_sides(edges_b).select(F.col("fid").alias("b_fid"), F.col("part").alias("b_part"),
+                                         F.col("ring").alias("b_ring"), F.col("left").alias("b_left"))
+    ax1, ay1, ax2, ay2 = (F.col(f"a_{c}") for c in ("x1", "y1", "x2", "y2"))
+    bx1, by1, bx2, by2 = (F.col(f"b_{c}") for c in ("x1", "y1", "x2", "y2"))
+    flat = F.abs(ax2 - ax1) >= F.abs(ay2 - ay1)
+    lo = F.when(flat, F.greatest(F.least(ax1, ax2), F.least(bx1, bx2))) \
+        .otherwise(F.greatest(F.least(ay1, ay2), F.least(by1, by2)))
+    hi = F.when(flat, F.least(F.greatest(ax1, ax2), F.greatest(bx1, bx2))) \
+        .otherwise(F.least(F.greatest(ay1, ay2), F.greatest(by1, by2)))
+    same_dir = (ax2 - ax1) * (bx2 - bx1) + (ay2 - ay1) * (by2 - by1) > 0
+    shared = (contacts.where((F.col("o1") == 0) & (F.col("o2") == 0) & (lo < hi))
+              .withColumn("same_dir", same_dir)
+              .join(sides_a, ["a_fid", "a_part", "a_ring"]).join(sides_b, ["b_fid", "b_part", "b_ring"]))
+    same_side = shared.where(F.when(F.col("same_dir"), F.col("a_left") == F.col("b_left"))
+                             .otherwise(F.col("a_left") != F.col("b_left"))).select("a_fid", "b_fid")
+
+    # Vertices strictly inside the other feature.
+    def vertices(edges, fid_name, other_edges, other_fid):
+        boxes = layer_boxes(other_edges).select(F.col("fid").alias(other_fid), "bx0", "by0", "bx1", "by1")
+        pts = edges.select(F.col("fid").alias(fid_name), F.col("x1").alias("px"),
+                           F.col("y1").alias("py")).distinct()
+        cand = (pts.join(pairs, fid_name).join(boxes, other_fid)
+                .where((F.col("px") >= F.col("bx0")) & (F.col("px") <= F.col("bx1"))
+                       & (F.col("py") >= F.col("by0")) & (F.col("py") <= F.col("by1"))))
+        return cand.select(F.col(fid_name).alias("pt_fid"), "px", "py",
+                           F.col(other_fid).alias("poly_fid"))
+
+    on_b = contacts.where(_on_segment(ax1, ay1, bx1, by1, bx2, by2)).select(
+        F.col("a_fid").alias("pt_fid"), ax1.alias("px"), ay1.alias("py"), F.col("b_fid").alias("poly_fid"))
+    on_b = on_b.unionByName(contacts.where(_on_segment(ax2, ay2, bx1, by1, bx2, by2)).select(
+        F.col("a_fid").alias("pt_fid"), ax2.alias("px"), ay2.alias("py"), F.col("b_fid").alias("poly_fid")))
+    on_a = contacts.where(_on_segment(bx1, by1, ax1, ay1, ax2, ay2)).select(
+        F.col("b_fid").alias("pt_fid"), bx1.alias("px"), by1.alias("py"), F.col("a_fid").alias("poly_fid"))
+    on_a = on_a.unionByName(contacts.where(_on_segment(bx2, by2, ax1, ay1, ax2, ay2)).select(
+        F.col("b_fid").alias("pt_fid"), bx2.alias("px"), by2.alias("py"), F.col("a_fid").alias("poly_fid")))
+    keys = ["pt_fid", "px", "py"]
+    a_in_b = odd_crossings(vertices(edges_a, "a_fid", edges_b, "b_fid"), edges_b, grid.edge_cell, keys) \
+        .join(on_b, keys + ["poly_fid"], "left_anti") \
+        .select(F.col("pt_fid").alias("a_fid"), F.col("poly_fid").alias("b_fid"))
+    b_in_a = odd_crossings(vertices(edges_b, "b_fid", edges_a, "a_fid"), edges_a, grid.edge_cell, keys) \
+        .join(on_a, keys + ["poly_fid"], "left_anti") \
+        .select(F.col("poly_fid").alias("a_fid"), F.col("pt_fid").alias("b_fid"))
+
+    # Midpoints of edge pieces, in doubled units against doubled edges.
+    pieces_a = _side_pieces(contacts, "a", "b")
+    pieces_b = _side_pieces(contacts, "b", "a")
+    mid_a = odd_crossings(pieces_a, _scaled(edges_b, 2), 2 * grid.edge_cell, keys) \
+        .select(F.col("pt_fid").alias("a_fid"), F.col("poly_fid").alias("b_fid"))
+    mid_b = odd_crossings(pieces_b, _scaled(edges_a, 2), 2 * grid.edge_cell, keys) \
+        .select(F.col("poly_fid").alias("a_fid"), F.col("pt_fid").alias("b_fid"))
+
+    return (proper.unionByName(same_side).unionByName(a_in_b).unionByName(b_in_a)
+            .unionByName(mid_a).unionByName(mid_b).distinct())

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payatlas.functions.geometry import decode_layer
 from payatlas.functions.labels import prefixed_digits
-from payatlas.operators.spatial import intersecting_pairs, layer_edges, part_points
+from payatlas.operators.spatial import (choose_grid, interior_overlaps, intersecting_pairs,
+                                       layer_boxes, layer_edges, part_points)
 from payatlas.plans import customers
 from payatlas.sources.tables import read_table, require_columns, shared_table, table_path
 
@@ -260,6 +261,25 @@ def suburb_neighbours(spark: SparkSession, folder: str) -> DataFrame:
                     "suburb_a", "suburb_b"))
 
 
+def touch_only_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Suburb-LGA pairs that meet only along their boundaries (no shared area)."""
+    def build():
+        edges_a, edges_b = _edges(spark, folder, "suburb"), _edges(spark, folder, "lga")
+        grid = choose_grid(edges_a, edges_b, layer_boxes(edges_a), layer_boxes(edges_b))
+        pairs = suburb_lga_pair_table(spark, folder).select(
+            F.col("suburb_feature_no").alias("a_fid"), F.col("lga_feature_no").alias("b_fid"))
+        overlapping = interior_overlaps(edges_a, edges_b, pairs, grid)
+        return pairs.join(overlapping, ["a_fid", "b_fid"], "left_anti")
+    touching = shared_table(spark, "touch-only-pairs",
+                            [table_path(folder, "suburb_bounds"), table_path(folder, "lga_bounds")],
+                            build)
+    suburbs = suburb_layer(spark, folder).select(F.col("feature_no").alias("a_fid"), "suburb_id")
+    lgas = lga_layer(spark, folder).select(F.col("feature_no").alias("b_fid"), "lga_id")
+    return (touching.join(suburbs, "a_fid").join(lgas, "b_fid")
+            .select(F.col("a_fid").alias("suburb_feature_no"), "suburb_id",
+                    F.col("b_fid").alias("lga_feature_no"), "lga_id"))
+
+
 # ---------------------------------------------------- customers on the map
 
 def gazetteer_postcodes(spark: SparkSession, folder: str) -> DataFrame:

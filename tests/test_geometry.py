@@ -118,3 +118,29 @@ def test_gazetteer_grain(spark, folder):
     assert lonely == {2: True, 3: False}
     ids = {r["feature_id"] for r in G.gazetteer_feature_ids(spark, folder.path).collect()}
     assert "s2::L1" in ids and "s1:2000:L2" in ids
+
+
+def test_touch_only_pairs(spark, folder):
+    tri = [[[0.0, 0.5], [0.5, 0.0], [1.0, 0.5], [0.0, 0.5]]]        # vertices on the square's edges
+    folder("lga_bounds", [(1, "L1", "SQUARE", "S", *poly(square(0.0, 0.0, 1.0)))], LGAS)
+    folder("suburb_bounds", [
+        (1, "s1", "NSW1", "OUTSIDE EDGE", *poly(square(1.0, 0.2, 0.5))),
+        (2, "s2", "NSW2", "CORNER", *poly(square(1.0, 1.0, 0.5))),
+        (3, "s3", "NSW3", "INSIDE EDGE", *poly(square(0.5, 0.2, 0.5))),
+        (4, "s4", "NSW4", "SAME", *poly(square(0.0, 0.0, 1.0))),
+        (5, "s5", "NSW5", "CHORDS", *poly(tri)),
+        (6, "s6", "NSW6", "ACROSS", *poly(square(0.8, 0.8, 0.5))),
+        (7, "s7", "NSW7", "EDGE MIDDLE", *poly([[[1.0, 0.5], [2.0, 0.0], [2.0, 1.0], [1.0, 0.5]]])),
+        (8, "s8", "NSW8", "AROUND", *poly(square(-1.0, -1.0, 3.0, hole=(0.0, 0.0, 1.0)))),
+    ], SUBURBS)
+    pairs = {r["suburb_feature_no"] for r in G.suburb_lga_pairs(spark, folder.path).collect()}
+    assert pairs == {1, 2, 3, 4, 5, 6, 7, 8}
+    touching = {r["suburb_feature_no"] for r in G.touch_only_pairs(spark, folder.path).collect()}
+    assert touching == {1, 2, 7, 8}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_touch_only_is_a_subset(spark, data_root, which):
+    folder = f"{data_root}/{which}"
+    touching = {(r[0], r[2]) for r in G.touch_only_pairs(spark, folder).collect()}
+    assert touching <= pairs_of(spark, folder)
