@@ -93,15 +93,28 @@ def drop_list(payouts: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
             .select("file_name", "feed", "branch", "source", "dropped_at"))
 
 
-def plan_drops(drops: DataFrame, rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """One row per drop: outcome and the marks before and after it.
+def drop_dates(rows: DataFrame) -> DataFrame:
+    """Rows per drop and payout date, with the drop's unreadable values.
 
-    ``rows`` are normalized rows with audit columns; ``marks`` has one
-    starting ``mark`` per (branch, source).
+    One pass over the normalized rows; everything the refresh decides per
+    drop (marks, failures, row counts by outcome) follows from this small
+    table, so the rows themselves are only read again to be written.
     """
-    stats = rows.groupBy("file_name").agg(
-        F.max("payout_date").alias("max_date"),
+    return rows.groupBy("file_name", "payout_date").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bad_date")).alias("bad_dates"),
+        F.max(F.col("bad_amount")).alias("bad_amount"))
+
+
+def plan_drops(drops: DataFrame, dates: DataFrame, marks: DataFrame) -> DataFrame:
+    """One row per drop: outcome, the marks before and after it, row counts.
+
+    ``dates`` is :func:`drop_dates` of the normalized rows; ``marks`` has
+    one starting ``mark`` per (branch, source).
+    """
+    stats = dates.groupBy("file_name").agg(
+        F.max("payout_date").alias("max_date"),
+        F.sum("bad_dates").alias("bad_dates"),
         F.max(F.when(F.col("bad_amount"), F.col("payout_date"))).alias("max_bad_amount_date"))
     plan = (drops.join(stats, "file_name", "left")
             .join(marks.select("branch", "source", F.col("mark").alias("start_mark")),
@@ -132,9 +145,22 @@ def plan_drops(drops: DataFrame, rows: DataFrame, marks: DataFrame) -> DataFrame
     plan = plan.withColumn("outcome", outcome)
     mark_after = F.when(F.col("outcome").isin("failed", "held"), F.col("mark_before")) \
         .otherwise(F.greatest(F.col("mark_before"), F.col("max_date")))
-    return plan.select("file_name", "feed", "branch", "source", "dropped_at", "outcome",
+    plan = plan.select("file_name", "feed", "branch", "source", "dropped_at", "outcome",
                        "mark_before", mark_after.alias("mark_after"))
 
+    kind = (F.when(F.col("payout_date").isNull(), F.lit("undated"))
+            .when(F.col("mark_before").isNull() | (F.col("payout_date") > F.col("mark_before")),
+                  F.lit("appended")).otherwise(F.lit("late")))
+    counted = (dates.join(plan.select("file_name", "mark_before"), "file_name")
+               .groupBy("file_name").agg(
+                   *[F.sum(F.when(kind == k, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+                     .alias(f"rows_{k}") for k in ("appended", "late", "undated")]))
+    zero = F.lit(0).cast("bigint")
+    return plan.join(counted, "file_name", "left").withColumns(
+        {c: F.when(F.col("outcome").isin("failed", "held"), zero)
+         .otherwise(F.coalesce(F.col(c), zero))
+         for c in ("rows_appended", "rows_late", "rows_undated")})
+
 
 def classify_rows(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Normalized rows of handled drops with ``row_outcome`` and ``mark``.
@@ -227,21 +253,9 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
         committed, "file_name", "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
-    plan_drops(drops, rows, marks).write.mode("overwrite").parquet(plan_path + "_outline")
-    plan = spark.read.parquet(plan_path + "_outline")
-
-    classified = classify_rows(rows, plan).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = classified.groupBy("file_name").agg(
-        F.count_if(F.col("row_outcome") == "appended").alias("rows_appended"),
-        F.count_if(F.col("row_outcome") == "late").alias("rows_late"),
-        F.count_if(F.col("row_outcome") == "undated").alias("rows_undated"))
-    zero = F.lit(0).cast("bigint")
-    full_plan = plan.join(counts, "file_name", "left").withColumns(
-        {c: F.when(F.col("outcome").isin("failed", "held"), zero)
-         .otherwise(F.coalesce(F.col(c), zero))
-         for c in ("rows_appended", "rows_late", "rows_undated")})
-    full_plan.write.mode("overwrite").parquet(plan_path)
+    plan_drops(drops, drop_dates(rows), marks).write.mode("overwrite").parquet(plan_path)
     full_plan = spark.read.parquet(plan_path)
+    classified = classify_rows(rows, full_plan)
 
     store.write_appended(classified.where(F.col("row_outcome") == "appended"))
     store.write_side(classified.where(F.col("row_outcome") != "appended")
@@ -249,7 +263,6 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     store.commit(full_plan.where(~F.col("outcome").isin("failed", "held"))
                  .withColumn("run_id", F.lit(run_id)))
     store.write_status(feed_status(inputs.feeds, marks, full_plan))
-    classified.unpersist()
     rows.unpersist()
     return RefreshRun(store, run_id)
 
@@ -267,7 +280,7 @@ def shared_refresh(spark: SparkSession, folder: str) -> RefreshRun:
     Runs once per set of inputs; later calls reuse the committed result,
     which a rerun would not change.
     """
-    key = input_fingerprint([table_path(folder, t) for t in REFRESH_INPUTS])
+    key = input_fingerprint([table_path(folder, t) for t in REFRESH_INPUTS], spark)
     root = f"{checkpoint_root(spark)}/payatlas/shared/ledger-{key}"
     store = LedgerStore(spark, root)
     marker = store.path("_REFRESHED")

@@ -117,11 +117,15 @@ class LedgerStore:
 
     def write_history(self, typed: DataFrame) -> None:
         (typed.select(*[f.name for f in LEDGER_SCHEMA.fields])
+         .hint("rebalance", "branch", "source")
          .write.mode("overwrite").partitionBy("branch", "source")
          .parquet(self.path("history")))
 
     def _write_drops(self, part: str, rows: DataFrame, schema: StructType) -> None:
+        # Rebalance groups each drop's rows into few files; AQE splits a
+        # drop too large for one task instead of sending it to one writer.
         (rows.select(*[f.name for f in schema.fields])
+         .hint("rebalance", "branch", "source", "file_name")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("branch", "source", "file_name").parquet(self.path(part)))
 

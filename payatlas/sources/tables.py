@@ -40,11 +40,19 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} is missing required columns: {missing}")
 
 
-def input_fingerprint(paths: Iterable[str]) -> str:
+def input_fingerprint(paths: Iterable[str], spark: SparkSession | None = None) -> str:
+    """A digest of input paths and what they hold (file names, sizes, times).
+
+    Local folders are walked; other storage is listed through Spark, whose
+    writers give every new file a fresh name.
+    """
     digest = hashlib.sha256(SHARED_TABLE_VERSION.encode())
     for path in sorted(paths):
         digest.update(path.encode())
         local = path.removeprefix("file:")
+        if not os.path.exists(local) and spark is not None:
+            for name in sorted(spark.read.parquet(path).inputFiles()):
+                digest.update(name.encode())
         if os.path.exists(local):
             for root, _dirs, files in os.walk(local):
                 for name in sorted(files):
@@ -76,7 +84,7 @@ def shared_table(spark: SparkSession, name: str, inputs: Iterable[str],
     names the stored copy, so changed inputs give a new copy.
     """
     inputs = list(inputs)
-    path = f"{checkpoint_root(spark)}/payatlas/shared/{name}-{input_fingerprint(inputs)}"
+    path = f"{checkpoint_root(spark)}/payatlas/shared/{name}-{input_fingerprint(inputs, spark)}"
     existing = _readable(spark, path)
     if existing is not None:
         return existing
