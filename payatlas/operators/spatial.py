@@ -131,6 +131,33 @@ def edges_in_cells(edges: DataFrame, size: int, prefix: str) -> DataFrame:
     return e.select([F.col(c).alias(c if c in ("cx", "cy") else f"{prefix}{c}") for c in e.columns])
 
 
+# Candidate edge pairs one task should test in one cell.  A denser cell is
+# split: its A edges are spread over several salt buckets and its B edges
+# copied to each, so no cell (say, a very detailed coastline) lands whole on
+# one task.
+PAIRS_PER_TASK = 2_000_000
+MAX_SALTS = 512
+
+
+def salt_hot_cells(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` join key that splits cells with too many edge pairs."""
+    per_cell = (a.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("na"))
+                .join(b.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("nb")), ["cx", "cy"]))
+    salts = F.least(F.ceil(F.col("na") * F.col("nb") / F.lit(PAIRS_PER_TASK)),
+                    F.col("na"), F.lit(MAX_SALTS)).cast("int")
+    hot = per_cell.where(F.col("na") * F.col("nb") > PAIRS_PER_TASK).select(
+        "cx", "cy", salts.alias("salts"))
+    edge_key = F.xxhash64("a_fid", "a_part", "a_ring", "a_x1", "a_y1", "a_x2", "a_y2")
+    a = (a.join(hot, ["cx", "cy"], "left")
+         .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
+                     .otherwise(F.pmod(edge_key, F.col("salts")).cast("int")))
+         .drop("salts"))
+    b = (b.join(hot, ["cx", "cy"], "left")
+         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
+         .drop("salts"))
+    return a, b
+
+
 def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int) -> DataFrame:
     """Pairs of edges (A, B) that intersect, each pair once.
 
@@ -139,7 +166,8 @@ def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int) -> DataFram
     """
     a = edges_in_cells(edges_a, size, "a_")
     b = edges_in_cells(edges_b, size, "b_")
-    j = a.join(b, ["cx", "cy"])
+    a, b = salt_hot_cells(a, b)
+    j = a.join(b, ["cx", "cy", "salt"])
     overlap = ((F.col("a_ex0") <= F.col("b_ex1")) & (F.col("b_ex0") <= F.col("a_ex1"))
                & (F.col("a_ey0") <= F.col("b_ey1")) & (F.col("b_ey0") <= F.col("a_ey1")))
     s = F.lit(size)

@@ -23,7 +23,7 @@ from payatlas.operators.grouping import leading_label
 from payatlas.plans import customers
 from payatlas.plans.gazetteer import (lga_layer, nsw_postcodes, suburb_layer,
                                       suburb_lga_pair_table)
-from payatlas.sources.tables import read_table, require_columns
+from payatlas.sources.tables import read_table, require_columns, shared_table, table_path
 
 
 def rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,13 @@ def territory_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Territory pairs minus excluded suburbs, with ``color`` and ``color_code``."""
+    """Territory pairs minus excluded suburbs, with ``color`` and ``color_code``
+    (shared table: the territory map and its reports all read it)."""
+    inputs = [table_path(folder, t) for t in ("suburb_bounds", "lga_bounds", "territory_rules")]
+    return shared_table(spark, "territory-labels", inputs, lambda: _label_pairs(spark, folder))
+
+
+def _label_pairs(spark: SparkSession, folder: str) -> DataFrame:
     excluded = rules(spark, folder).where(F.col("kind") == "exclude_suburb").select(
         F.col("name").alias("suburb")).distinct()
     pairs = territory_pairs(spark, folder).join(excluded, "suburb", "left_anti")

@@ -21,7 +21,7 @@ from payatlas.session import checkpoint_root
 
 # Bumped whenever the logic of a shared table changes, so stale copies are
 # never reused.
-SHARED_TABLE_VERSION = "5"
+SHARED_TABLE_VERSION = "6"
 
 
 def table_path(folder: str, name: str) -> str:

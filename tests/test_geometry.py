@@ -144,3 +144,21 @@ def test_touch_only_is_a_subset(spark, data_root, which):
     folder = f"{data_root}/{which}"
     touching = {(r[0], r[2]) for r in G.touch_only_pairs(spark, folder).collect()}
     assert touching <= pairs_of(spark, folder)
+
+
+def test_salted_hot_cells_find_the_same_pairs(spark, data_root, monkeypatch):
+    import duckdb
+    from payatlas.operators import spatial
+    folder = f"{data_root}/sf0.001"
+    # A tiny budget salts every cell, exercising the split path.
+    monkeypatch.setattr(spatial, "PAIRS_PER_TASK", 2)
+    edges_s = G._edges(spark, folder, "suburb")
+    edges_l = G._edges(spark, folder, "lga")
+    got = {(r["a_fid"], r["b_fid"]) for r in spatial.intersecting_pairs(
+        edges_s, G._points(spark, folder, "suburb"), edges_l, G._points(spark, folder, "lga")).collect()}
+    con = duckdb.connect()
+    sub = {r[0]: B.decode(r[1], r[2]) for r in con.execute(
+        f"select feature_no, geometry_type, coordinates from '{folder}/suburb_bounds.parquet'").fetchall()}
+    lga = {r[0]: B.decode(r[1], r[2]) for r in con.execute(
+        f"select feature_no, geometry_type, coordinates from '{folder}/lga_bounds.parquet'").fetchall()}
+    assert got == B.all_pairs(sub, lga)
