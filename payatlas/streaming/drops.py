@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payatlas.plans.ledger import NORMALIZED_COLUMNS, PROFILES, normalize_tables
 from payatlas.plans.refresh import RefreshInputs, refresh
+from payatlas.sources.exports import read_export_csv
 from payatlas.sources.ledger_store import LedgerStore
 
 
@@ -51,13 +52,7 @@ class Inbox:
         if self.fmt == "parquet":
             return spark.read.option("basePath", self.folder(table)).parquet(*target)
         profile = next(p for p in PROFILES.values() if p.table == table)
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("enforceSchema", False).csv(target))
-        renamed = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in profile.headers.items()
-                               if h in raw.columns])
-        return renamed.withColumns({
-            "file_name": F.col("_metadata.file_name"),
-            "dropped_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")})
+        return read_export_csv(spark, target, profile)
 
     def pending(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Every drop still in the inbox, per platform."""
