@@ -34,7 +34,10 @@ def simplified_suburbs(spark: SparkSession, folder: str, tolerance: float = TOLE
     def build():
         layer = suburb_layer(spark, folder).where(F.col("has_geometry")).select(
             "feature_no", "geometry_type", "coordinates")
-        return layer.mapInPandas(simplify_batches(tolerance), SIMPLIFIED_SCHEMA)
+        # The layer is a few files; spread features over every core first,
+        # since each one costs Python time.
+        spread = layer.repartition(spark.sparkContext.defaultParallelism * 2, "feature_no")
+        return spread.mapInPandas(simplify_batches(tolerance), SIMPLIFIED_SCHEMA)
     return shared_table(spark, f"suburb-simplified-{tolerance}",
                         [table_path(folder, "suburb_bounds")], build)
 

@@ -374,6 +374,24 @@ def ledger_feed_date_range(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.lit(1)).alias("rows"), F.countDistinct("payout_date").alias("days")))
 
 
+def feed_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross, fee and net per feed and payout month of the current ledger.
+
+    The reconciliation view of the ledger: what each platform paid out per
+    branch and month, with the row counts by transaction type.
+    """
+    ledger = current_ledger(spark, folder)
+    month = F.trunc("payout_date", "month").alias("month")
+    return (ledger.groupBy("branch", "source", month).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("type") == "Purchase").alias("purchases"),
+        F.count_if(F.col("type") == "Refund").alias("refunds"),
+        F.count_if(F.col("type") == "Fee").alias("fees"),
+        F.sum("gross_amount").alias("gross_amount"),
+        F.sum("fee_amount").alias("fee_amount"),
+        F.sum("net_amount").alias("net_amount")))
+
+
 # Header row of an exported ledger file, in column order.
 CSV_HEADERS = ["Payout Date", "Type", "Description", "Customer Name", "Gross Amount",
                "Fee Amount", "Net Amount"]

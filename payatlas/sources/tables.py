@@ -19,11 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.session import checkpoint_root
 
-# Bumped whenever the logic of a shared table changes, so stale copies are
-# never reused.
+# Bumped whenever the layout of shared tables changes.  The digest of the
+# package's own source is added too, so a copy built by other code is never
+# reused.
 SHARED_TABLE_VERSION = "6"
 
 
+def _code_digest() -> str:
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for root, _dirs, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(root, name), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -46,7 +61,7 @@ def input_fingerprint(paths: Iterable[str], spark: SparkSession | None = None) -
     Local folders are walked; other storage is listed through Spark, whose
     writers give every new file a fresh name.
     """
-    digest = hashlib.sha256(SHARED_TABLE_VERSION.encode())
+    digest = hashlib.sha256((SHARED_TABLE_VERSION + CODE_DIGEST).encode())
     for path in sorted(paths):
         digest.update(path.encode())
         local = path.removeprefix("file:")

@@ -147,3 +147,14 @@ def test_ledger_csv_round_trip(spark, sf001):
     assert back.columns == R.CSV_HEADERS
     dates = [r[0] for r in back.select("Payout Date").collect()]
     assert dates == sorted(dates)
+
+
+def test_monthly_totals_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+    totals = R.feed_monthly_totals(spark, sf001)
+    ledger = R.current_ledger(spark, sf001)
+    got = totals.agg(F.sum("rows"), F.sum("net_amount"), F.sum("purchases") + F.sum("refunds")
+                     + F.sum("fees")).first()
+    want = ledger.agg(F.count(F.lit(1)), F.sum("net_amount")).first()
+    assert got[0] == want[0] and got[1] == want[1]
+    assert got[2] == ledger.where(F.col("type").isin("Purchase", "Refund", "Fee")).count()
