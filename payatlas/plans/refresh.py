@@ -240,12 +240,15 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     if not _has_history(store):
         store.write_history(typed_history(inputs.history))
     committed = store.commits().select("file_name")
-    ledger = store.history().select("branch", "source", "payout_date").unionByName(
-        store.appended().select("branch", "source", "payout_date"))
     plan_path = store.path(f"runs/{run_id}/drops")
-    # Marks are read from the ledger this run appends to, so they are fixed
-    # in a table of their own before anything is written.
-    feed_marks(inputs.feeds, ledger).write.mode("overwrite").parquet(plan_path + "_marks")
+    # Marks come from the history summary and the commit log, one row per
+    # feed or drop; they are fixed in a table of their own before this run
+    # writes anything.
+    per_feed = store.ledger_marks()
+    marks = listed_feeds(inputs.feeds).join(per_feed, ["branch", "source"], "left").select(
+        "feed", "branch", "source", "mark",
+        F.coalesce("dated_rows", F.lit(0).cast("bigint")).alias("dated_rows"))
+    marks.write.mode("overwrite").parquet(plan_path + "_marks")
     marks = spark.read.parquet(plan_path + "_marks")
 
     drops = drop_list(inputs.payouts, inputs.feeds).join(committed, "file_name", "left_anti")

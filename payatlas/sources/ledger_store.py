@@ -49,6 +49,13 @@ SIDE_SCHEMA = StructType(LEDGER_SCHEMA.fields[:7] + [
     StructField("file_name", StringType()),
 ])
 
+HISTORY_MARKS_SCHEMA = StructType([
+    StructField("branch", StringType()),
+    StructField("source", StringType()),
+    StructField("mark", DateType()),
+    StructField("dated_rows", LongType()),
+])
+
 COMMIT_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("feed", StringType()),
@@ -116,10 +123,25 @@ class LedgerStore:
     # ------------------------------------------------------------- writes
 
     def write_history(self, typed: DataFrame) -> None:
+        """Write the typed history, then its per-feed summary (latest date
+        and dated rows), so later refreshes never rescan the history."""
         (typed.select(*[f.name for f in LEDGER_SCHEMA.fields])
          .hint("rebalance", "branch", "source")
          .write.mode("overwrite").partitionBy("branch", "source")
          .parquet(self.path("history")))
+        (self.history().where(F.col("payout_date").isNotNull()).groupBy("branch", "source")
+         .agg(F.max("payout_date").alias("mark"), F.count(F.lit(1)).alias("dated_rows"))
+         .coalesce(1).write.mode("overwrite").parquet(self.path("history_marks")))
+
+    def ledger_marks(self) -> DataFrame:
+        """Per (branch, source): latest payout date and dated rows of the
+        whole ledger, from the history summary and the commit log alone."""
+        history = self._read("history_marks", HISTORY_MARKS_SCHEMA)
+        appended = self.commits().select(
+            "branch", "source", F.col("mark_after").alias("mark"),
+            F.col("rows_appended").alias("dated_rows"))
+        return (history.unionByName(appended).groupBy("branch", "source")
+                .agg(F.max("mark").alias("mark"), F.sum("dated_rows").cast("bigint").alias("dated_rows")))
 
     def _write_drops(self, part: str, rows: DataFrame, schema: StructType) -> None:
         # Rebalance groups each drop's rows into few files; AQE splits a
