@@ -402,3 +402,123 @@ WHERE p."order" IS NOT NULL
                     AND split_part(o.file_name, '_', 1) = split_part(p.file_name, '_', 1))
 GROUP BY ALL
 """
+
+# Platform rows before money parsing: feed, dates, kinds, texts.
+_EBAY_ROWS_SQL = r"""
+SELECT split_part(file_name, '_', 1) AS branch, split_part(file_name, '_', 2) AS source, file_name,
+       dropped_at, payout_date AS date_text,
+       CAST(try_strptime(payout_date, '%d-%b-%y') AS DATE) AS payout_date,
+       CASE type WHEN 'Order' THEN 'Purchase' WHEN 'Refund' THEN 'Refund' ELSE 'Fee' END AS type,
+       order_number AS description, buyer_name AS customer_name,
+       gross_transaction_amount AS gross_text, net_amount AS net_text
+FROM ebay_payouts
+WHERE payout_date IS DISTINCT FROM '--' AND gross_transaction_amount IS DISTINCT FROM '--'
+"""
+
+_PAYPAL_ROWS_SQL = r"""
+SELECT split_part(file_name, '_', 1) AS branch, split_part(file_name, '_', 2) AS source, file_name,
+       dropped_at, date AS date_text,
+       CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+            THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS payout_date,
+       CASE description WHEN 'Sale' THEN 'Purchase' WHEN 'Refund' THEN 'Refund' ELSE 'Fee' END AS type,
+       invoice_id AS description, name AS customer_name, gross AS gross_text, net AS net_text
+FROM paypal_payouts
+WHERE NOT coalesce(contains(description, 'Withdraw money'), false)
+"""
+
+_SHOPIFY_ROWS_SQL = r"""
+SELECT split_part(p.file_name, '_', 1) AS branch, split_part(p.file_name, '_', 2) AS source,
+       p.file_name, p.dropped_at, p.payout_date AS date_text,
+       CASE WHEN regexp_full_match(p.payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(p.payout_date, '%Y-%m-%d') AS DATE)
+            WHEN regexp_full_match(p.payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+                 AND try_strptime(p.payout_date, '%Y-%m-%d %H:%M:%S %z') IS NOT NULL
+              THEN CAST(try_strptime(substr(p.payout_date, 1, 10), '%Y-%m-%d') AS DATE)
+            WHEN regexp_full_match(p.payout_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(p.payout_date, '%m/%d/%Y') AS DATE) END AS payout_date,
+       CASE p.type WHEN 'charge' THEN 'Purchase' WHEN 'refund' THEN 'Refund' ELSE 'Fee' END AS type,
+       p."order" AS description, o.billing_name AS customer_name,
+       p.amount AS gross_text, p.net AS net_text
+FROM shopify_payouts p
+LEFT JOIN (SELECT split_part(file_name, '_', 1) AS order_branch, name, billing_name
+           FROM shopify_orders WHERE total IS NOT NULL) o
+  ON o.order_branch = split_part(p.file_name, '_', 1) AND o.name IS NOT DISTINCT FROM p."order"
+"""
+
+
+def _ledger_form_sql(rows_sql: str) -> str:
+    """Money parsed and checked: the ledger columns plus audit columns."""
+    return f"""
+SELECT branch, source, file_name, payout_date, type, description, customer_name, gross_amount,
+       CAST(net_amount - gross_amount AS DECIMAL(18,2)) AS fee_amount, net_amount, dropped_at,
+       date_text IS NOT NULL AND payout_date IS NULL AS bad_date,
+       (net_text IS NOT NULL AND net_amount IS NULL)
+         OR (type <> 'Fee' AND gross_text IS NOT NULL AND gross_amount IS NULL) AS bad_amount
+FROM (SELECT *,
+             CASE WHEN type = 'Fee' THEN CAST(0 AS DECIMAL(18,2))
+                  ELSE try_cast(replace(gross_text, ',', '') AS DECIMAL(18,2)) END AS gross_amount,
+             try_cast(replace(net_text, ',', '') AS DECIMAL(18,2)) AS net_amount
+      FROM ({rows_sql}))
+"""
+
+
+_LEDGER_COLUMNS_SQL = ("branch, source, file_name, payout_date, type, description, customer_name, "
+                       "gross_amount, fee_amount, net_amount")
+
+NORMALIZE_EBAY_PAYOUTS_SQL = f"SELECT {_LEDGER_COLUMNS_SQL} FROM ({_ledger_form_sql(_EBAY_ROWS_SQL)})"
+NORMALIZE_PAYPAL_PAYOUTS_SQL = f"SELECT {_LEDGER_COLUMNS_SQL} FROM ({_ledger_form_sql(_PAYPAL_ROWS_SQL)})"
+NORMALIZE_SHOPIFY_PAYOUTS_SQL = f"SELECT {_LEDGER_COLUMNS_SQL} FROM ({_ledger_form_sql(_SHOPIFY_ROWS_SQL)})"
+
+# Every listed feed's rows in ledger form, with arrival time and audit flags.
+AUDITED_FEED_ROWS_SQL = f"""
+SELECT n.* FROM (
+  ({_ledger_form_sql(_EBAY_ROWS_SQL)}) UNION ALL ({_ledger_form_sql(_SHOPIFY_ROWS_SQL)})
+  UNION ALL ({_ledger_form_sql(_PAYPAL_ROWS_SQL)})) n
+WHERE EXISTS (SELECT 1 FROM feeds f WHERE f.branch = n.branch AND f.source = n.source)
+"""
+
+NORMALIZE_ALL_FEEDS_SQL = f"SELECT {_LEDGER_COLUMNS_SQL} FROM ({AUDITED_FEED_ROWS_SQL})"
+VALIDATE_PAYOUT_DROPS_SQL = r"""
+WITH checks AS (
+  SELECT file_name, payout_date AS date_text,
+         CAST(try_strptime(payout_date, '%d-%b-%y') AS DATE) AS d,
+         type NOT IN ('Order', 'Refund') OR type IS NULL AS is_fee,
+         gross_transaction_amount AS gross, net_amount AS net
+  FROM ebay_payouts
+  WHERE payout_date IS DISTINCT FROM '--' AND gross_transaction_amount IS DISTINCT FROM '--'
+  UNION ALL
+  SELECT file_name, payout_date,
+         CASE WHEN regexp_full_match(payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(payout_date, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+                   AND try_strptime(payout_date, '%Y-%m-%d %H:%M:%S %z') IS NOT NULL
+                THEN CAST(try_strptime(substr(payout_date, 1, 10), '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(payout_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(payout_date, '%m/%d/%Y') AS DATE) END,
+         type NOT IN ('charge', 'refund') OR type IS NULL, amount, net
+  FROM shopify_payouts
+  UNION ALL
+  SELECT file_name, date,
+         CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END,
+         description NOT IN ('Sale', 'Refund') OR description IS NULL, gross, net
+  FROM paypal_payouts
+  WHERE NOT coalesce(contains(description, 'Withdraw money'), false)),
+drops AS (
+  SELECT file_name, min(dropped_at) AS dropped_at FROM (
+    SELECT file_name, dropped_at FROM ebay_payouts UNION ALL
+    SELECT file_name, dropped_at FROM shopify_payouts UNION ALL
+    SELECT file_name, dropped_at FROM paypal_payouts) GROUP BY file_name),
+per_drop AS (
+  SELECT file_name, count(*) AS rows,
+         count(*) FILTER (WHERE date_text IS NULL) AS undated_rows,
+         count(*) FILTER (WHERE date_text IS NOT NULL AND d IS NULL) AS bad_date_rows,
+         count(*) FILTER (WHERE (net IS NOT NULL AND try_cast(replace(net, ',', '') AS DECIMAL(18,2)) IS NULL)
+                             OR (NOT is_fee AND gross IS NOT NULL
+                                 AND try_cast(replace(gross, ',', '') AS DECIMAL(18,2)) IS NULL)) AS bad_amount_rows
+  FROM checks GROUP BY file_name)
+SELECT d.file_name, split_part(d.file_name, '_', 1) AS branch, split_part(d.file_name, '_', 2) AS source,
+       d.dropped_at, coalesce(p.rows, 0) AS rows, coalesce(p.undated_rows, 0) AS undated_rows,
+       coalesce(p.bad_date_rows, 0) AS bad_date_rows, coalesce(p.bad_amount_rows, 0) AS bad_amount_rows
+FROM drops d LEFT JOIN per_drop p ON p.file_name = d.file_name
+"""

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from payatlas.functions.dates import iso_date
 from payatlas.functions.money import parse_decimal
+from payatlas.plans import ledger as ledger_sql
 from payatlas.plans.ledger import (LEDGER_COLUMNS, listed_feeds, normalize_tables,
                                    payout_tables, with_feed)
 from payatlas.session import checkpoint_root, new_run_folder
@@ -463,3 +464,166 @@ SELECT f.feed, f.branch, f.source, max(d.d) AS mark, count(d.d) AS dated_rows
 FROM feeds f LEFT JOIN dated d ON d.branch = f.branch AND d.source = f.source
 GROUP BY ALL
 """
+
+# The refresh stated drop by drop: a recursive walk over each feed's drops
+# in arrival order, carrying the mark and whether a failure stopped the feed.
+_FAILS_SQL = ("(s.bad_dates > 0 OR (s.max_bad_amount_date IS NOT NULL "
+              "AND (w.mark IS NULL OR s.max_bad_amount_date > w.mark)))")
+_APPENDS_SQL = "(s.max_date IS NOT NULL AND (w.mark IS NULL OR s.max_date > w.mark))"
+
+_REFRESH_WALK_SQL = f"""
+WITH RECURSIVE
+rows AS ({ledger_sql.AUDITED_FEED_ROWS_SQL}),
+all_drops AS (
+  SELECT file_name, split_part(file_name, '_', 1) AS branch, split_part(file_name, '_', 2) AS source,
+         min(dropped_at) AS dropped_at
+  FROM (SELECT file_name, dropped_at FROM ebay_payouts UNION ALL
+        SELECT file_name, dropped_at FROM shopify_payouts UNION ALL
+        SELECT file_name, dropped_at FROM paypal_payouts)
+  GROUP BY file_name),
+drops AS (
+  SELECT d.*, row_number() OVER (PARTITION BY d.branch, d.source ORDER BY d.dropped_at, d.file_name) AS seq
+  FROM all_drops d
+  WHERE EXISTS (SELECT 1 FROM feeds f WHERE f.branch = d.branch AND f.source = d.source)),
+stats AS (
+  SELECT file_name, max(payout_date) AS max_date, count(*) FILTER (WHERE bad_date) AS bad_dates,
+         max(payout_date) FILTER (WHERE bad_amount) AS max_bad_amount_date
+  FROM rows GROUP BY file_name),
+steps AS (
+  SELECT d.*, s.max_date, coalesce(s.bad_dates, 0) AS bad_dates, s.max_bad_amount_date
+  FROM drops d LEFT JOIN stats s ON s.file_name = d.file_name),
+start AS (
+  SELECT f.branch, f.source, max(CAST(try_strptime(h.payout_date, '%Y-%m-%d') AS DATE)) AS mark
+  FROM feeds f LEFT JOIN ledger_history h
+    ON h.branch = f.branch AND h.source = f.source
+   AND regexp_full_match(h.payout_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  GROUP BY f.branch, f.source),
+walk AS (
+  SELECT branch, source, 0 AS seq, mark, false AS stopped, CAST(NULL AS VARCHAR) AS file_name,
+         CAST(NULL AS TIMESTAMP) AS dropped_at, CAST(NULL AS DATE) AS mark_before,
+         CAST(NULL AS VARCHAR) AS outcome
+  FROM start
+  UNION ALL
+  SELECT s.branch, s.source, s.seq,
+         CASE WHEN w.stopped OR {_FAILS_SQL} THEN w.mark WHEN {_APPENDS_SQL} THEN s.max_date
+              ELSE w.mark END,
+         w.stopped OR {_FAILS_SQL},
+         s.file_name, s.dropped_at, w.mark,
+         CASE WHEN w.stopped THEN 'held' WHEN {_FAILS_SQL} THEN 'failed'
+              WHEN {_APPENDS_SQL} THEN 'appended' ELSE 'nothing new' END
+  FROM walk w JOIN steps s ON s.branch = w.branch AND s.source = w.source AND s.seq = w.seq + 1),
+handled AS (
+  SELECT r.*, w.mark_before AS mark,
+         CASE WHEN r.payout_date IS NULL THEN 'undated'
+              WHEN w.mark_before IS NULL OR r.payout_date > w.mark_before THEN 'appended'
+              ELSE 'late' END AS row_outcome
+  FROM rows r JOIN walk w ON w.file_name = r.file_name
+  WHERE w.outcome NOT IN ('failed', 'held'))
+"""
+
+REFRESH_LEDGER_SQL = _REFRESH_WALK_SQL + """
+SELECT branch, source, file_name, payout_date, type, description, customer_name,
+       gross_amount, fee_amount, net_amount
+FROM handled WHERE row_outcome = 'appended'
+"""
+
+LATE_PAYOUT_ROWS_SQL = _REFRESH_WALK_SQL + """
+SELECT branch, source, file_name, payout_date, type, description, customer_name,
+       gross_amount, fee_amount, net_amount, row_outcome AS reason, mark
+FROM handled WHERE row_outcome <> 'appended'
+"""
+
+DROP_REFRESH_OUTCOMES_SQL = _REFRESH_WALK_SQL + """
+SELECT w.file_name, w.branch || '_' || w.source AS feed, w.dropped_at, w.outcome,
+       w.mark_before, w.mark AS mark_after,
+       count(h.file_name) FILTER (WHERE h.row_outcome = 'appended') AS rows_appended,
+       count(h.file_name) FILTER (WHERE h.row_outcome = 'late') AS rows_late,
+       count(h.file_name) FILTER (WHERE h.row_outcome = 'undated') AS rows_undated
+FROM walk w LEFT JOIN handled h ON h.file_name = w.file_name
+WHERE w.seq > 0
+GROUP BY ALL
+"""
+
+IMPORT_LEDGER_HISTORY_SQL = """
+SELECT branch, source, CAST(try_strptime(payout_date, '%Y-%m-%d') AS DATE) AS payout_date, type,
+       description, customer_name, try_cast(gross_amount AS DECIMAL(18,2)) AS gross_amount,
+       try_cast(fee_amount AS DECIMAL(18,2)) AS fee_amount,
+       try_cast(net_amount AS DECIMAL(18,2)) AS net_amount
+FROM ledger_history
+WHERE regexp_full_match(payout_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(payout_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+_CURRENT_SQL = f"""
+current_ledger AS (
+  ({IMPORT_LEDGER_HISTORY_SQL})
+  UNION ALL
+  SELECT branch, source, payout_date, type, description, customer_name, gross_amount, fee_amount,
+         net_amount
+  FROM handled WHERE row_outcome = 'appended')
+"""
+
+CURRENT_LEDGER_SQL = _REFRESH_WALK_SQL + "," + _CURRENT_SQL + "SELECT * FROM current_ledger"
+
+PAYOUT_TYPE_COUNTS_SQL = _REFRESH_WALK_SQL + "," + _CURRENT_SQL + """
+SELECT branch, source, type, count(*) AS rows FROM current_ledger GROUP BY ALL
+"""
+
+LEDGER_REPEATED_ROWS_SQL = _REFRESH_WALK_SQL + "," + _CURRENT_SQL + """
+SELECT *, count(*) AS copies FROM current_ledger GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DISTINCT_CUSTOMERS_PER_FEED_SQL = _REFRESH_WALK_SQL + "," + _CURRENT_SQL + """
+SELECT branch, source, count(DISTINCT customer_name) AS customers, count(*) AS rows
+FROM current_ledger GROUP BY ALL
+"""
+
+LEDGER_FEED_DATE_RANGE_SQL = _REFRESH_WALK_SQL + "," + _CURRENT_SQL + """
+SELECT branch, source, min(payout_date) AS first_date, max(payout_date) AS last_date,
+       count(*) AS rows, count(DISTINCT payout_date) AS days
+FROM current_ledger GROUP BY ALL
+"""
+
+FEED_MONTHLY_TOTALS_SQL = _REFRESH_WALK_SQL + "," + _CURRENT_SQL + """
+SELECT branch, source, CAST(date_trunc('month', payout_date) AS DATE) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE type = 'Purchase') AS purchases,
+       count(*) FILTER (WHERE type = 'Refund') AS refunds,
+       count(*) FILTER (WHERE type = 'Fee') AS fees,
+       sum(gross_amount) AS gross_amount, sum(fee_amount) AS fee_amount, sum(net_amount) AS net_amount
+FROM current_ledger GROUP BY ALL
+"""
+
+FEED_REFRESH_STATUS_SQL = _REFRESH_WALK_SQL + """
+, per_feed AS (
+  SELECT w.branch, w.source, count(*) AS drops,
+         count(*) FILTER (WHERE w.outcome IN ('failed', 'held')) AS failed_drops,
+         count(*) FILTER (WHERE w.outcome = 'failed') AS failed,
+         max(w.mark) FILTER (WHERE w.outcome NOT IN ('failed', 'held')) AS handled_mark
+  FROM walk w WHERE w.seq > 0 GROUP BY ALL),
+per_row AS (
+  SELECT branch, source,
+         count(*) FILTER (WHERE row_outcome = 'appended') AS rows_appended,
+         count(*) FILTER (WHERE row_outcome = 'late') AS rows_late,
+         count(*) FILTER (WHERE row_outcome = 'undated') AS rows_undated
+  FROM handled GROUP BY ALL),
+dated AS (
+  SELECT branch, source, count(*) AS dated_rows FROM (""" + IMPORT_LEDGER_HISTORY_SQL + """)
+  GROUP BY ALL)
+SELECT f.feed, f.branch, f.source,
+       CASE WHEN coalesce(p.drops, 0) = 0 THEN 'missing input'
+            WHEN coalesce(p.failed, 0) > 0 THEN 'error'
+            WHEN coalesce(r.rows_appended, 0) > 0 THEN 'updated'
+            WHEN coalesce(d.dated_rows, 0) > 0 THEN 'no new rows'
+            ELSE 'no data' END AS status,
+       s.mark AS mark_before,
+       CASE WHEN s.mark IS NULL THEN p.handled_mark WHEN p.handled_mark IS NULL THEN s.mark
+            ELSE greatest(s.mark, p.handled_mark) END AS mark_after,
+       coalesce(p.drops, 0) AS drops, coalesce(p.failed_drops, 0) AS failed_drops,
+       coalesce(r.rows_appended, 0) AS rows_appended, coalesce(r.rows_late, 0) AS rows_late,
+       coalesce(r.rows_undated, 0) AS rows_undated
+FROM feeds f
+JOIN start s ON s.branch = f.branch AND s.source = f.source
+LEFT JOIN per_feed p ON p.branch = f.branch AND p.source = f.source
+LEFT JOIN per_row r ON r.branch = f.branch AND r.source = f.source
+LEFT JOIN dated d ON d.branch = f.branch AND d.source = f.source
+"""

@@ -27,6 +27,11 @@ def rows_of(df):
     ("prestep", L.prestep_dropped_rows, L.PRESTEP_DROPPED_ROWS_SQL),
     ("duplicates", L.duplicate_shopify_orders, L.DUPLICATE_SHOPIFY_ORDERS_SQL),
     ("unmatched", L.unmatched_shopify_payouts, L.UNMATCHED_SHOPIFY_PAYOUTS_SQL),
+    ("ebay", L.normalize_ebay_payouts, L.NORMALIZE_EBAY_PAYOUTS_SQL),
+    ("paypal", L.normalize_paypal_payouts, L.NORMALIZE_PAYPAL_PAYOUTS_SQL),
+    ("shopify", L.normalize_shopify_payouts, L.NORMALIZE_SHOPIFY_PAYOUTS_SQL),
+    ("all_feeds", L.normalize_all_feeds, L.NORMALIZE_ALL_FEEDS_SQL),
+    ("validate", L.validate_payout_drops, L.VALIDATE_PAYOUT_DROPS_SQL),
 ])
 def test_matches_reference_sql(spark, data_root, which, name, job, sql):
     folder = f"{data_root}/{which}"

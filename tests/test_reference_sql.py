@@ -10,6 +10,17 @@ CASES = [
     ("multi_postcode_suburbs", G.multi_postcode_suburbs, G.MULTI_POSTCODE_SUBURBS_SQL),
     ("clean_locality_ids", G.clean_locality_ids, G.CLEAN_LOCALITY_IDS_SQL),
     ("suburb_postcode_lookup", G.suburb_postcode_lookup, G.SUBURB_POSTCODE_LOOKUP_SQL),
+    ("refresh_ledger", R.refresh_ledger, R.REFRESH_LEDGER_SQL),
+    ("late_payout_rows", R.late_payout_rows, R.LATE_PAYOUT_ROWS_SQL),
+    ("drop_refresh_outcomes", R.drop_refresh_outcomes, R.DROP_REFRESH_OUTCOMES_SQL),
+    ("import_ledger_history", R.import_ledger_history, R.IMPORT_LEDGER_HISTORY_SQL),
+    ("current_ledger", R.current_ledger, R.CURRENT_LEDGER_SQL),
+    ("payout_type_counts", R.payout_type_counts, R.PAYOUT_TYPE_COUNTS_SQL),
+    ("ledger_repeated_rows", R.ledger_repeated_rows, R.LEDGER_REPEATED_ROWS_SQL),
+    ("distinct_customers_per_feed", R.distinct_customers_per_feed, R.DISTINCT_CUSTOMERS_PER_FEED_SQL),
+    ("ledger_feed_date_range", R.ledger_feed_date_range, R.LEDGER_FEED_DATE_RANGE_SQL),
+    ("feed_monthly_totals", R.feed_monthly_totals, R.FEED_MONTHLY_TOTALS_SQL),
+    ("feed_refresh_status", R.feed_refresh_status, R.FEED_REFRESH_STATUS_SQL),
 ]
 
 
