@@ -522,3 +522,11 @@ SELECT d.file_name, split_part(d.file_name, '_', 1) AS branch, split_part(d.file
        coalesce(p.bad_date_rows, 0) AS bad_date_rows, coalesce(p.bad_amount_rows, 0) AS bad_amount_rows
 FROM drops d LEFT JOIN per_drop p ON p.file_name = d.file_name
 """
+
+CROSS_DROP_REPEATS_SQL = f"""
+SELECT branch, source, payout_date, type, description, customer_name, gross_amount, fee_amount,
+       net_amount, count(DISTINCT file_name) AS drops, count(*) AS rows
+FROM ({NORMALIZE_ALL_FEEDS_SQL})
+GROUP BY ALL
+HAVING count(DISTINCT file_name) >= 2
+"""

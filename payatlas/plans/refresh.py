@@ -28,6 +28,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from payatlas.functions.dates import iso_date
@@ -282,20 +283,20 @@ def shared_refresh(spark: SparkSession, folder: str) -> RefreshRun:
     """The refresh of ``folder``'s drops into a ledger kept for those inputs.
 
     Runs once per set of inputs; later calls reuse the committed result,
-    which a rerun would not change.
+    which a rerun would not change.  The run id is kept next to the ledger
+    (written through Spark, so any shared storage works).
     """
     key = input_fingerprint([table_path(folder, t) for t in REFRESH_INPUTS], spark)
     root = f"{checkpoint_root(spark)}/payatlas/shared/ledger-{key}"
     store = LedgerStore(spark, root)
-    marker = store.path("_REFRESHED")
-    local = marker.removeprefix("file:")
-    if (root.startswith("/") or root.startswith("file:")) and os.path.exists(local):
-        with open(local) as fh:
-            return RefreshRun(store, fh.read().strip())
+    marker = store.path("_refreshed")
+    try:
+        return RefreshRun(store, spark.read.text(marker).first()["value"])
+    except (AnalysisException, TypeError):
+        pass
     run = refresh(spark, RefreshInputs.from_folder(spark, folder), store)
-    if root.startswith("/") or root.startswith("file:"):
-        with open(local, "w") as fh:
-            fh.write(run.run_id)
+    spark.createDataFrame([(run.run_id,)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(marker)
     return run
 
 

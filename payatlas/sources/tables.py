@@ -80,10 +80,16 @@ def input_fingerprint(paths: Iterable[str], spark: SparkSession | None = None) -
 
 
 def _readable(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if a complete write left its ``_SUCCESS`` mark."""
     local = path.removeprefix("file:")
     if path.startswith("/") or path.startswith("file:"):
         if not os.path.exists(os.path.join(local, "_SUCCESS")):
             return None
+    else:
+        try:
+            spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        except AnalysisException:
+            return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:

@@ -32,6 +32,7 @@ def rows_of(df):
     ("shopify", L.normalize_shopify_payouts, L.NORMALIZE_SHOPIFY_PAYOUTS_SQL),
     ("all_feeds", L.normalize_all_feeds, L.NORMALIZE_ALL_FEEDS_SQL),
     ("validate", L.validate_payout_drops, L.VALIDATE_PAYOUT_DROPS_SQL),
+    ("cross_drop", L.cross_drop_repeats, L.CROSS_DROP_REPEATS_SQL),
 ])
 def test_matches_reference_sql(spark, data_root, which, name, job, sql):
     folder = f"{data_root}/{which}"
