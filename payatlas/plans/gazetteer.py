@@ -357,3 +357,130 @@ SELECT s.feature_no, s.lc_ply_pid AS suburb_id, s.nsw_loca_2 AS suburb, p.pcode
 FROM suburb_bounds s
 LEFT JOIN (SELECT * FROM postcodes WHERE state = 'NSW') p ON p.locality IS NOT DISTINCT FROM s.nsw_loca_2
 """
+
+# The statements below read the intersecting pairs from a table
+# ``suburb_lga_pairs(suburb_feature_no, lga_feature_no)`` (DuckDB has no
+# polygon predicates); the tests fill it with a brute-force pair list.
+
+HAS_GEOMETRY_SQL = ("(geometry_type IN ('Polygon', 'MultiPolygon') AND coordinates IS NOT NULL "
+                    "AND trim(coordinates) <> '[]')")
+
+BUILD_GAZETTEER_SQL = f"""
+SELECT l.feature_no, l.suburb_id, l.suburb, l.postcode, g.lg_ply_pid AS lga_id, g.nsw_lga__3 AS lga
+FROM ({SUBURB_POSTCODE_LOOKUP_SQL}) l
+JOIN suburb_lga_pairs p ON p.suburb_feature_no = l.feature_no
+JOIN lga_bounds g ON g.feature_no = p.lga_feature_no
+"""
+
+GAZETTEER_FEATURE_IDS_SQL = f"""
+SELECT concat_ws(':', suburb_id, coalesce(CAST(postcode AS VARCHAR), ''), lga_id) AS feature_id,
+       suburb_id, postcode, lga_id, count(*) AS rows
+FROM ({BUILD_GAZETTEER_SQL}) GROUP BY suburb_id, postcode, lga_id
+"""
+
+SUBURBS_OUTSIDE_LGAS_SQL = f"""
+SELECT feature_no, lc_ply_pid AS suburb_id, nsw_loca_2 AS suburb, coalesce({HAS_GEOMETRY_SQL}, false) AS has_geometry
+FROM suburb_bounds
+WHERE feature_no NOT IN (SELECT suburb_feature_no FROM suburb_lga_pairs)
+"""
+
+SUBURBS_WITHOUT_POSTCODE_SQL = """
+SELECT feature_no, lc_ply_pid AS suburb_id, nsw_loca_2 AS suburb,
+       feature_no IN (SELECT suburb_feature_no FROM suburb_lga_pairs) AS in_gazetteer
+FROM suburb_bounds s
+WHERE NOT EXISTS (SELECT 1 FROM postcodes p WHERE p.state = 'NSW' AND p.locality = s.nsw_loca_2)
+"""
+
+NAMESAKE_SUBURBS_SQL = """
+SELECT s.nsw_loca_2 AS suburb, count(DISTINCT s.feature_no) AS features,
+       count(DISTINCT p.lga_feature_no) AS lgas
+FROM suburb_bounds s LEFT JOIN suburb_lga_pairs p ON p.suburb_feature_no = s.feature_no
+WHERE s.nsw_loca_2 IS NOT NULL
+GROUP BY s.nsw_loca_2
+HAVING count(DISTINCT s.feature_no) >= 2
+"""
+
+LGA_SUBURB_COUNTS_SQL = """
+SELECT g.feature_no AS lga_feature_no, g.lg_ply_pid AS lga_id, g.nsw_lga__3 AS lga,
+       count(DISTINCT p.suburb_feature_no) AS suburbs
+FROM lga_bounds g LEFT JOIN suburb_lga_pairs p ON p.lga_feature_no = g.feature_no
+GROUP BY ALL
+"""
+
+POSTCODE_LGA_COVERAGE_SQL = f"""
+SELECT postcode, lga_id, max(lga) AS lga, count(DISTINCT feature_no) AS suburbs
+FROM ({BUILD_GAZETTEER_SQL}) WHERE postcode IS NOT NULL GROUP BY postcode, lga_id
+"""
+
+_COUNTED_SQL = """
+SELECT owner_id, p_code
+FROM (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY row_no) AS rn FROM customer_report)
+WHERE rn = 1 AND state = 'NSW' AND p_code IS NOT NULL
+"""
+
+CUSTOMER_DENSITY_MAP_SQL = f"""
+SELECT g.*, coalesce(c.customers, 0) AS postcode_count
+FROM ({BUILD_GAZETTEER_SQL}) g
+LEFT JOIN (SELECT p_code, count(*) AS customers FROM ({_COUNTED_SQL}) GROUP BY p_code) c
+  ON c.p_code = g.postcode
+"""
+
+DOMINANT_FRANCHISE_MAP_SQL = f"""
+WITH counts AS (
+  SELECT p_code,
+         CASE WHEN upper(franchise) IN ('BMW', 'KAWASAKI', 'KTM') THEN upper(franchise) ELSE 'NONE' END AS label,
+         count(*) AS rows
+  FROM customer_report WHERE state = 'NSW' AND p_code IS NOT NULL GROUP BY 1, 2),
+leaders AS (
+  SELECT p_code, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY p_code ORDER BY rows DESC, label) AS rn FROM counts)
+  WHERE rn = 1)
+SELECT g.*, coalesce(l.label, 'NONE') AS franchise
+FROM ({BUILD_GAZETTEER_SQL}) g LEFT JOIN leaders l ON l.p_code = g.postcode
+"""
+
+CUSTOMER_POSTCODES_OFF_MAP_SQL = f"""
+SELECT c.p_code, count(*) AS customers,
+       c.p_code IN (SELECT pcode FROM postcodes) AS in_postcodes
+FROM ({_COUNTED_SQL}) c
+WHERE c.p_code NOT IN (SELECT postcode FROM ({BUILD_GAZETTEER_SQL}) WHERE postcode IS NOT NULL)
+GROUP BY c.p_code
+"""
+
+LGA_CUSTOMER_COUNTS_SQL = f"""
+WITH gaz AS ({BUILD_GAZETTEER_SQL}),
+reach AS (
+  SELECT DISTINCT g.lga_id, c.owner_id
+  FROM gaz g JOIN ({_COUNTED_SQL}) c ON c.p_code = g.postcode)
+SELECT l.lga_id, l.lga, count(r.lga_id) AS customers
+FROM (SELECT lga_id, max(lga) AS lga FROM gaz GROUP BY lga_id) l
+LEFT JOIN reach r ON r.lga_id = l.lga_id
+GROUP BY l.lga_id, l.lga
+"""
+
+UNMAPPED_OWNER_SHARE_SQL = f"""
+SELECT CASE WHEN c.p_code NOT IN (SELECT pcode FROM postcodes) THEN 'unknown_postcode'
+            WHEN c.p_code NOT IN (SELECT pcode FROM postcodes WHERE state = 'NSW') THEN 'no_nsw_locality'
+            WHEN c.p_code NOT IN (SELECT postcode FROM ({BUILD_GAZETTEER_SQL}) WHERE postcode IS NOT NULL)
+              THEN 'off_map'
+            ELSE 'mapped' END AS "case",
+       count(*) AS owners
+FROM ({_COUNTED_SQL}) c
+GROUP BY 1
+"""
+
+EXPORT_DENSITY_GEOJSON_SQL = f"""
+SELECT concat_ws(':', suburb_id, coalesce(CAST(postcode AS VARCHAR), ''), lga_id) AS feature_id,
+       arg_min(suburb, feature_no) AS suburb, any_value(postcode) AS postcode,
+       arg_min(lga, feature_no) AS lga, arg_min(postcode_count, feature_no) AS postcode_count
+FROM ({CUSTOMER_DENSITY_MAP_SQL}) GROUP BY suburb_id, postcode, lga_id
+"""
+
+EXPORT_FRANCHISE_GEOJSON_SQL = f"""
+SELECT concat_ws(':', suburb_id, coalesce(CAST(postcode AS VARCHAR), ''), lga_id) AS feature_id,
+       arg_min(suburb, feature_no) AS suburb, any_value(postcode) AS postcode,
+       arg_min(lga, feature_no) AS lga, arg_min(franchise, feature_no) AS franchise,
+       CASE arg_min(franchise, feature_no) WHEN 'BMW' THEN '#0166B1' WHEN 'KAWASAKI' THEN '#6BBF23'
+            WHEN 'KTM' THEN '#FF6600' WHEN 'NONE' THEN 'lightgrey' END AS color
+FROM ({DOMINANT_FRANCHISE_MAP_SQL}) GROUP BY suburb_id, postcode, lga_id
+"""

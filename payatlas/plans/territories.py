@@ -160,3 +160,100 @@ def dominant_franchise_by_territory(spark: SparkSession, folder: str) -> DataFra
     return (leaders.join(totals, "territory")
             .select("territory", F.col("label").alias("franchise"), "rows", "territory_rows"))
 
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables plus a table
+# ``suburb_lga_pairs(suburb_feature_no, lga_feature_no)`` of intersecting
+# pairs (DuckDB has no polygon predicates); the tests compare them.
+
+TERRITORY_LGA_PAIRS_SQL = """
+SELECT s.feature_no AS suburb_feature_no, s.nsw_loca_2 AS suburb, g.feature_no AS lga_feature_no,
+       g.nsw_lga__3 AS lga
+FROM suburb_lga_pairs p
+JOIN suburb_bounds s ON s.feature_no = p.suburb_feature_no
+JOIN lga_bounds g ON g.feature_no = p.lga_feature_no
+WHERE g.nsw_lga__3 IS NULL
+   OR g.nsw_lga__3 NOT IN (SELECT name FROM territory_rules WHERE kind = 'exclude_lga')
+"""
+
+TERRITORY_SUBURB_NAMES_SQL = f"""
+SELECT DISTINCT r.territory, t.suburb, pr.priority
+FROM ({TERRITORY_LGA_PAIRS_SQL}) t
+JOIN territory_rules r ON r.kind = 'territory' AND r.name = t.lga
+JOIN (SELECT territory, min(priority) AS priority FROM territory_rules WHERE kind = 'territory'
+      GROUP BY territory) pr ON pr.territory = r.territory
+"""
+
+ASSIGN_SALES_TERRITORIES_SQL = f"""
+WITH best AS (
+  SELECT suburb, arg_min(territory, priority) AS territory, min(priority) AS priority
+  FROM ({TERRITORY_SUBURB_NAMES_SQL}) GROUP BY suburb)
+SELECT t.suburb_feature_no, s.lc_ply_pid AS suburb_id,
+       CASE WHEN regexp_full_match(s.loc_pid, 'NSW[0-9]+') THEN substr(s.loc_pid, 4) END AS loc_id,
+       t.suburb, t.lga_feature_no, t.lga,
+       coalesce(b.territory, 'Other') AS color,
+       CASE WHEN b.priority IS NULL THEN 'rgba(0,0,0,0)' WHEN b.priority = 1 THEN 'red'
+            WHEN b.priority = 2 THEN 'blue' END AS color_code
+FROM ({TERRITORY_LGA_PAIRS_SQL}) t
+JOIN suburb_bounds s ON s.feature_no = t.suburb_feature_no
+LEFT JOIN best b ON b.suburb IS NOT DISTINCT FROM t.suburb
+WHERE t.suburb IS NULL
+   OR t.suburb NOT IN (SELECT name FROM territory_rules WHERE kind = 'exclude_suburb')
+"""
+
+CONTESTED_SUBURB_NAMES_SQL = f"""
+WITH members AS ({TERRITORY_SUBURB_NAMES_SQL}),
+contested AS (
+  SELECT suburb, count(*) AS territories, arg_min(territory, priority) AS winner
+  FROM members GROUP BY suburb HAVING count(*) >= 2)
+SELECT c.suburb, c.territories, c.winner,
+       (SELECT count(*) FROM ({ASSIGN_SALES_TERRITORIES_SQL}) a
+        WHERE a.suburb IS NOT DISTINCT FROM c.suburb) AS pairs
+FROM contested c
+"""
+
+TERRITORY_ROW_COUNTS_SQL = f"""
+SELECT color AS territory, count(*) AS rows, count(DISTINCT suburb) AS suburbs,
+       count(DISTINCT suburb_feature_no) AS features
+FROM ({ASSIGN_SALES_TERRITORIES_SQL}) GROUP BY color
+"""
+
+TERRITORY_CUSTOMER_COUNTS_SQL = f"""
+WITH labels AS (SELECT DISTINCT suburb, color FROM ({ASSIGN_SALES_TERRITORIES_SQL})),
+counted AS (
+  SELECT owner_id, p_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY row_no) AS rn FROM customer_report)
+  WHERE rn = 1 AND state = 'NSW' AND p_code IS NOT NULL),
+reach AS (
+  SELECT DISTINCT l.color, c.owner_id
+  FROM counted c
+  JOIN postcodes p ON p.state = 'NSW' AND p.pcode = c.p_code
+  JOIN labels l ON l.suburb = p.locality)
+SELECT t.color AS territory, count(r.color) AS customers
+FROM (SELECT DISTINCT color FROM labels) t LEFT JOIN reach r ON r.color = t.color
+GROUP BY t.color
+"""
+
+EXPORT_TERRITORY_GEOJSON_SQL = f"""
+SELECT a.suburb_id || ':' || g.lg_ply_pid AS feature_id, a.suburb, a.loc_id, a.lga,
+       a.color_code AS color
+FROM ({ASSIGN_SALES_TERRITORIES_SQL}) a JOIN lga_bounds g ON g.feature_no = a.lga_feature_no
+"""
+
+DOMINANT_FRANCHISE_BY_TERRITORY_SQL = f"""
+WITH labels AS (SELECT DISTINCT suburb, color FROM ({ASSIGN_SALES_TERRITORIES_SQL})),
+reach AS (
+  SELECT DISTINCT p.pcode, l.color AS territory
+  FROM postcodes p JOIN labels l ON l.suburb = p.locality WHERE p.state = 'NSW'),
+votes AS (
+  SELECT r.territory,
+         CASE WHEN upper(c.franchise) IN ('BMW', 'KAWASAKI', 'KTM') THEN upper(c.franchise) ELSE 'NONE' END AS label
+  FROM customer_report c JOIN reach r ON r.pcode = c.p_code
+  WHERE c.state = 'NSW' AND c.p_code IS NOT NULL),
+counts AS (SELECT territory, label, count(*) AS rows FROM votes GROUP BY ALL)
+SELECT territory, label AS franchise, rows, territory_rows
+FROM (SELECT *, sum(rows) OVER (PARTITION BY territory) AS territory_rows,
+             row_number() OVER (PARTITION BY territory ORDER BY rows DESC, label) AS rn FROM counts)
+WHERE rn = 1
+"""
