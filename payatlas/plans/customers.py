@@ -22,7 +22,7 @@ REPORT_COLUMNS = ("row_no", "owner_id", "state", "p_code", "franchise")
 HOME_STATE = "NSW"
 
 
-def _report(spark: SparkSession, folder: str) -> DataFrame:
+def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     report = read_table(spark, folder, "customer_report")
     require_columns(report, REPORT_COLUMNS, "customer_report")
     return report.select(*REPORT_COLUMNS)
@@ -66,35 +66,35 @@ def leading_franchise(report: DataFrame, state: str = HOME_STATE) -> DataFrame:
 
 def first_owner_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each owner's first customer report row in file order."""
-    return first_owner_rows(_report(spark, folder)).select(
+    return first_owner_rows(report_rows(spark, folder)).select(
         "owner_id", "row_no", "state", "p_code", "franchise")
 
 
 def customers_per_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """Counted owners per postcode."""
-    return owners_per_postcode(_report(spark, folder))
+    return owners_per_postcode(report_rows(spark, folder))
 
 
 def franchise_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw franchise spelling, the label it maps to, and its row count."""
-    report = _report(spark, folder)
+    report = report_rows(spark, folder)
     return (report.groupBy("franchise").agg(F.count(F.lit(1)).alias("rows"))
             .select("franchise", franchise_label(F.col("franchise")).alias("label"), "rows"))
 
 
 def franchise_counts_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """NSW report rows per postcode and franchise label."""
-    return franchise_counts(_report(spark, folder))
+    return franchise_counts(report_rows(spark, folder))
 
 
 def dominant_franchise_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """The franchise label with the most NSW rows in each postcode."""
-    return leading_franchise(_report(spark, folder))
+    return leading_franchise(report_rows(spark, folder))
 
 
 def tied_franchise_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     """Postcodes where several labels share the highest row count."""
-    counts = franchise_counts(_report(spark, folder))
+    counts = franchise_counts(report_rows(spark, folder))
     top = counts.groupBy("p_code").agg(F.max("rows").alias("top"))
     leaders = counts.join(top, "p_code").where(F.col("rows") == F.col("top"))
     return (leaders.groupBy("p_code")
@@ -106,7 +106,7 @@ def tied_franchise_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Owners whose rows disagree on state; first-row order decides if they count."""
-    report = _report(spark, folder).where(F.col("owner_id").isNotNull())
+    report = report_rows(spark, folder).where(F.col("owner_id").isNotNull())
     first = F.min(F.struct("row_no", "state", "p_code"))
     per_owner = report.groupBy("owner_id").agg(
         first.alias("first"),

@@ -48,14 +48,14 @@ def lga_layer(spark: SparkSession, folder: str) -> DataFrame:
     return shared_table(spark, "lga-layer", [table_path(folder, "lga_bounds")], build)
 
 
-def _edges(spark: SparkSession, folder: str, which: str) -> DataFrame:
+def edge_table(spark: SparkSession, folder: str, which: str) -> DataFrame:
     layer = suburb_layer if which == "suburb" else lga_layer
     table = "suburb_bounds" if which == "suburb" else "lga_bounds"
     return shared_table(spark, f"{which}-edges", [table_path(folder, table)],
                         lambda: layer_edges(layer(spark, folder), "feature_no"))
 
 
-def _points(spark: SparkSession, folder: str, which: str) -> DataFrame:
+def part_point_table(spark: SparkSession, folder: str, which: str) -> DataFrame:
     layer = suburb_layer if which == "suburb" else lga_layer
     return part_points(layer(spark, folder), "feature_no")
 
@@ -63,8 +63,8 @@ def _points(spark: SparkSession, folder: str, which: str) -> DataFrame:
 def suburb_lga_pair_table(spark: SparkSession, folder: str) -> DataFrame:
     """``suburb_feature_no, lga_feature_no`` of every intersecting pair (shared)."""
     def build():
-        pairs = intersecting_pairs(_edges(spark, folder, "suburb"), _points(spark, folder, "suburb"),
-                                   _edges(spark, folder, "lga"), _points(spark, folder, "lga"))
+        pairs = intersecting_pairs(edge_table(spark, folder, "suburb"), part_point_table(spark, folder, "suburb"),
+                                   edge_table(spark, folder, "lga"), part_point_table(spark, folder, "lga"))
         return pairs.select(F.col("a_fid").alias("suburb_feature_no"),
                             F.col("b_fid").alias("lga_feature_no"))
     return shared_table(spark, "suburb-lga-pairs",
@@ -249,8 +249,8 @@ def postcode_lga_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def suburb_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Unordered pairs of distinct suburbs whose boundaries meet."""
     def build():
-        edges = _edges(spark, folder, "suburb")
-        points = _points(spark, folder, "suburb")
+        edges = edge_table(spark, folder, "suburb")
+        points = part_point_table(spark, folder, "suburb")
         return intersecting_pairs(edges, points, edges, points, same_layer=True)
     pairs = shared_table(spark, "suburb-neighbours", [table_path(folder, "suburb_bounds")], build)
     names = suburb_layer(spark, folder).select("feature_no", "suburb")
@@ -264,7 +264,7 @@ def suburb_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def touch_only_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Suburb-LGA pairs that meet only along their boundaries (no shared area)."""
     def build():
-        edges_a, edges_b = _edges(spark, folder, "suburb"), _edges(spark, folder, "lga")
+        edges_a, edges_b = edge_table(spark, folder, "suburb"), edge_table(spark, folder, "lga")
         grid = choose_grid(edges_a, edges_b, layer_boxes(edges_a), layer_boxes(edges_b))
         pairs = suburb_lga_pair_table(spark, folder).select(
             F.col("suburb_feature_no").alias("a_fid"), F.col("lga_feature_no").alias("b_fid"))
@@ -289,7 +289,7 @@ def gazetteer_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_postcodes_off_map(spark: SparkSession, folder: str) -> DataFrame:
     """Postcodes with counted customers that no gazetteer row carries."""
-    counts = customers.owners_per_postcode(customers._report(spark, folder))
+    counts = customers.owners_per_postcode(customers.report_rows(spark, folder))
     on_map = gazetteer_postcodes(spark, folder)
     off = counts.join(on_map, counts["p_code"] == on_map["postcode"], "left_anti")
     known = read_table(spark, folder, "postcodes").select(F.col("pcode").alias("p_code")) \
@@ -304,7 +304,7 @@ def lga_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
     Each counted owner has one postcode, so owners are counted per postcode
     first and the join to LGAs moves one row per postcode.
     """
-    per_postcode = customers.owners_per_postcode(customers._report(spark, folder))
+    per_postcode = customers.owners_per_postcode(customers.report_rows(spark, folder))
     gaz = build_gazetteer(spark, folder)
     reach = gaz.where(F.col("postcode").isNotNull()).select("postcode", "lga_id").distinct()
     per_lga = (per_postcode.join(reach, per_postcode["p_code"] == reach["postcode"])
@@ -316,7 +316,7 @@ def lga_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmapped_owner_share(spark: SparkSession, folder: str) -> DataFrame:
     """Counted owners the maps can place, and why the rest are missing."""
-    per_postcode = customers.owners_per_postcode(customers._report(spark, folder))
+    per_postcode = customers.owners_per_postcode(customers.report_rows(spark, folder))
     postcodes = read_table(spark, folder, "postcodes")
     any_state = postcodes.select(F.col("pcode").alias("p_code")).distinct() \
         .withColumn("known", F.lit(True))

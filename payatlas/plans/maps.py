@@ -43,7 +43,7 @@ def simplified_suburbs(spark: SparkSession, folder: str, tolerance: float = TOLE
 
 
 def density_rows(spark: SparkSession, folder: str) -> DataFrame:
-    counts = customers.owners_per_postcode(customers._report(spark, folder))
+    counts = customers.owners_per_postcode(customers.report_rows(spark, folder))
     gaz = gazetteer_table(spark, folder).select(*GAZETTEER_COLUMNS)
     return (gaz.join(counts, gaz["postcode"] == counts["p_code"], "left")
             .select(*GAZETTEER_COLUMNS,
@@ -51,7 +51,7 @@ def density_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def franchise_rows(spark: SparkSession, folder: str) -> DataFrame:
-    leaders = customers.leading_franchise(customers._report(spark, folder))
+    leaders = customers.leading_franchise(customers.report_rows(spark, folder))
     gaz = gazetteer_table(spark, folder).select(*GAZETTEER_COLUMNS)
     return (gaz.join(leaders.select("p_code", F.col("franchise").alias("leader")),
                      gaz["postcode"] == F.col("p_code"), "left")

@@ -133,7 +133,7 @@ def territory_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
     Owners are counted per postcode first (each owner has one postcode), so
     the join to territory labels moves one row per postcode, not per owner.
     """
-    per_postcode = customers.owners_per_postcode(customers._report(spark, folder))
+    per_postcode = customers.owners_per_postcode(customers.report_rows(spark, folder))
     reach = _postcode_labels(spark, folder)
     counts = (per_postcode.join(reach, per_postcode["p_code"] == reach["pcode"])
               .groupBy("territory").agg(F.sum("customers").alias("customers")))
@@ -151,7 +151,7 @@ def dominant_franchise_by_territory(spark: SparkSession, folder: str) -> DataFra
     territory's total rows.  Rows are counted per postcode and label before
     the join, so the busiest postcode is one row, not a hot key.
     """
-    counts = customers.franchise_counts(customers._report(spark, folder))
+    counts = customers.franchise_counts(customers.report_rows(spark, folder))
     reach = _postcode_labels(spark, folder)
     per_territory = (counts.join(reach, counts["p_code"] == reach["pcode"])
                      .groupBy("territory", "label").agg(F.sum("rows").cast("bigint").alias("rows")))

@@ -114,3 +114,49 @@ def all_pairs(left, right, same=False):
             if intersects(pa, pb):
                 out.add((fa, fb))
     return out
+
+
+def _left_to_right(e):
+    e = e.astype(float)
+    swap = e[:, 0] > e[:, 2]
+    e[swap] = e[swap][:, [2, 3, 0, 1]]
+    return e
+
+
+def _inside_intervals(e, x):
+    m = (e[:, 0] < x) & (e[:, 2] > x)
+    s = e[m]
+    y = s[:, 1] + (x - s[:, 0]) * (s[:, 3] - s[:, 1]) / (s[:, 2] - s[:, 0])
+    return np.sort(y).reshape(-1, 2)
+
+
+def interiors_overlap(pa, pb):
+    """Exact test by vertical slabs: between consecutive vertex or crossing
+    x values no boundaries cross, so one vertical line per slab decides
+    whether the inside intervals of the two features overlap."""
+    ea, eb = edges(pa), edges(pb)
+    fa, fb = _left_to_right(ea), _left_to_right(eb)
+    xs = [fa[:, 0], fa[:, 2], fb[:, 0], fb[:, 2]]
+    a = ea[:, None, :]
+    b = eb[None, :, :]
+    ax1, ay1, ax2, ay2 = (a[..., i] for i in range(4))
+    bx1, by1, bx2, by2 = (b[..., i] for i in range(4))
+    o1 = _orient(ax1, ay1, ax2, ay2, bx1, by1)
+    o2 = _orient(ax1, ay1, ax2, ay2, bx2, by2)
+    o3 = _orient(bx1, by1, bx2, by2, ax1, ay1)
+    o4 = _orient(bx1, by1, bx2, by2, ax2, ay2)
+    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
+    if proper.any():
+        return True
+    lo = max(fa[:, 0].min(), fb[:, 0].min())
+    hi = min(fa[:, 2].max(), fb[:, 2].max())
+    cuts = np.unique(np.concatenate(xs))
+    cuts = cuts[(cuts >= lo) & (cuts <= hi)]
+    for x in (cuts[:-1] + cuts[1:]) / 2.0:
+        ia, ib = _inside_intervals(fa, x), _inside_intervals(fb, x)
+        if len(ia) and len(ib):
+            top = np.minimum(ia[:, None, 1], ib[None, :, 1])
+            bottom = np.maximum(ia[:, None, 0], ib[None, :, 0])
+            if (top - bottom > 0).any():
+                return True
+    return False

@@ -152,13 +152,26 @@ def test_salted_hot_cells_find_the_same_pairs(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
     # A tiny budget salts every cell, exercising the split path.
     monkeypatch.setattr(spatial, "PAIRS_PER_TASK", 2)
-    edges_s = G._edges(spark, folder, "suburb")
-    edges_l = G._edges(spark, folder, "lga")
+    edges_s = G.edge_table(spark, folder, "suburb")
+    edges_l = G.edge_table(spark, folder, "lga")
     got = {(r["a_fid"], r["b_fid"]) for r in spatial.intersecting_pairs(
-        edges_s, G._points(spark, folder, "suburb"), edges_l, G._points(spark, folder, "lga")).collect()}
+        edges_s, G.part_point_table(spark, folder, "suburb"), edges_l, G.part_point_table(spark, folder, "lga")).collect()}
     con = duckdb.connect()
     sub = {r[0]: B.decode(r[1], r[2]) for r in con.execute(
         f"select feature_no, geometry_type, coordinates from '{folder}/suburb_bounds.parquet'").fetchall()}
     lga = {r[0]: B.decode(r[1], r[2]) for r in con.execute(
         f"select feature_no, geometry_type, coordinates from '{folder}/lga_bounds.parquet'").fetchall()}
     assert got == B.all_pairs(sub, lga)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_touch_only_equals_slab_brute_force(spark, data_root, which):
+    import duckdb
+    folder = f"{data_root}/{which}"
+    con = duckdb.connect()
+    q = "select feature_no, geometry_type, coordinates from "
+    sub = {r[0]: B.decode(r[1], r[2]) for r in con.execute(f"{q} '{folder}/suburb_bounds.parquet'").fetchall()}
+    lga = {r[0]: B.decode(r[1], r[2]) for r in con.execute(f"{q} '{folder}/lga_bounds.parquet'").fetchall()}
+    want = {(a, b) for a, b in B.all_pairs(sub, lga) if not B.interiors_overlap(sub[a], lga[b])}
+    got = {(r[0], r[2]) for r in G.touch_only_pairs(spark, folder).collect()}
+    assert got == want
