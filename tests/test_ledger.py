@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_same
 from payatlas.plans import ledger as L
 
+# Names, order references and amounts in these rows are made up for the tests.
 EBAY = ("file_name string, dropped_at timestamp_ntz, payout_date string, type string, "
         "order_number string, buyer_name string, gross_transaction_amount string, "
         "net_amount string, item_title string")

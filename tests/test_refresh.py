@@ -6,6 +6,7 @@ from payatlas.plans.refresh import RefreshInputs, refresh
 from payatlas.sources.ledger_store import APPENDED_SCHEMA, LedgerStore
 from test_ledger import EBAY, ORDERS, PAYPAL, SHOPIFY
 
+# Names, order references and amounts in these rows are made up for the tests.
 HISTORY = ("branch string, source string, payout_date string, type string, description string, "
            "customer_name string, gross_amount string, fee_amount string, net_amount string")
 FEEDS = "feed string, branch string, source string"
