@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
@@ -109,8 +110,18 @@ def shared_table(spark: SparkSession, name: str, inputs: Iterable[str],
     existing = _readable(spark, path)
     if existing is not None:
         return existing
+    local = path.removeprefix("file:")
+    is_local = path.startswith("/") or path.startswith("file:")
+    # On local storage, write to a private folder and rename it into place,
+    # so two jobs building the same table at once never mix their files.
+    target = f"{path}.building-{uuid.uuid4().hex[:8]}" if is_local else path
     writer = build().write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    if is_local:
+        try:
+            os.rename(target.removeprefix("file:"), local)
+        except OSError:
+            pass  # another job finished the same table first; use theirs
     return spark.read.parquet(path)
