@@ -28,15 +28,19 @@ def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     return report.select(*REPORT_COLUMNS)
 
 
-def first_owner_rows(report: DataFrame) -> DataFrame:
-    """Each owner's first report row (null ids form one owner)."""
-    return first_per_key(report, ["owner_id"], "row_no",
-                         ["state", "p_code", "franchise"])
+def first_owner_rows(report: DataFrame,
+                     columns: tuple[str, ...] = ("state", "p_code", "franchise")) -> DataFrame:
+    """Each owner's first report row (null ids form one owner).
+
+    Only ``columns`` travel with the first row, so callers that need fewer
+    columns read fewer from the scan.
+    """
+    return first_per_key(report, ["owner_id"], "row_no", list(columns))
 
 
 def counted_owners(report: DataFrame, state: str = HOME_STATE) -> DataFrame:
     """First rows that are in ``state`` exactly and have a postcode."""
-    first = first_owner_rows(report)
+    first = first_owner_rows(report, ("state", "p_code"))
     return first.where((F.col("state") == state) & F.col("p_code").isNotNull())
 
 
