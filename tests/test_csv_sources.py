@@ -52,3 +52,19 @@ def test_orders_and_ledger_files(spark, sf001):
     files = glob.glob(os.path.join(ledger_dir, "*_Transactions.csv"))
     typed = R.typed_history(read_ledger_csv(spark, files))
     assert typed.exceptAll(current).count() == 0 and current.exceptAll(typed).count() == 0
+
+
+def test_csv_inbox_stream_matches_batch(spark, sf001):
+    from payatlas.streaming.drops import Inbox, NormalizedSink, normalize_stream
+    run = tempfile.mkdtemp(prefix="csv-inbox-")
+    for profile in L.PROFILES.values():
+        table = spark.read.parquet(f"{sf001}/{profile.table}.parquet")
+        _write_csv_drops(spark, table, profile.headers, os.path.join(run, "inbox", profile.table))
+    inbox = Inbox(os.path.join(run, "inbox"), fmt="csv")
+    sink = NormalizedSink(spark, os.path.join(run, "out"))
+    feeds = spark.read.parquet(f"{sf001}/feeds.parquet")
+    orders = spark.read.parquet(f"{sf001}/shopify_orders.parquet")
+    normalize_stream(spark, inbox, feeds, orders, sink, os.path.join(run, "ckpt")).awaitTermination()
+    got, want = sink.rows(), L.normalize_all_feeds(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
