@@ -187,22 +187,33 @@ def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int) -> DataFram
     return j.where(meets).select(*cols, "o1", "o2", "o3", "o4", proper.alias("proper"))
 
 
-def points_inside(points: DataFrame, edges: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
-    """(point fid, part, polygon fid) where the point lies inside the polygon.
+def box_candidates(points: DataFrame, boxes: DataFrame, grid: Grid, keys: list[str]) -> DataFrame:
+    """(point, polygon) pairs whose polygon's bounding box holds the point.
 
-    Points exactly on a polygon boundary may go either way; callers only
-    use this where boundaries do not meet.
+    ``points`` has ``keys, px, py``; ``boxes`` has ``fid, bx0, by0, bx1, by1``.
+    Boxes are spread over a coarse grid and points fall in one cell, so this
+    is an equi-join on the cell followed by an exact box test.
     """
     s = F.lit(grid.box_cell)
     box_cells = boxes.select(
         F.col("fid").alias("poly_fid"), "bx0", "by0", "bx1", "by1",
         F.inline(_cells(F.col("bx0"), F.col("by0"), F.col("bx1"), F.col("by1"), grid.box_cell)))
-    pts = points.select(F.col("fid").alias("pt_fid"), "part", "px", "py",
+    pts = points.select(*keys, "px", "py",
                         F.floor(F.col("px") / s).alias("cx"), F.floor(F.col("py") / s).alias("cy"))
-    cand = (pts.join(box_cells, ["cx", "cy"])
+    return (pts.join(box_cells, ["cx", "cy"])
             .where((F.col("px") >= F.col("bx0")) & (F.col("px") <= F.col("bx1"))
-                   & (F.col("py") >= F.col("by0")) & (F.col("py") <= F.col("by1"))))
-    cand = cand.select("pt_fid", "part", "px", "py", "poly_fid")
+                   & (F.col("py") >= F.col("by0")) & (F.col("py") <= F.col("by1")))
+            .select(*keys, "px", "py", "poly_fid"))
+
+
+def points_inside(points: DataFrame, edges: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
+    """(point fid, part, polygon fid) where the point lies inside the polygon.
+
+    Points exactly on a polygon boundary may go either way; callers only
+    use this where boundaries do not meet.
+    """
+    pts = points.select(F.col("fid").alias("pt_fid"), "part", "px", "py")
+    cand = box_candidates(pts, boxes, grid, ["pt_fid", "part"])
     return odd_crossings(cand, edges, grid.edge_cell, ["pt_fid", "part"])
 
 
@@ -349,14 +360,13 @@ def interior_overlaps(edges_a: DataFrame, edges_b: DataFrame, pairs: DataFrame,
 
     # Vertices strictly inside the other feature.
     def vertices(edges, fid_name, other_edges, other_fid):
-        boxes = layer_boxes(other_edges).select(F.col("fid").alias(other_fid), "bx0", "by0", "bx1", "by1")
-        pts = edges.select(F.col("fid").alias(fid_name), F.col("x1").alias("px"),
+        # Each vertex meets the boxes of the other layer through the box
+        # grid, then only the listed pairs are kept.
+        pts = edges.select(F.col("fid").alias("pt_fid"), F.col("x1").alias("px"),
                            F.col("y1").alias("py")).distinct()
-        cand = (pts.join(pairs, fid_name).join(boxes, other_fid)
-                .where((F.col("px") >= F.col("bx0")) & (F.col("px") <= F.col("bx1"))
-                       & (F.col("py") >= F.col("by0")) & (F.col("py") <= F.col("by1"))))
-        return cand.select(F.col(fid_name).alias("pt_fid"), "px", "py",
-                           F.col(other_fid).alias("poly_fid"))
+        cand = box_candidates(pts, layer_boxes(other_edges), grid, ["pt_fid"])
+        listed = pairs.select(F.col(fid_name).alias("pt_fid"), F.col(other_fid).alias("poly_fid"))
+        return cand.join(listed, ["pt_fid", "poly_fid"], "left_semi")
 
     on_b = contacts.where(_on_segment(ax1, ay1, bx1, by1, bx2, by2)).select(
         F.col("a_fid").alias("pt_fid"), ax1.alias("px"), ay1.alias("py"), F.col("b_fid").alias("poly_fid"))
