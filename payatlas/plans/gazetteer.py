@@ -484,3 +484,35 @@ SELECT concat_ws(':', suburb_id, coalesce(CAST(postcode AS VARCHAR), ''), lga_id
             WHEN 'KTM' THEN '#FF6600' WHEN 'NONE' THEN 'lightgrey' END AS color
 FROM ({DOMINANT_FRANCHISE_MAP_SQL}) GROUP BY suburb_id, postcode, lga_id
 """
+
+
+def _decode_layer_sql(table: str, columns: str) -> str:
+    """Shape counts and bounding box of one boundary table, in DuckDB."""
+    return f"""
+WITH f AS (
+  SELECT *,
+         CASE WHEN geometry_type = 'Polygon'
+                THEN try_cast(from_json('[' || coordinates || ']', '[[[["DOUBLE"]]]]') AS DOUBLE[][][][])
+              WHEN geometry_type = 'MultiPolygon'
+                THEN try_cast(from_json(coordinates, '[[[["DOUBLE"]]]]') AS DOUBLE[][][][]) END AS parsed
+  FROM {table}),
+g AS (
+  SELECT *, CASE WHEN geometry_type = 'Polygon' AND len(parsed[1]) > 0 THEN parsed
+                 WHEN geometry_type = 'MultiPolygon' AND len(parsed) > 0 THEN parsed END AS mp
+  FROM f)
+SELECT {columns}, geometry_type, mp IS NOT NULL AS has_geometry,
+       coalesce(len(mp), 0) AS parts,
+       coalesce(list_sum(list_transform(mp, lambda p: len(p))), 0) AS rings,
+       coalesce(list_sum(list_transform(mp, lambda p: list_sum(list_transform(p, lambda r: len(r))))), 0) AS points,
+       list_min(list_transform(flatten(flatten(mp)), lambda q: q[1])) AS min_x,
+       list_min(list_transform(flatten(flatten(mp)), lambda q: q[2])) AS min_y,
+       list_max(list_transform(flatten(flatten(mp)), lambda q: q[1])) AS max_x,
+       list_max(list_transform(flatten(flatten(mp)), lambda q: q[2])) AS max_y
+FROM g
+"""
+
+
+DECODE_SUBURB_LAYER_SQL = _decode_layer_sql(
+    "suburb_bounds", "feature_no, lc_ply_pid AS suburb_id, nsw_loca_2 AS suburb")
+DECODE_LGA_LAYER_SQL = _decode_layer_sql(
+    "lga_bounds", "feature_no, lg_ply_pid AS lga_id, nsw_lga__3 AS lga, nsw_lga__2 AS long_name")

@@ -10,6 +10,8 @@ CASES = [
     ("multi_postcode_suburbs", G.multi_postcode_suburbs, G.MULTI_POSTCODE_SUBURBS_SQL),
     ("clean_locality_ids", G.clean_locality_ids, G.CLEAN_LOCALITY_IDS_SQL),
     ("suburb_postcode_lookup", G.suburb_postcode_lookup, G.SUBURB_POSTCODE_LOOKUP_SQL),
+    ("decode_suburb_layer", G.decode_suburb_layer, G.DECODE_SUBURB_LAYER_SQL),
+    ("decode_lga_layer", G.decode_lga_layer, G.DECODE_LGA_LAYER_SQL),
     ("refresh_ledger", R.refresh_ledger, R.REFRESH_LEDGER_SQL),
     ("late_payout_rows", R.late_payout_rows, R.LATE_PAYOUT_ROWS_SQL),
     ("drop_refresh_outcomes", R.drop_refresh_outcomes, R.DROP_REFRESH_OUTCOMES_SQL),
