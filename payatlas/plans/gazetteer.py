@@ -516,3 +516,33 @@ DECODE_SUBURB_LAYER_SQL = _decode_layer_sql(
     "suburb_bounds", "feature_no, lc_ply_pid AS suburb_id, nsw_loca_2 AS suburb")
 DECODE_LGA_LAYER_SQL = _decode_layer_sql(
     "lga_bounds", "feature_no, lg_ply_pid AS lga_id, nsw_lga__3 AS lga, nsw_lga__2 AS long_name")
+
+
+def _problems_sql(layer: str, table: str, name_column: str) -> str:
+    """One row per feature and problem of one boundary table, in DuckDB."""
+    return f"""
+SELECT '{layer}' AS layer, feature_no, problem FROM (
+  SELECT feature_no, unnest(list_filter([
+      CASE WHEN missing THEN 'no_geometry' END,
+      CASE WHEN NOT missing AND geometry_type NOT IN ('Polygon', 'MultiPolygon') THEN 'unknown_type' END,
+      CASE WHEN len(list_filter(flatten(mp), lambda r: len(r) > 0 AND r[1] <> r[len(r)])) > 0
+           THEN 'open_ring' END,
+      CASE WHEN len(list_filter(flatten(mp), lambda r: len(r) < 4)) > 0 THEN 'short_ring' END,
+      CASE WHEN name IS NULL THEN 'no_name' END], lambda x: x IS NOT NULL)) AS problem
+  FROM (
+    SELECT *, CASE WHEN geometry_type = 'Polygon' AND len(parsed[1]) > 0 THEN parsed
+                   WHEN geometry_type = 'MultiPolygon' AND len(parsed) > 0 THEN parsed END AS mp
+    FROM (
+      SELECT feature_no, {name_column} AS name, geometry_type,
+             geometry_type IS NULL OR coordinates IS NULL OR trim(coordinates) = '[]' AS missing,
+             CASE WHEN geometry_type = 'Polygon'
+                    THEN try_cast(from_json('[' || coordinates || ']', '[[[["DOUBLE"]]]]') AS DOUBLE[][][][])
+                  WHEN geometry_type = 'MultiPolygon'
+                    THEN try_cast(from_json(coordinates, '[[[["DOUBLE"]]]]') AS DOUBLE[][][][]) END AS parsed
+      FROM {table})))
+"""
+
+
+INVALID_BOUNDARY_FEATURES_SQL = (_problems_sql("suburb", "suburb_bounds", "nsw_loca_2")
+                                 + " UNION ALL "
+                                 + _problems_sql("lga", "lga_bounds", "nsw_lga__3"))

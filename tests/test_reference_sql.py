@@ -12,6 +12,7 @@ CASES = [
     ("suburb_postcode_lookup", G.suburb_postcode_lookup, G.SUBURB_POSTCODE_LOOKUP_SQL),
     ("decode_suburb_layer", G.decode_suburb_layer, G.DECODE_SUBURB_LAYER_SQL),
     ("decode_lga_layer", G.decode_lga_layer, G.DECODE_LGA_LAYER_SQL),
+    ("invalid_boundary_features", G.invalid_boundary_features, G.INVALID_BOUNDARY_FEATURES_SQL),
     ("refresh_ledger", R.refresh_ledger, R.REFRESH_LEDGER_SQL),
     ("late_payout_rows", R.late_payout_rows, R.LATE_PAYOUT_ROWS_SQL),
     ("drop_refresh_outcomes", R.drop_refresh_outcomes, R.DROP_REFRESH_OUTCOMES_SQL),
