@@ -85,3 +85,15 @@ def number_within(rows: DataFrame, key: str, order: list[str], name: str, chunks
 def joined_ids(ids: Column) -> Column:
     """Ids sorted as strings and joined by commas."""
     return F.array_join(F.array_sort(F.transform(ids, lambda x: x.cast("string"))), ",")
+
+
+def keep_rows(frame: DataFrame, column: str, test: Callable[[list], list[bool]]) -> DataFrame:
+    """The rows of ``frame`` whose text in ``column`` passes ``test``, unchanged."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch):
+                texts = part.column(column).cast(pa.binary()).to_pylist()
+                yield part.filter(pa.array(test(texts), type=pa.bool_()))
+
+    return frame.mapInArrow(run, frame.schema)
