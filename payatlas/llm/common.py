@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from payatlas.session import checkpoint_root
 
@@ -43,26 +44,31 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, step)
 
 
-def map_rows(frame: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Apply ``rows`` to slices of the frame's rows, inside Spark's tasks.
+def map_partitions(frame: DataFrame, rows: Callable[[Iterator[list[list]]], Iterable[list[tuple]]],
+                   schema: str) -> DataFrame:
+    """Apply ``rows`` to each partition of the frame, inside Spark's tasks.
 
-    ``rows`` gets one list for each column of ``frame`` (strings as UTF-8
-    bytes) and gives tuples in the order of ``schema``.
+    ``rows`` gets slices of a partition, each as one list for every column of
+    ``frame`` (strings as UTF-8 bytes).  It gives lists of tuples in the order
+    of ``schema``; each list is sent on before the next is made.
     """
-    empty = frame.sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
-    arrow = to_arrow_schema(empty)
+    result = frame.sparkSession.createDataFrame([], schema).schema
+    arrow = to_arrow_schema(result)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                columns = [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in part.columns]
-                found = list(rows(*(c.to_pylist() for c in columns)))
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, type=f.type) for v, f in zip(zip(*found), arrow)], schema=arrow)
+        slices = ([(c.cast(pa.binary()) if pa.types.is_string(c.type) else c).to_pylist() for c in part.columns]
+                  for batch in batches for part in _slices(batch))
+        for found in rows(slices):
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, type=f.type) for v, f in zip(zip(*found), arrow)], schema=arrow)
 
-    return frame.mapInArrow(run, empty)
+    return frame.mapInArrow(run, result)
+
+
+def map_rows(frame: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Like ``map_partitions``, for functions that need one slice at a time."""
+    return map_partitions(frame, lambda slices: (list(rows(*columns)) for columns in slices), schema)
 
 
 def number_within(rows: DataFrame, key: str, order: list[str], name: str, chunks: int = 256) -> DataFrame:
