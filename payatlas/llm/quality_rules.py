@@ -111,8 +111,12 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
-    return judge(docs, rules).filter("kept").select("row.*")
+    """The rows of ``docs`` that pass, with all their columns.
+
+    A filter would be pushed below the projections and repeat their work for
+    every word, so the rows that pass are unpacked instead.
+    """
+    return judge(docs, rules).select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
