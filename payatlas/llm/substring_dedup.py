@@ -76,7 +76,7 @@ def _merged(starts: list[int], length: int) -> list[tuple[int, int]]:
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document, the starts of passages that an earlier document has."""
-    docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    docs = docs.select("doc_id", "text")
 
     def seed(ids, texts):
         for doc_id, text in zip(ids, texts):
@@ -86,16 +86,19 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def extend(ids, texts, shared):
         for doc_id, text, places in zip(ids, texts, shared):
+            if not places:
+                continue
             words, seeds, anchors = _winnow(text, length)
             keys = _run_keys(words, length).view(np.int64)
             for at in np.flatnonzero(np.isin(anchors, places)):
                 yield doc_id, int(at), int(keys[at])
 
-    seeds = map_rows(docs, seed, "doc_id long, at int, seed long")
+    seeds = map_rows(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL"), seed, "doc_id long, at int, seed long")
     shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("seed"))
     anchored = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    passages = map_rows(docs.join(anchored, "doc_id"), extend, "doc_id long, at int, passage long")
+    # A left join, like that of remove_repeats: Spark shuffles the texts once for both.
+    passages = map_rows(docs.join(anchored, "doc_id", "left"), extend, "doc_id long, at int, passage long")
     first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"))
     return (passages.join(first, "passage").filter("doc_id > first")
             .groupBy("doc_id").agg(F.collect_list("at").alias("repeats")))
