@@ -163,7 +163,8 @@ def connected(links: DataFrame) -> DataFrame:
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("u").agg(F.min("v").alias("m"))
 
-    links, state = cut_lineage(links.filter("u > v").distinct()), None
+    ordered = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    links, state = cut_lineage(ordered.filter("u > v").distinct()), None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == state:
