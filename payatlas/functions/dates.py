@@ -16,13 +16,17 @@ def day_month_short_year(text: Column) -> Column:
     Spark reads two-digit years as 2000-2099, so dates from 2069 on are
     moved back a century.
     """
-    parsed = F.try_to_date(text, "d-MMM-yy")
+    parsed = F.when(text.rlike(r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z"), F.try_to_date(text, "d-MMM-yy"))
     return F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
 
 
+def _slashed(text: Column, layout: str) -> Column:
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, layout))
+
+
 def day_first(text: Column) -> Column:
     """Day-first ``d/M/yyyy`` with one- or two-digit day and month."""
-    return F.try_to_date(text, "d/M/yyyy")
+    return _slashed(text, "d/M/yyyy")
 
 
 def iso_date(text: Column) -> Column:
@@ -38,4 +42,4 @@ def iso_or_stamped_or_month_first(text: Column) -> Column:
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
         & F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss xx")).isNotNull(),
         F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
-    return F.coalesce(iso_date(text), stamped, F.try_to_date(text, "M/d/yyyy"))
+    return F.coalesce(iso_date(text), stamped, _slashed(text, "M/d/yyyy"))

@@ -278,7 +278,8 @@ def drop_checks(spark: SparkSession, folder: str,
 
     Drops whose rows are all removed by the pre-step still get a row.  With
     ``quarantine_path``, the offending rows are written there as a Parquet
-    table with their drop, the failed field and the raw values.
+    table with their drop, every failed field, the order reference, the
+    customer and the raw values.
     """
     counted, drops = [], []
     for profile in PROFILES.values():
@@ -288,7 +289,7 @@ def drop_checks(spark: SparkSession, folder: str,
         counted.append(_row_checks(raw, profile, orders))
     checks = counted[0].unionByName(counted[1]).unionByName(counted[2])
     if quarantine_path:
-        (with_feed(checks.where(F.col("failed_field").isNotNull()))
+        (with_feed(checks.where(F.size("failed_fields") > 0))
          .drop("bad_date", "bad_amount", "date_text")
          .write.mode("overwrite").parquet(quarantine_path))
     per_drop = checks.groupBy("file_name").agg(
@@ -325,10 +326,13 @@ def _row_checks(raw: DataFrame, profile: PlatformProfile, orders: DataFrame | No
         unreadable(F.col(profile.date), date).alias("bad_date"),
         (unreadable(F.col(profile.net), net)
          | (~is_fee & unreadable(F.col(profile.gross), gross))).alias("bad_amount"),
-        F.when(unreadable(F.col(profile.date), date), F.lit(profile.date))
-        .when(unreadable(F.col(profile.net), net), F.lit(profile.net))
-        .when(~is_fee & unreadable(F.col(profile.gross), gross), F.lit(profile.gross))
-        .alias("failed_field"),
+        F.array_compact(F.array(
+            F.when(unreadable(F.col(profile.date), date), F.lit(profile.date)),
+            F.when(unreadable(F.col(profile.net), net), F.lit(profile.net)),
+            F.when(~is_fee & unreadable(F.col(profile.gross), gross), F.lit(profile.gross))))
+        .alias("failed_fields"),
+        F.col(profile.description).alias("reference"),
+        (F.col(profile.customer) if profile.customer else F.lit(None).cast("string")).alias("customer"),
         F.col(profile.date).alias("raw_date"), F.col(profile.kind).alias("raw_type"),
         F.col(profile.gross).alias("raw_gross"), F.col(profile.net).alias("raw_net"))
 

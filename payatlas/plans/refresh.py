@@ -23,19 +23,18 @@ scanned, joined to their drop's summary and written.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from payatlas import storage
 from payatlas.functions.dates import iso_date
-from payatlas.functions.money import parse_decimal
+from payatlas.functions.money import parse_decimal, parse_money
 from payatlas.plans import ledger as ledger_sql
-from payatlas.plans.ledger import (LEDGER_COLUMNS, listed_feeds, normalize_tables,
-                                   payout_tables, with_feed)
+from payatlas.plans.ledger import (LEDGER_COLUMNS, listed_feeds, normalize_all_feeds,
+                                   normalize_tables, payout_tables, with_feed)
 from payatlas.session import checkpoint_root, new_run_folder
 from payatlas.sources.ledger_store import LedgerStore
 from payatlas.sources.tables import (input_fingerprint, read_table, require_columns,
@@ -239,7 +238,7 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     are skipped, so a rerun appends nothing more.
     """
     run_id = uuid.uuid4().hex[:12]
-    if not _has_history(store):
+    if not store.has_history():
         store.write_history(typed_history(inputs.history))
     committed = store.commits().select("file_name")
     plan_path = store.path(f"runs/{run_id}/drops")
@@ -267,37 +266,33 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
                      .withColumn("reason", F.col("row_outcome")))
     store.commit(full_plan.where(~F.col("outcome").isin("failed", "held"))
                  .withColumn("run_id", F.lit(run_id)))
-    store.write_status(feed_status(inputs.feeds, marks, full_plan))
+    store.write_open_drops(full_plan.where(F.col("outcome").isin("failed", "held"))
+                           .withColumn("run_id", F.lit(run_id)))
     rows.unpersist()
     return RefreshRun(store, run_id)
 
 
-def _has_history(store: LedgerStore) -> bool:
-    local = store.path("history").removeprefix("file:")
-    if store.root.startswith("/") or store.root.startswith("file:"):
-        return os.path.exists(os.path.join(local, "_SUCCESS"))
-    return bool(store.history().take(1))
+def ledger_status(feeds: DataFrame, store: LedgerStore) -> DataFrame:
+    """The status of every listed feed, from all runs on ``store`` together."""
+    marks = listed_feeds(feeds).join(store.history_marks(), ["branch", "source"], "left")
+    return feed_status(feeds, marks, store.outcomes())
 
 
-def shared_refresh(spark: SparkSession, folder: str) -> RefreshRun:
-    """The refresh of ``folder``'s drops into a ledger kept for those inputs.
+def shared_refresh(spark: SparkSession, folder: str) -> LedgerStore:
+    """The ledger kept for ``folder``'s inputs, refreshed with its drops.
 
-    Runs once per set of inputs; later calls reuse the committed result,
-    which a rerun would not change.  The run id is kept next to the ledger
-    (written through Spark, so any shared storage works).
+    A mark next to the ledger says that all drops were handled.  A refresh
+    that was stopped before it goes on where it stopped, and all reports come
+    from the commit log, so they don't tell one run from several.
     """
     key = input_fingerprint([table_path(folder, t) for t in REFRESH_INPUTS], spark)
-    root = f"{checkpoint_root(spark)}/payatlas/shared/ledger-{key}"
-    store = LedgerStore(spark, root)
+    store = LedgerStore(spark, f"{checkpoint_root(spark)}/payatlas/shared/ledger-{key}")
     marker = store.path("_refreshed")
-    try:
-        return RefreshRun(store, spark.read.text(marker).first()["value"])
-    except (AnalysisException, TypeError):
-        pass
-    run = refresh(spark, RefreshInputs.from_folder(spark, folder), store)
-    spark.createDataFrame([(run.run_id,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(marker)
-    return run
+    if not storage.exists(spark, f"{marker}/_SUCCESS"):
+        run = refresh(spark, RefreshInputs.from_folder(spark, folder), store)
+        spark.createDataFrame([(run.run_id,)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(marker)
+    return store
 
 
 # --------------------------------------------------------------------- jobs
@@ -322,35 +317,31 @@ def ledger_high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the refresh appends, drop by drop."""
-    run = shared_refresh(spark, folder)
-    return run.store.appended(run.run_id).select(
+    return shared_refresh(spark, folder).appended().select(
         "branch", "source", "file_name", *LEDGER_COLUMNS)
 
 
 def late_payout_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of handled drops that the refresh does not append, with the reason."""
-    run = shared_refresh(spark, folder)
-    return run.store.side_rows(run.run_id).select(
+    return shared_refresh(spark, folder).side_rows().select(
         "branch", "source", "file_name", *LEDGER_COLUMNS, "reason", "mark")
 
 
 def feed_refresh_status(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh outcome of every listed feed."""
-    return shared_refresh(spark, folder).store.status()
+    return ledger_status(read_table(spark, folder, "feeds"), shared_refresh(spark, folder))
 
 
 def drop_refresh_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop of a listed feed: what the refresh did and how the mark moved."""
-    run = shared_refresh(spark, folder)
-    feed = F.concat_ws("_", "branch", "source")
-    return spark.read.parquet(run.plan_path).select(
-        "file_name", feed.alias("feed"), "dropped_at", "outcome", "mark_before", "mark_after",
+    return shared_refresh(spark, folder).outcomes().select(
+        "file_name", "feed", "dropped_at", "outcome", "mark_before", "mark_after",
         "rows_appended", "rows_late", "rows_undated")
 
 
 def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Dated history plus every appended row."""
-    return shared_refresh(spark, folder).store.current().select(*HISTORY_COLUMNS)
+    return shared_refresh(spark, folder).current().select(*HISTORY_COLUMNS)
 
 
 def payout_type_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +388,45 @@ def feed_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("net_amount").alias("net_amount")))
 
 
+def missing_ledger_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported transactions that the ledger lacks after a refresh.
+
+    Drops overlap, so a transaction was exported as often as the drop that
+    holds it most often says.  Money missing from the ledger shows here: rows
+    cut off by the feed's mark, and those of failed and held drops.
+    """
+    exported = (normalize_all_feeds(spark, folder).where(F.col("payout_date").isNotNull())
+                .groupBy("file_name", *HISTORY_COLUMNS).agg(F.count("*").alias("n"))
+                .groupBy(*HISTORY_COLUMNS).agg(F.max("n").alias("exported"), F.lit(0).cast("bigint").alias("kept")))
+    kept = (current_ledger(spark, folder).groupBy(*HISTORY_COLUMNS)
+            .agg(F.lit(0).cast("bigint").alias("exported"), F.count("*").alias("kept")))
+    # Grouping, unlike a join, takes nulls as equal.
+    both = exported.unionByName(kept).groupBy(*HISTORY_COLUMNS).agg(
+        F.max("exported").alias("exported"), F.max("kept").alias("in_ledger"))
+    return (both.where(F.col("exported") > F.col("in_ledger"))
+            .withColumn("missing", F.col("exported") - F.col("in_ledger")))
+
+
+def reconcile_shopify_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Shopify order's total beside what the ledger shows as paid out.
+
+    ``outstanding`` is positive for orders not (fully) paid out and negative
+    for those paid out more than once.
+    """
+    orders = (read_table(spark, folder, "shopify_orders")
+              .where(F.col("name").isNotNull() & F.col("total").isNotNull())
+              .groupBy(ledger_sql.file_part("file_name", 0).alias("branch"), "name")
+              .agg(F.max(parse_money(F.col("total"))).alias("order_total")))
+    amount = lambda kind: F.sum(F.when(F.col("type") == kind, F.col("gross_amount")))
+    paid = (current_ledger(spark, folder).where(F.col("source") == "Shopify")
+            .groupBy("branch", F.col("description").alias("name"))
+            .agg(amount("Purchase").alias("paid"), amount("Refund").alias("refunded"),
+                 F.sum("fee_amount").alias("fees")))
+    sums = {c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)") for c in ("paid", "refunded", "fees")}
+    return (orders.join(paid, ["branch", "name"], "left").withColumns(sums)
+            .withColumn("outstanding", (F.col("order_total") - F.col("paid")).cast("decimal(28,2)")))
+
+
 # Header row of an exported ledger file, in column order.
 CSV_HEADERS = ["Payout Date", "Type", "Description", "Customer Name", "Gross Amount",
                "Fee Amount", "Net Amount"]
@@ -416,23 +446,21 @@ def write_ledger_csv(ledger: DataFrame, out_dir: str) -> None:
      .repartition("feed").sortWithinPartitions("feed", "Payout Date")
      .write.mode("overwrite").partitionBy("feed")
      .option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(staged))
-    _name_feed_files(staged, out_dir)
+    _name_feed_files(ledger.sparkSession, staged, out_dir)
 
 
-def _name_feed_files(staged: str, out_dir: str) -> None:
-    local = staged.removeprefix("file:")
-    if not os.path.isdir(local):
-        raise RuntimeError("feed CSV naming needs a local or mounted output folder")
-    for entry in sorted(os.listdir(local)):
-        if not entry.startswith("feed="):
+def _name_feed_files(spark: SparkSession, staged: str, out_dir: str) -> None:
+    for feed in storage.entries(spark, staged):
+        if not feed.name.startswith("feed="):
             continue
-        parts = sorted(p for p in os.listdir(os.path.join(local, entry))
-                       if p.startswith("part-") and p.endswith(".csv"))
+        parts = [e for e in storage.entries(spark, feed.path) if e.name.startswith("part-")]
         if len(parts) != 1:
-            raise RuntimeError(f"expected one file for {entry}, found {len(parts)}")
-        target = os.path.join(out_dir.removeprefix("file:"), f"{entry[5:]}_Transactions.csv")
-        os.replace(os.path.join(local, entry, parts[0]), target)
+            raise RuntimeError(f"expected one file for {feed.name}, found {len(parts)}")
+        target = f"{out_dir}/{feed.name[5:]}_Transactions.csv"
+        if not storage.move(spark, parts[0].path, target):
+            raise RuntimeError(f"{target} exists already")
 
 
 def export_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:

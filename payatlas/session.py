@@ -9,12 +9,13 @@ without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from payatlas.storage import make_folder
+
 # Settings every job relies on: AQE re-plans joins and coalesces partitions
 # at runtime from real shuffle sizes, so broadcast decisions are checked
 # against measured sizes rather than guesses.
@@ -67,6 +68,5 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one job run."""
     root = checkpoint_root(spark)
     folder = f"{root}/payatlas/{purpose}-{uuid.uuid4().hex[:12]}"
-    if folder.startswith("/") or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    make_folder(spark, folder)
     return folder

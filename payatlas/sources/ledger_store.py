@@ -6,7 +6,8 @@ Layout under one root folder::
     ledger/    appended rows, partitioned by branch, source and file_name
     side/      late and undated rows of handled drops, same partitioning
     commits/   one row per committed drop (the commit log)
-    status/    latest per-feed refresh status
+    open_drops/  drops that failed or are held back, as of the last run
+    history_marks/  per-feed summary of the history, written last
 
 Plain Parquet has no transactions, so a drop becomes part of the ledger
 only when its commit row exists.  Data for a drop is written first (its own
@@ -18,13 +19,12 @@ exactly once.  One writer per ledger is assumed.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
+from payatlas import storage
+
 MONEY_T = DecimalType(18, 2)
 
 LEDGER_SCHEMA = StructType([
@@ -85,14 +85,10 @@ class LedgerStore:
     # -------------------------------------------------------------- reads
 
     def _read(self, part: str, schema: StructType) -> DataFrame:
-        path = self.path(part)
-        local = path.removeprefix("file:")
-        if (path.startswith("/") or path.startswith("file:")) and not os.path.isdir(local):
-            return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        # Only a part that was never written is empty; any other fault raises.
+        if not storage.exists(self.spark, self.path(part)):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(part))
 
     def history(self) -> DataFrame:
         return self._read("history", LEDGER_SCHEMA)
@@ -124,19 +120,29 @@ class LedgerStore:
 
     def write_history(self, typed: DataFrame) -> None:
         """Write the typed history, then its per-feed summary (latest date
-        and dated rows), so later refreshes never rescan the history."""
+        and dated rows), so later refreshes never rescan the history.
+
+        The summary comes last and marks the import as complete: a stop
+        before it makes the next refresh import again.
+        """
         (typed.select(*[f.name for f in LEDGER_SCHEMA.fields])
          .hint("rebalance", "branch", "source")
-         .write.mode("overwrite").partitionBy("branch", "source")
-         .parquet(self.path("history")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("branch", "source").parquet(self.path("history")))
         (self.history().where(F.col("payout_date").isNotNull()).groupBy("branch", "source")
          .agg(F.max("payout_date").alias("mark"), F.count(F.lit(1)).alias("dated_rows"))
          .coalesce(1).write.mode("overwrite").parquet(self.path("history_marks")))
 
+    def has_history(self) -> bool:
+        return storage.exists(self.spark, f"{self.path('history_marks')}/_SUCCESS")
+
+    def history_marks(self) -> DataFrame:
+        return self._read("history_marks", HISTORY_MARKS_SCHEMA)
+
     def ledger_marks(self) -> DataFrame:
         """Per (branch, source): latest payout date and dated rows of the
         whole ledger, from the history summary and the commit log alone."""
-        history = self._read("history_marks", HISTORY_MARKS_SCHEMA)
+        history = self.history_marks()
         appended = self.commits().select(
             "branch", "source", F.col("mark_after").alias("mark"),
             F.col("rows_appended").alias("dated_rows"))
@@ -162,8 +168,14 @@ class LedgerStore:
         (drops.select(*[f.name for f in COMMIT_SCHEMA.fields])
          .coalesce(1).write.mode("append").parquet(self.path("commits")))
 
-    def write_status(self, status: DataFrame) -> None:
-        status.coalesce(1).write.mode("overwrite").parquet(self.path("status"))
+    def write_open_drops(self, drops: DataFrame) -> None:
+        """Replace the list of drops that failed or are held back."""
+        (drops.select(*[f.name for f in COMMIT_SCHEMA.fields])
+         .coalesce(1).write.mode("overwrite").parquet(self.path("open_drops")))
 
-    def status(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("status"))
+    def outcomes(self) -> DataFrame:
+        """Every drop handled by any run, and those still open, once each."""
+        commits = self.commits()
+        still_open = self._read("open_drops", COMMIT_SCHEMA).join(
+            commits.select("file_name"), "file_name", "left_anti")
+        return commits.unionByName(still_open)

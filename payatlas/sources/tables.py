@@ -15,9 +15,9 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from payatlas import storage
 from payatlas.session import checkpoint_root
 
 # Bumped whenever the layout of shared tables changes.  The digest of the
@@ -56,72 +56,33 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} is missing required columns: {missing}")
 
 
-def input_fingerprint(paths: Iterable[str], spark: SparkSession | None = None) -> str:
-    """A digest of input paths and what they hold (file names, sizes, times).
-
-    Local folders are walked; other storage is listed through Spark, whose
-    writers give every new file a fresh name.
-    """
+def input_fingerprint(paths: Iterable[str], spark: SparkSession) -> str:
+    """A digest of input paths and what they hold (file names, sizes, times)."""
     digest = hashlib.sha256((SHARED_TABLE_VERSION + CODE_DIGEST).encode())
     for path in sorted(paths):
-        digest.update(path.encode())
-        local = path.removeprefix("file:")
-        if not os.path.exists(local) and spark is not None:
-            for name in sorted(spark.read.parquet(path).inputFiles()):
-                digest.update(name.encode())
-        if os.path.exists(local):
-            for root, _dirs, files in os.walk(local):
-                for name in sorted(files):
-                    st = os.stat(os.path.join(root, name))
-                    digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-            if os.path.isfile(local):
-                st = os.stat(local)
-                digest.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+        for line in [path, *storage.fingerprint_lines(spark, path)]:
+            digest.update(line.encode())
     return digest.hexdigest()[:16]
 
 
-def _readable(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` if a complete write left its ``_SUCCESS`` mark."""
-    local = path.removeprefix("file:")
-    if path.startswith("/") or path.startswith("file:"):
-        if not os.path.exists(os.path.join(local, "_SUCCESS")):
-            return None
-    else:
-        try:
-            spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        except AnalysisException:
-            return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def shared_table(spark: SparkSession, name: str, inputs: Iterable[str],
                  build: Callable[[], DataFrame],
                  partition_by: list[str] | None = None) -> DataFrame:
     """Build a derived table once per set of inputs and reuse it afterwards.
 
     ``inputs`` are the paths the table is derived from; their fingerprint
-    names the stored copy, so changed inputs give a new copy.
+    names the stored copy, so changed inputs give a new copy.  The table is
+    written to a folder of its own and then renamed, so two jobs building it
+    at once never mix their files; the first to finish provides the table.
     """
-    inputs = list(inputs)
     path = f"{checkpoint_root(spark)}/payatlas/shared/{name}-{input_fingerprint(inputs, spark)}"
-    existing = _readable(spark, path)
-    if existing is not None:
-        return existing
-    local = path.removeprefix("file:")
-    is_local = path.startswith("/") or path.startswith("file:")
-    # On local storage, write to a private folder and rename it into place,
-    # so two jobs building the same table at once never mix their files.
-    target = f"{path}.building-{uuid.uuid4().hex[:8]}" if is_local else path
-    writer = build().write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    if is_local:
-        try:
-            os.rename(target.removeprefix("file:"), local)
-        except OSError:
-            pass  # another job finished the same table first; use theirs
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        target = f"{path}.building-{uuid.uuid4().hex[:8]}"
+        # Dynamic overwriting would leave out the mark of a complete write.
+        writer = build().write.option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        if not storage.move(spark, target, path) and not storage.exists(spark, f"{path}/_SUCCESS"):
+            raise RuntimeError(f"could not move {target} to {path}")
     return spark.read.parquet(path)

@@ -17,20 +17,22 @@ replayed after a stop writes each drop exactly once.
 
 from __future__ import annotations
 
-import os
-import shutil
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payatlas import storage
 from payatlas.plans.ledger import NORMALIZED_COLUMNS, PROFILES, normalize_tables
 from payatlas.plans.refresh import RefreshInputs, refresh
 from payatlas.sources.exports import read_export_csv
-from payatlas.sources.ledger_store import LedgerStore
+from payatlas.sources.ledger_store import APPENDED_SCHEMA, LedgerStore
 
 
+# New files in a micro-batch; their names go to Spark's driver.
+MAX_FILES = 1_000
+
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -56,39 +58,30 @@ class Inbox:
 
     def pending(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Every drop still in the inbox, per platform."""
-        out = {}
-        for profile in PROFILES.values():
-            folder = self.folder(profile.table)
-            local = folder.removeprefix("file:")
-            if os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local)):
-                out[profile.source] = self.read(spark, profile.table)
-        return out
-
-    def archive(self, drop_names: Iterable[str]) -> None:
-        """Move committed drops out of the inbox (local or mounted folders)."""
+        return {profile.source: self.read(spark, profile.table) for profile in PROFILES.values()
+                if any(not e.name.startswith((".", "_"))
+                       for e in storage.entries(spark, self.folder(profile.table)))}
+
+    def archive(self, spark: SparkSession, drop_names: Iterable[str]) -> None:
+        """Move committed drops out of the inbox."""
         if not self.archive_root:
             return
         names = set(drop_names)
         for profile in PROFILES.values():
-            folder = self.folder(profile.table).removeprefix("file:")
-            if not os.path.isdir(folder):
-                continue
-            target = os.path.join(self.archive_root.removeprefix("file:"), profile.table)
-            os.makedirs(target, exist_ok=True)
-            for entry in os.listdir(folder):
-                drop = entry.removeprefix("file_name=")
-                if drop in names or os.path.splitext(entry)[0] in names:
-                    shutil.move(os.path.join(folder, entry), os.path.join(target, entry))
-
-
-def path_stream(spark: SparkSession, inbox: Inbox, max_files: int | None = None) -> DataFrame:
+            target = f"{self.archive_root.rstrip('/')}/{profile.table}"
+            storage.make_folder(spark, target)
+            for entry in storage.entries(spark, self.folder(profile.table)):
+                if entry.name.removeprefix("file_name=") in names or entry.name.rpartition(".")[0] in names:
+                    if not storage.move(spark, entry.path, f"{target}/{entry.name}"):
+                        raise RuntimeError(f"could not archive {entry.path}: the name is taken")
+
+
+def path_stream(spark: SparkSession, inbox: Inbox, max_files: int = MAX_FILES) -> DataFrame:
     """A stream of the paths of new files anywhere in the inbox."""
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", True)
-              .option("pathGlobFilter", "*.parquet" if inbox.fmt == "parquet" else "*.csv"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(inbox.root).select("path")
+              .option("pathGlobFilter", "*.parquet" if inbox.fmt == "parquet" else "*.csv")
+            .option("maxFilesPerTrigger", max_files).load(inbox.root).select("path"))
 
 
 def _table_of(path: str, inbox: Inbox) -> str | None:
@@ -117,14 +110,14 @@ class NormalizedSink:
 
     def committed(self) -> DataFrame:
         path = f"{self.root}/commits"
-        if not os.path.isdir(path.removeprefix("file:")):
+        if not storage.exists(self.spark, path):
             return self.spark.createDataFrame([], "file_name string, batch_id long")
         return self.spark.read.parquet(path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         fresh = rows.join(self.committed().select("file_name"), "file_name", "left_anti")
         fresh = fresh.persist()
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fresh.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(f"{self.root}/rows"))
         (fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
          .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
@@ -133,16 +126,15 @@ class NormalizedSink:
     def rows(self) -> DataFrame:
         path = f"{self.root}/rows"
         done = self.committed().select("file_name").distinct()
-        if not os.path.isdir(path.removeprefix("file:")):
-            return self.spark.createDataFrame([], ", ".join(
-                f"{c} string" for c in NORMALIZED_COLUMNS)).limit(0)
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], APPENDED_SCHEMA).select(*NORMALIZED_COLUMNS)
         return self.spark.read.parquet(path).join(done, "file_name", "left_semi") \
             .select(*NORMALIZED_COLUMNS)
 
 
 def normalize_stream(spark: SparkSession, inbox: Inbox, feeds: DataFrame, orders: DataFrame,
                      sink: NormalizedSink, checkpoint: str,
-                     max_files: int | None = None) -> StreamingQuery:
+                     max_files: int = MAX_FILES) -> StreamingQuery:
     """Normalize drops as they arrive; runs until the inbox is drained."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = _new_paths(batch, inbox)
@@ -158,7 +150,7 @@ def normalize_stream(spark: SparkSession, inbox: Inbox, feeds: DataFrame, orders
 
 def refresh_stream(spark: SparkSession, inbox: Inbox, feeds: DataFrame, orders: DataFrame,
                    history: DataFrame, store: LedgerStore, checkpoint: str,
-                   max_files: int | None = None) -> StreamingQuery:
+                   max_files: int = MAX_FILES) -> StreamingQuery:
     """Keep ``store`` current as drops arrive, by the batch refresh rules.
 
     Each micro-batch refreshes from every drop still in the inbox (new ones
@@ -167,7 +159,7 @@ def refresh_stream(spark: SparkSession, inbox: Inbox, feeds: DataFrame, orders:
     arrived equals one batch refresh, whatever the grouping into batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _new_paths(batch, inbox) and batch_id > 0:
+        if batch.isEmpty() and batch_id > 0:
             return
         pending = inbox.pending(spark)
         if not pending:
@@ -175,7 +167,7 @@ def refresh_stream(spark: SparkSession, inbox: Inbox, feeds: DataFrame, orders:
         run = refresh(spark, RefreshInputs(feeds, orders, history, pending), store)
         committed = [r["file_name"] for r in store.commits()
                      .where(F.col("run_id") == run.run_id).select("file_name").collect()]
-        inbox.archive(committed)
+        inbox.archive(spark, committed)
 
     return (path_stream(spark, inbox, max_files).writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

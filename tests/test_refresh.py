@@ -67,7 +67,8 @@ def test_failed_drop_holds_later_drops(spark, folder):
     assert plan["20241011"] == ("appended", dt.date(2024, 10, 5), dt.date(2024, 10, 7))
     assert plan["20241018"] == ("failed", dt.date(2024, 10, 7), dt.date(2024, 10, 7))
     assert plan["20241025"] == ("held", dt.date(2024, 10, 7), dt.date(2024, 10, 7))
-    status = {r["feed"]: r.asDict() for r in result.store.status().collect()}
+    status = {r["feed"]: r.asDict() for r in
+              R.ledger_status(spark.read.parquet(f"{folder.path}/feeds.parquet"), result.store).collect()}
     assert status["Tallowood_PayPal"]["status"] == "error"
     assert status["Tallowood_PayPal"]["failed_drops"] == 2
     assert status["Tallowood_eBay"]["status"] == "missing input"
