@@ -4,11 +4,10 @@ Catalyst has no spatial join: a range condition between two tables plans as
 a nested loop.  This module rewrites "which features of A meet which
 features of B" into grid-cell equi-joins that shuffle on the cell key:
 
-1. **Boundaries.**  Every edge is assigned to the grid cells its bounding
-   box covers.  Edges of A and B that share a cell are tested exactly
-   (closed segments, touching and collinear overlap included).  A pair of
-   edges is reported only in the cell holding the lower-left corner of the
-   overlap of their boxes, so no edge pair is counted twice.
+1. **Boundaries.**  Every edge is assigned to the grid cells it passes
+   through, so its number of rows grows with its length.  Edges of A and B
+   that share a cell are tested exactly (closed segments, touching and
+   collinear overlap included).
 2. **Containment.**  If no boundaries meet, A and B still intersect when a
    part of one lies inside the other.  One shell position of every part is
    tested against the other layer's polygons by ray casting: positions are
@@ -118,6 +117,32 @@ def _cells(x0: Column, y0: Column, x1: Column, y1: Column, size: int) -> Column:
                                lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
+def _edge_cells(size: int) -> Column:
+    """All (cx, cy) cells the edge x1, y1, x2, y2 passes through.
+
+    Column by column, from the heights at which the edge enters and leaves;
+    a unit is added on both sides to make up for rounding.
+    """
+    s = F.lit(size)
+    x0, x1 = F.least("x1", "x2"), F.greatest("x1", "x2")
+    y0, y1 = F.least("y1", "y2"), F.greatest("y1", "y2")
+
+    def height(x: Column) -> Column:
+        inside = F.greatest(x0, F.least(x1, x))
+        slope = F.try_divide(F.col("y2") - F.col("y1"), F.col("x2") - F.col("x1"))
+        return F.col("y1") + (inside - F.col("x1")) * slope
+
+    def column_cells(cx: Column) -> Column:
+        enters, leaves = height(cx * s), height((cx + 1) * s)
+        upright = F.col("x1") == F.col("x2")
+        low = F.when(upright, y0).otherwise(F.greatest(y0, F.floor(F.least(enters, leaves)) - 1))
+        high = F.when(upright, y1).otherwise(F.least(y1, F.ceil(F.greatest(enters, leaves)) + 1))
+        return F.transform(F.sequence(F.floor(low / s), F.floor(high / s)),
+                           lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))
+
+    return F.flatten(F.transform(F.sequence(F.floor(x0 / s), F.floor(x1 / s)), column_cells))
+
+
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
     """Sign of the turn a -> b -> c: 1 left, -1 right, 0 collinear (exact)."""
     return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
@@ -127,7 +152,7 @@ def edges_in_cells(edges: DataFrame, size: int, prefix: str) -> DataFrame:
     e = edges.withColumns({
         "ex0": F.least("x1", "x2"), "ey0": F.least("y1", "y2"),
         "ex1": F.greatest("x1", "x2"), "ey1": F.greatest("y1", "y2")})
-    e = e.select("*", F.inline(_cells(F.col("ex0"), F.col("ey0"), F.col("ex1"), F.col("ey1"), size)))
+    e = e.select("*", F.inline(_edge_cells(size)))
     return e.select([F.col(c).alias(c if c in ("cx", "cy") else f"{prefix}{c}") for c in e.columns])
 
 
@@ -158,8 +183,10 @@ def salt_hot_cells(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
-def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int) -> DataFrame:
-    """Pairs of edges (A, B) that intersect, each pair once.
+def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int,
+                  same_layer: bool = False) -> DataFrame:
+    """Pairs of edges (A, B) that intersect; edges sharing several cells may
+    be reported in each.  With ``same_layer`` only those of ``a_fid < b_fid``.
 
     Returns ``a_fid, a_part, a_ring, a_x1..a_y2, b_fid, ...`` plus
     ``proper`` (the edges cross at a point inside both).
@@ -170,10 +197,7 @@ def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int) -> DataFram
     j = a.join(b, ["cx", "cy", "salt"])
     overlap = ((F.col("a_ex0") <= F.col("b_ex1")) & (F.col("b_ex0") <= F.col("a_ex1"))
                & (F.col("a_ey0") <= F.col("b_ey1")) & (F.col("b_ey0") <= F.col("a_ey1")))
-    s = F.lit(size)
-    ref_cell = ((F.floor(F.greatest("a_ex0", "b_ex0") / s) == F.col("cx"))
-                & (F.floor(F.greatest("a_ey0", "b_ey0") / s) == F.col("cy")))
-    j = j.where(overlap & ref_cell)
+    j = j.where(overlap & (F.col("a_fid") < F.col("b_fid")) if same_layer else overlap)
     ax1, ay1, ax2, ay2 = (F.col(f"a_{c}") for c in ("x1", "y1", "x2", "y2"))
     bx1, by1, bx2, by2 = (F.col(f"b_{c}") for c in ("x1", "y1", "x2", "y2"))
     o1 = _orient(ax1, ay1, ax2, ay2, bx1, by1)
@@ -241,15 +265,18 @@ def odd_crossings(cand: DataFrame, edges: DataFrame, strip: int, keys: list[str]
 
 def intersecting_pairs(edges_a: DataFrame, points_a: DataFrame, edges_b: DataFrame,
                        points_b: DataFrame, grid: Grid | None = None,
-                       same_layer: bool = False) -> DataFrame:
+                       same_layer: bool = False, contacts: DataFrame | None = None) -> DataFrame:
     """Distinct ``(a_fid, b_fid)`` whose closed areas share a point.
 
+    ``contacts`` may give the :func:`meeting_edges` where they are stored.
     With ``same_layer`` (A and B are one layer) a feature is not paired
     with itself and each unordered pair appears once, ``a_fid < b_fid``.
     """
     boxes_a, boxes_b = layer_boxes(edges_a), layer_boxes(edges_b)
     grid = grid or choose_grid(edges_a, edges_b, boxes_a, boxes_b)
-    by_edges = meeting_edges(edges_a, edges_b, grid.edge_cell).select("a_fid", "b_fid")
+    if contacts is None:
+        contacts = meeting_edges(edges_a, edges_b, grid.edge_cell, same_layer)
+    by_edges = contacts.select("a_fid", "b_fid").distinct()
     a_in_b = points_inside(points_a, edges_b, boxes_b, grid).select(
         F.col("pt_fid").alias("a_fid"), F.col("poly_fid").alias("b_fid"))
     b_in_a = points_inside(points_b, edges_a, boxes_a, grid).select(
@@ -328,15 +355,17 @@ def _side_pieces(contacts: DataFrame, me: str, other: str) -> DataFrame:
 
 
 def interior_overlaps(edges_a: DataFrame, edges_b: DataFrame, pairs: DataFrame,
-                      grid: Grid) -> DataFrame:
+                      grid: Grid, contacts: DataFrame) -> DataFrame:
     """Distinct ``(a_fid, b_fid)`` of ``pairs`` whose interiors share a point.
 
+    ``contacts`` are their :func:`meeting_edges`; every test below reads them,
+    so they should be stored.
+
     Interiors meet exactly when edges cross properly; or a vertex, or the
     midpoint of an edge piece between boundary contacts, of one feature lies
     strictly inside the other; or the two run along a common piece of
     boundary with both interiors on the same side of it.
     """
-    contacts = meeting_edges(edges_a, edges_b, grid.edge_cell)
     proper = contacts.where("proper").select("a_fid", "b_fid")
 
     # Same side along a shared piece of positive length.
@@ -358,6 +387,11 @@ def interior_overlaps(edges_a: DataFrame, edges_b: DataFrame, pairs: DataFrame,
     same_side = shared.where(F.when(F.col("same_dir"), F.col("a_left") == F.col("b_left"))
                              .otherwise(F.col("a_left") != F.col("b_left"))).select("a_fid", "b_fid")
 
+    # The tests below cost more; pairs decided already are left out.
+    settled = proper.unionByName(same_side).distinct()
+    pairs = pairs.join(settled, ["a_fid", "b_fid"], "left_anti")
+    contacts = contacts.join(settled, ["a_fid", "b_fid"], "left_anti")
+
     # Vertices strictly inside the other feature.
     def vertices(edges, fid_name, other_edges, other_fid):
         # Each vertex meets the boxes of the other layer through the box
@@ -392,5 +426,5 @@ def interior_overlaps(edges_a: DataFrame, edges_b: DataFrame, pairs: DataFrame,
     mid_b = odd_crossings(pieces_b, _scaled(edges_a, 2), 2 * grid.edge_cell, keys) \
         .select(F.col("poly_fid").alias("a_fid"), F.col("pt_fid").alias("b_fid"))
 
-    return (proper.unionByName(same_side).unionByName(a_in_b).unionByName(b_in_a)
+    return (settled.unionByName(a_in_b).unionByName(b_in_a)
             .unionByName(mid_a).unionByName(mid_b).distinct())

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payatlas.functions.geometry import decode_layer
 from payatlas.functions.labels import prefixed_digits
-from payatlas.operators.spatial import (choose_grid, interior_overlaps, intersecting_pairs,
-                                       layer_boxes, layer_edges, part_points)
+from payatlas.operators.spatial import (Grid, choose_grid, interior_overlaps, intersecting_pairs,
+                                       layer_boxes, layer_edges, meeting_edges, part_points)
 from payatlas.plans import customers
 from payatlas.sources.tables import read_table, require_columns, shared_table, table_path
 
@@ -60,11 +60,26 @@ def part_point_table(spark: SparkSession, folder: str, which: str) -> DataFrame:
     return part_points(layer(spark, folder), "feature_no")
 
 
+def _suburb_lga_grid(spark: SparkSession, folder: str) -> Grid:
+    edges_a, edges_b = edge_table(spark, folder, "suburb"), edge_table(spark, folder, "lga")
+    return choose_grid(edges_a, edges_b, layer_boxes(edges_a), layer_boxes(edges_b))
+
+
+def suburb_lga_contacts(spark: SparkSession, folder: str, grid: Grid) -> DataFrame:
+    """Suburb and LGA edges that meet (shared table)."""
+    return shared_table(spark, "suburb-lga-contacts",
+                        [table_path(folder, "suburb_bounds"), table_path(folder, "lga_bounds")],
+                        lambda: meeting_edges(edge_table(spark, folder, "suburb"),
+                                              edge_table(spark, folder, "lga"), grid.edge_cell))
+
+
 def suburb_lga_pair_table(spark: SparkSession, folder: str) -> DataFrame:
     """``suburb_feature_no, lga_feature_no`` of every intersecting pair (shared)."""
     def build():
+        grid = _suburb_lga_grid(spark, folder)
         pairs = intersecting_pairs(edge_table(spark, folder, "suburb"), part_point_table(spark, folder, "suburb"),
-                                   edge_table(spark, folder, "lga"), part_point_table(spark, folder, "lga"))
+                                   edge_table(spark, folder, "lga"), part_point_table(spark, folder, "lga"),
+                                   grid, contacts=suburb_lga_contacts(spark, folder, grid))
         return pairs.select(F.col("a_fid").alias("suburb_feature_no"),
                             F.col("b_fid").alias("lga_feature_no"))
     return shared_table(spark, "suburb-lga-pairs",
@@ -265,10 +280,11 @@ def touch_only_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Suburb-LGA pairs that meet only along their boundaries (no shared area)."""
     def build():
         edges_a, edges_b = edge_table(spark, folder, "suburb"), edge_table(spark, folder, "lga")
-        grid = choose_grid(edges_a, edges_b, layer_boxes(edges_a), layer_boxes(edges_b))
+        grid = _suburb_lga_grid(spark, folder)
         pairs = suburb_lga_pair_table(spark, folder).select(
             F.col("suburb_feature_no").alias("a_fid"), F.col("lga_feature_no").alias("b_fid"))
-        overlapping = interior_overlaps(edges_a, edges_b, pairs, grid)
+        overlapping = interior_overlaps(edges_a, edges_b, pairs, grid,
+                                        suburb_lga_contacts(spark, folder, grid))
         return pairs.join(overlapping, ["a_fid", "b_fid"], "left_anti")
     touching = shared_table(spark, "touch-only-pairs",
                             [table_path(folder, "suburb_bounds"), table_path(folder, "lga_bounds")],

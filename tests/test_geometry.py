@@ -175,3 +175,14 @@ def test_touch_only_equals_slab_brute_force(spark, data_root, which):
     want = {(a, b) for a, b in B.all_pairs(sub, lga) if not B.interiors_overlap(sub[a], lga[b])}
     got = {(r[0], r[2]) for r in G.touch_only_pairs(spark, folder).collect()}
     assert got == want
+
+
+def test_cells_of_an_edge_grow_with_its_length(spark):
+    from payatlas.operators import spatial
+    edge = "fid long, x1 long, y1 long, x2 long, y2 long"
+    for dx, dy in ((1, 1), (1, -1), (3, 1), (0, 1), (1, 0)):
+        rows = spark.createDataFrame([(1, 7, 7, 7 + 100_000 * dx, 7 + 100_000 * dy)], edge)
+        cells = {(r.cx, r.cy) for r in spatial.edges_in_cells(rows, 1_000, "a_").collect()}
+        assert len(cells) <= 2 * 100 * (abs(dx) + abs(dy)) + 2
+        for k in range(1_001):
+            assert ((7 + 100 * k * dx) // 1_000, (7 + 100 * k * dy) // 1_000) in cells
