@@ -6,7 +6,7 @@ Two families of jobs share this package:
   payout exports of several sales platforms into one typed transaction ledger
   and keep it current, drop by drop, in batch or with Structured Streaming;
 * map jobs (``payatlas.plans.customers``, ``payatlas.plans.gazetteer``,
-  ``payatlas.plans.territories``, ``payatlas.plans.exports``) join customer
+  ``payatlas.plans.territories``, ``payatlas.plans.maps``) join customer
   records to suburb and local government area boundaries and export
   map-ready GeoJSON.
 
