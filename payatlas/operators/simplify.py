@@ -7,11 +7,17 @@ and any ring that
 
 * has fewer than three distinct positions (four with the closing one),
 * crosses itself or another ring of the feature,
+* strays from its original by more than the tolerance,
 * or leaves a hole outside its shell or a part inside another part,
 
-is simplified again with half the tolerance, until the feature is valid
-(at worst the original ring comes back).  Kept positions are original
-positions in original order, and each ring keeps its first position.
+is simplified again with half the tolerance, down to none at all.  Kept
+positions are original positions in original order, and each ring keeps its
+first position.
+
+A ring that crosses itself in the input is mended first: the small loop at
+each crossing is cut off, if what it loses lies within the tolerance of the
+rest.  Segments are compared in a sweep from west to east, a bounded number
+of pairs at a time, so memory grows with the ring and not with its square.
 
 Douglas-Peucker is recursive and per geometry, which Spark expressions
 cannot state, so it runs as an Arrow-batched ``mapInPandas`` step: Spark
@@ -28,16 +34,17 @@ import pandas as pd
 
 SIMPLIFIED_SCHEMA = ("feature_no long, geometry_type string, coordinates string, "
                      "points_in long, points_out long")
+PAIRS_AT_ONCE = 500_000
+# Tolerances below this share of the given one count as none.
+FINEST = 1 / 1000
 
 
-def _chord_distance(pts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _distance(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distance of positions from segments a-b; any of them may be single."""
     ab = b - a
-    denom = float(ab @ ab)
-    if denom == 0.0:
-        return np.hypot(*(pts - a).T)
-    t = np.clip(((pts - a) @ ab) / denom, 0.0, 1.0)
-    proj = a + t[:, None] * ab
-    return np.hypot(*(pts - proj).T)
+    square = (ab * ab).sum(-1)
+    t = (((p - a) * ab).sum(-1) / np.where(square > 0, square, 1)).clip(0, 1)
+    return np.hypot(*np.moveaxis(p - a - t[..., None] * ab, -1, 0))
 
 
 def _douglas_peucker(pts: np.ndarray, lo: int, hi: int, tol: float, keep: np.ndarray) -> None:
@@ -46,7 +53,7 @@ def _douglas_peucker(pts: np.ndarray, lo: int, hi: int, tol: float, keep: np.nda
         i, j = stack.pop()
         if j <= i + 1:
             continue
-        d = _chord_distance(pts[i + 1:j], pts[i], pts[j])
+        d = _distance(pts[i + 1:j], pts[i], pts[j])
         k = int(np.argmax(d))
         if d[k] > tol:
             m = i + 1 + k
@@ -58,10 +65,9 @@ def _douglas_peucker(pts: np.ndarray, lo: int, hi: int, tol: float, keep: np.nda
 def simplify_ring(ring: np.ndarray, tol: float) -> np.ndarray:
     """Indices of kept positions of a closed ring (first and last kept)."""
     n = len(ring)
+    if n <= 4 or tol == 0:
+        return np.arange(n)
     keep = np.zeros(n, dtype=bool)
-    if n <= 4:
-        keep[:] = True
-        return np.flatnonzero(keep)
     keep[0] = keep[n - 1] = True
     far = 1 + int(np.argmax(np.hypot(*(ring[1:n - 1] - ring[0]).T)))
     keep[far] = True
@@ -71,49 +77,100 @@ def simplify_ring(ring: np.ndarray, tol: float) -> np.ndarray:
         # A ring smaller than the tolerance keeps a triangle: the position
         # farthest from the chord between the two kept ones.
         rest = np.flatnonzero(~keep[:n - 1])
-        d = _chord_distance(ring[rest], ring[0], ring[far])
+        d = _distance(ring[rest], ring[0], ring[far])
         keep[rest[int(np.argmax(d))]] = True
     return np.flatnonzero(keep)
 
 
-def _segments(ring: np.ndarray) -> np.ndarray:
-    return np.hstack([ring[:-1], ring[1:]])
-
-
-def _orient(a, b, c):
-    return np.sign((b[..., 0] - a[..., 0]) * (c[..., 1] - a[..., 1])
-                   - (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0]))
-
-
-def _bad_contacts(sa: np.ndarray, sb: np.ndarray, same_ring: bool) -> bool:
-    """True when segments touch other than at a shared end position."""
-    a1, a2 = sa[:, None, 0:2], sa[:, None, 2:4]
-    b1, b2 = sb[None, :, 0:2], sb[None, :, 2:4]
-    o1, o2 = _orient(a1, a2, b1), _orient(a1, a2, b2)
-    o3, o4 = _orient(b1, b2, a1), _orient(b1, b2, a2)
-    box = ((np.minimum(a1[..., 0], a2[..., 0]) <= np.maximum(b1[..., 0], b2[..., 0]))
-           & (np.minimum(b1[..., 0], b2[..., 0]) <= np.maximum(a1[..., 0], a2[..., 0]))
-           & (np.minimum(a1[..., 1], a2[..., 1]) <= np.maximum(b1[..., 1], b2[..., 1]))
-           & (np.minimum(b1[..., 1], b2[..., 1]) <= np.maximum(a1[..., 1], a2[..., 1])))
-    meet = box & (o1 * o2 <= 0) & (o3 * o4 <= 0)
-    if not meet.any():
-        return False
-    shared = (np.all(a1 == b1, -1) | np.all(a1 == b2, -1) | np.all(a2 == b1, -1)
-              | np.all(a2 == b2, -1))
-    collinear = (o1 == 0) & (o2 == 0)
-    # Meeting only at a shared end position, without running along each
-    # other, is how consecutive segments (and rings sharing a vertex) touch.
-    allowed = shared & ~collinear
-    if same_ring:
-        n = len(sa)
-        idx = np.arange(n)
-        adjacent = (np.abs(idx[:, None] - idx[None, :]) == 1) | \
-                   ((idx[:, None] == 0) & (idx[None, :] == n - 1)) | \
-                   ((idx[:, None] == n - 1) & (idx[None, :] == 0))
-        diagonal = idx[:, None] == idx[None, :]
-        meet = meet & ~diagonal
-        allowed = allowed | (adjacent & shared & ~collinear)
-    return bool((meet & ~allowed).any())
+def _turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    return np.sign((b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0]))
+
+
+def _contacts(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of segments a-b that meet other than at a shared end position.
+
+    Gives both segments' numbers, the smaller first, and whether they cross
+    in their interiors.
+    """
+    order = np.argsort(np.minimum(a[:, 0], b[:, 0]), kind="stable")
+    a, b = a[order], b[order]
+    low, high = np.minimum(a, b), np.maximum(a, b)
+    ahead = np.searchsorted(low[:, 0], high[:, 0], side="right") - np.arange(len(a)) - 1
+    done = np.concatenate([[0], np.cumsum(ahead)])
+    start = 0
+    while start < len(a):
+        stop = max(start + 1, int(np.searchsorted(done, done[start] + PAIRS_AT_ONCE, side="right")) - 1)
+        size = ahead[start:stop]
+        i = np.repeat(np.arange(start, stop), size)
+        j = i + 1 + np.arange(len(i)) - np.repeat(done[start:stop] - done[start], size)
+        start = stop
+        near = (low[i, 1] <= high[j, 1]) & (low[j, 1] <= high[i, 1])
+        i, j = i[near], j[near]
+        j_sides = _turn(a[i], b[i], a[j]), _turn(a[i], b[i], b[j])
+        i_sides = _turn(a[j], b[j], a[i]), _turn(a[j], b[j], b[i])
+        across = j_sides[0] * j_sides[1], i_sides[0] * i_sides[1]
+        shared = np.zeros(len(i), dtype=bool)
+        for p in (a, b):
+            for q in (a, b):
+                shared |= (p[i] == q[j]).all(axis=1)
+        in_line = (j_sides[0] == 0) & (j_sides[1] == 0)
+        overlap = (np.minimum(high[i], high[j]) > np.maximum(low[i], low[j])).any(axis=1)
+        meet = (across[0] <= 0) & (across[1] <= 0) & np.where(in_line, overlap | ~shared, ~shared)
+        first, second = np.sort([order[i[meet]], order[j[meet]]], axis=0)
+        yield first, second, ((across[0] < 0) & (across[1] < 0))[meet]
+
+
+def _crossings(ring: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of a ring's segments that cross, those with the smallest loop first."""
+    found = [(int(i), int(j)) for first, second, proper in _contacts(ring[:-1], ring[1:])
+             for i, j in zip(first[proper], second[proper])]
+    return sorted(found, key=lambda pair: (min(pair[1] - pair[0], len(ring) - pair[1] + pair[0]), pair))
+
+
+def _strays(ring: np.ndarray, keep: np.ndarray, tol: float) -> bool:
+    """Whether a position lies farther than ``tol`` from the ring of kept ones."""
+    own = np.searchsorted(keep, np.arange(len(ring)), side="right").clip(1, len(keep) - 1)
+    a, b = ring[keep[:-1]], ring[keep[1:]]
+    far = _distance(ring, a[own - 1], b[own - 1]) > tol
+    return any(_distance(p, a, b).min() > tol for p in ring[far])
+
+
+def cut_loops(ring: np.ndarray, tol: float) -> np.ndarray:
+    """Indices of a ring's positions without the small loops at its crossings.
+
+    A crossing that no cut within the tolerance removes stays.
+    """
+    keep = np.arange(len(ring))
+    crossings = _crossings(ring)
+    while crossings:
+        best = None
+        for i, j in crossings:
+            for cut in _cuts(i, j, len(keep)):
+                trial = np.delete(keep, cut)
+                if len(np.unique(ring[trial], axis=0)) < 3 or _strays(ring, trial, tol):
+                    continue
+                left = _crossings(ring[trial])
+                if len(left) < len(crossings) and (best is None or len(left) < len(best[1])):
+                    best = trial, left
+            if best:
+                break
+        if not best:
+            break
+        keep, crossings = best
+    return keep
+
+
+def _cuts(i: int, j: int, n: int) -> list[np.ndarray]:
+    """What may be dropped where segments i and j cross, the least first.
+
+    The loop lies between the two segments, or on the side of the ring's
+    first position, which stays.
+    """
+    inner = [(a, b) for a in (i, i + 1, i + 2) for b in (j - 1, j, j + 1)]
+    spans = {(p, p) for p in (i, i + 1, j, j + 1)} | set(inner)
+    cuts = [np.arange(a, b + 1) for a, b in spans if 0 < a <= b < n - 1]
+    cuts.append(np.concatenate([np.arange(1, i + 1), np.arange(j + 1, n - 1)]))
+    return sorted((c for c in cuts if len(c)), key=lambda c: (len(c), c[0]))
 
 
 def _inside(pt: np.ndarray, ring: np.ndarray) -> bool:
@@ -133,91 +190,42 @@ def _probe(ring: np.ndarray, other: np.ndarray) -> np.ndarray | None:
     return None
 
 
-def _within(ring: np.ndarray, keep: np.ndarray, tol: float) -> bool:
-    """Every original position lies within ``tol`` of its kept chord."""
-    for a, b in zip(keep[:-1], keep[1:]):
-        if b > a + 1 and _chord_distance(ring[a + 1:b], ring[a], ring[b]).max() > tol:
-            return False
-    return True
-
-
-def _crossing_vertices(ring: np.ndarray) -> list[int]:
-    """Positions (indices into ``ring``) at the ends of self-crossing segments."""
-    segs = _segments(ring)
-    a1, a2 = segs[:, None, 0:2], segs[:, None, 2:4]
-    b1, b2 = segs[None, :, 0:2], segs[None, :, 2:4]
-    proper = ((_orient(a1, a2, b1) * _orient(a1, a2, b2) < 0)
-              & (_orient(b1, b2, a1) * _orient(b1, b2, a2) < 0))
-    out = []
-    for i, j in np.argwhere(proper):
-        out += [int(i), int(i) + 1, int(j), int(j) + 1]
-    return out
-
-
-def untangle_ring(ring: np.ndarray, tol: float) -> np.ndarray | None:
-    """Kept indices of a self-crossing ring with the crossing removed, if
-    dropping positions at crossings (within the tolerance) can do it."""
-    keep = simplify_ring(ring, tol)
-    for _ in range(len(ring)):
-        sub = ring[keep]
-        ends = _crossing_vertices(sub)
-        if not ends and len(np.unique(sub[:-1], axis=0)) >= 3:
-            return keep
-        for k in sorted(set(ends)):
-            if k == 0 or k == len(keep) - 1:
-                continue
-            trial = np.delete(keep, k)
-            if len(trial) >= 4 and _within(ring, trial, tol) and \
-                    len(_crossing_vertices(ring[trial])) < len(ends):
-                keep = trial
-                break
-        else:
-            return None
-    return None
+def _is_closed(ring: np.ndarray) -> bool:
+    return len(ring) >= 4 and bool((ring[0] == ring[-1]).all())
 
 
 def simplify_parts(parts: list[list[np.ndarray]], tol: float) -> list[list[np.ndarray]]:
     """Simplify a multipolygon (parts -> rings -> positions) and keep it valid."""
-    tols = [[tol for _ in poly] for poly in parts]
-    for _ in range(60):
-        out = [[ring[simplify_ring(ring, t)] if len(ring) >= 4 and ring[0].tolist() == ring[-1].tolist()
-                else ring for ring, t in zip(poly, ts)] for poly, ts in zip(parts, tols)]
-        bad = _invalid_rings(out)
-        if not bad:
-            return out
-        for pi, ri in bad:
-            tols[pi][ri] /= 2.0
-            if tols[pi][ri] < tol * 1e-9:
-                tols[pi][ri] = 0.0
-    # The input itself is invalid (a ring crossing itself): drop positions
-    # at the crossings where the tolerance allows, else keep the ring.
-    repaired = []
-    for poly in parts:
-        rings = []
-        for ring in poly:
-            keep = untangle_ring(ring, tol) if len(ring) >= 4 else None
-            rings.append(ring[keep] if keep is not None else ring)
-        repaired.append(rings)
-    return repaired
+    base = {(p, r): cut_loops(ring, tol) for p, poly in enumerate(parts)
+            for r, ring in enumerate(poly) if _is_closed(ring)}
+    tols = dict.fromkeys(base, tol)
+    out = [list(poly) for poly in parts]
+    changed = set(base)
+    while changed:
+        strayed = set()
+        for p, r in changed:
+            ring, kept = parts[p][r], base[p, r]
+            kept = kept[simplify_ring(ring[kept], tols[p, r])]
+            out[p][r] = ring[kept]
+            if _strays(ring, kept, tol):
+                strayed.add((p, r))
+        # Rings at no tolerance are as the input has them and can't improve.
+        changed = {x for x in strayed | _invalid_rings(out) if tols.get(x)}
+        for x in changed:
+            tols[x] = tols[x] / 2 if tols[x] > tol * FINEST else 0.0
+    return out
 
 
 def _invalid_rings(parts: list[list[np.ndarray]]) -> set[tuple[int, int]]:
     bad: set[tuple[int, int]] = set()
-    flat = [(pi, ri, ring) for pi, poly in enumerate(parts) for ri, ring in enumerate(poly)]
-    segs = {(pi, ri): _segments(ring) for pi, ri, ring in flat if len(ring) >= 2}
-    for pi, ri, ring in flat:
-        if len(ring) >= 2 and ring[0].tolist() == ring[-1].tolist() and len(np.unique(ring[:-1], axis=0)) < 3:
-            bad.add((pi, ri))
-    for x, (pi, ri, ra) in enumerate(flat):
-        sa = segs.get((pi, ri))
-        if sa is None:
-            continue
-        if _bad_contacts(sa, sa, same_ring=True):
-            bad.add((pi, ri))
-        for pj, rj, rb in flat[x + 1:]:
-            sb = segs.get((pj, rj))
-            if sb is not None and _bad_contacts(sa, sb, same_ring=False):
-                bad.update({(pi, ri), (pj, rj)})
+    rings = [((p, r), ring) for p, poly in enumerate(parts) for r, ring in enumerate(poly) if len(ring) >= 2]
+    if not rings:
+        return bad
+    bad |= {name for name, ring in rings if len(np.unique(ring, axis=0)) < 3}
+    owner = np.repeat(np.arange(len(rings)), [len(ring) - 1 for _, ring in rings])
+    for first, second, _ in _contacts(np.concatenate([ring[:-1] for _, ring in rings]),
+                                      np.concatenate([ring[1:] for _, ring in rings])):
+        bad |= {rings[k][0] for k in np.unique(owner[np.concatenate([first, second])])}
     for pi, poly in enumerate(parts):
         shell = poly[0] if poly else None
         for ri, hole in enumerate(poly[1:], start=1):

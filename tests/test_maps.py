@@ -1,9 +1,10 @@
 import json
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from payatlas.operators.simplify import simplify_geojson
+from payatlas.operators.simplify import simplify_geojson, simplify_parts
 from payatlas.plans import maps as M
 from payatlas.plans import territories as T
 
@@ -33,12 +34,6 @@ def _proper_crossings(segs_a, segs_b):
                 & (orient(b1, b2, a1) * orient(b1, b2, a2) < 0)).sum())
 
 
-def _crossing_free(geometry_type, coords):
-    polys = [coords] if geometry_type == "Polygon" else coords
-    segs = [np.hstack([np.asarray(r, float)[:-1], np.asarray(r, float)[1:]]) for p in polys for r in p]
-    return all(_proper_crossings(a, b) == 0 for i, a in enumerate(segs) for b in segs[i:])
-
-
 def check_laws(geometry_type, before, after):
     polys_in = [before] if geometry_type == "Polygon" else before
     polys_out = [after] if geometry_type == "Polygon" else after
@@ -52,12 +47,9 @@ def check_laws(geometry_type, before, after):
             assert _subsequence(rout, rin)
             assert max(_dist_to_ring(p, rout) for p in rin) <= TOL + 1e-12
             segs.append(np.hstack([rout[:-1], rout[1:]]))
-    # Simplification cannot untangle an input ring that already crosses
-    # itself by more than the tolerance; the law is checked for simple input.
-    if _crossing_free(geometry_type, before):
-        for i, a in enumerate(segs):
-            for b in segs[i:]:
-                assert _proper_crossings(a, b) == 0
+    for i, a in enumerate(segs):
+        for b in segs[i:]:
+            assert _proper_crossings(a, b) == 0
 
 
 def test_simplified_suburbs_keep_the_laws(spark, sf001):
@@ -84,6 +76,26 @@ def test_tiny_ring_and_close_hole():
     check_laws("Polygon", shape, json.loads(text))
 
 
+def test_small_loops_are_cut_off():
+    # Both rings cross themselves; the second one's loop holds its first position.
+    edge = [[0, 0], [1, 0], [1, 0.5], [1.0004, 0.5004], [1.0004, 0.5], [1, 0.5004], [1, 1], [0, 1], [0, 0]]
+    turned = edge[4:-1] + edge[:5]
+    for ring in (edge, turned):
+        text, _, _ = simplify_geojson("Polygon", json.dumps([ring]), TOL)
+        check_laws("Polygon", [ring], json.loads(text))
+
+
+def test_long_ring_needs_little_memory():
+    turn = np.linspace(0, 2 * np.pi, 50_000, endpoint=False)
+    radius = 1 + 0.002 * np.random.default_rng(1).random(len(turn))
+    ring = np.stack([radius * np.cos(turn), radius * np.sin(turn)], axis=1)
+    tracemalloc.start()
+    [[simple]] = simplify_parts([[np.vstack([ring, ring[:1]])]], TOL)
+    assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    tracemalloc.stop()
+    assert 4 <= len(simple) < len(ring) / 2
+
+
 @pytest.mark.parametrize("job", [M.export_density_geojson, M.export_franchise_geojson,
                                  M.export_territory_geojson])
 def test_exports_round_trip(spark, sf001, job):
