@@ -82,16 +82,21 @@ def feed_marks(feeds: DataFrame, ledger: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ refresh
 
-def drop_list(payouts: dict[str, DataFrame], feeds: DataFrame) -> DataFrame:
-    """Every drop of a listed feed, with its arrival time."""
+def tabled_drops(payouts: dict[str, DataFrame]) -> DataFrame:
+    """Every drop that has rows, with its arrival time."""
     parts = [df.select("file_name", "dropped_at") for df in payouts.values()]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    drops = union.groupBy("file_name").agg(F.min("dropped_at").alias("dropped_at"))
+    return union.groupBy("file_name").agg(F.min("dropped_at").alias("dropped_at"),
+                                          F.lit(False).alias("unreadable"))
+
+
+def drop_list(drops: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The ``drops`` of listed feeds, with their feed."""
     return (with_feed(drops)
             .join(listed_feeds(feeds), ["branch", "source"], "inner")
-            .select("file_name", "feed", "branch", "source", "dropped_at"))
+            .select("file_name", "feed", "branch", "source", "dropped_at", "unreadable"))
 
 
 def drop_dates(rows: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def plan_drops(drops: DataFrame, dates: DataFrame, marks: DataFrame) -> DataFram
         "seq": F.row_number().over(ordered),
         "running_mark": F.greatest(F.col("start_mark"), F.max("max_date").over(before)),
     })
-    fails = (F.coalesce(F.col("bad_dates"), F.lit(0)) > 0) | (
+    fails = F.col("unreadable") | (F.coalesce(F.col("bad_dates"), F.lit(0)) > 0) | (
         F.col("max_bad_amount_date").isNotNull()
         & (F.col("running_mark").isNull() | (F.col("max_bad_amount_date") > F.col("running_mark"))))
     plan = plan.withColumn("fails", fails)
@@ -218,12 +223,17 @@ class RefreshRun:
 
 @dataclass(frozen=True)
 class RefreshInputs:
-    """What one refresh reads: listed feeds, orders, history text, export rows."""
+    """What one refresh reads: listed feeds, orders, history text, export rows.
+
+    ``drops`` (file_name, dropped_at, unreadable) lists the drops where rows
+    alone can't tell: those without rows, and those that can't be read.
+    """
 
     feeds: DataFrame
     orders: DataFrame
     history: DataFrame
     payouts: dict[str, DataFrame]
+    drops: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RefreshInputs":
@@ -252,7 +262,8 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     marks.write.mode("overwrite").parquet(plan_path + "_marks")
     marks = spark.read.parquet(plan_path + "_marks")
 
-    drops = drop_list(inputs.payouts, inputs.feeds).join(committed, "file_name", "left_anti")
+    listed = tabled_drops(inputs.payouts) if inputs.drops is None else inputs.drops
+    drops = drop_list(listed, inputs.feeds).join(committed, "file_name", "left_anti")
     rows = normalize_tables(inputs.feeds, inputs.orders, inputs.payouts, audit=True).join(
         committed, "file_name", "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
