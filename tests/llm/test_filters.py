@@ -106,3 +106,16 @@ def test_toxicity_on_documents_not_seen_in_the_fit(spark, docs, no_docs):
     assert toxicity.score(docs, model).count() == docs.count()
     assert toxicity.score(no_docs, model).count() == 0
     assert not toxicity.score(table, toxicity.train(table, labels.limit(0))).filter("toxic").count()
+
+
+def test_insults_count_beside_a_toxic_text_with_many_copies(spark):
+    # Invented insults stand in for real ones.
+    copied = " ".join(f"{a}{b}{c}" for a in ("bral", "kosh", "vint") for b in ("omu", "ezi", "uga", "iro") for c in
+                      ("dak", "fen", "lup", "mox", "nid", "pez", "ruj", "sev", "tiq", "wob"))
+    prose = [" ".join(f"word{(i * 7 + k * k) % 97}" for k in range(40)) for i in range(400)]
+    rows = [(i, text + " grumblefink" * (i % 20 == 0)) for i, text in enumerate(prose)]
+    table = spark.createDataFrame(rows + [(1000 + i, copied) for i in range(60)], "doc_id long, text string")
+    labels = table.select("doc_id", F.expr("int(doc_id >= 1000 OR doc_id % 20 = 0)").alias("toxic"))
+    model = toxicity.train(table, labels.filter("doc_id < 200 OR doc_id >= 1000"))
+    toxic = {r.doc_id for r in toxicity.score(table, model).filter("toxic AND doc_id < 1000").collect()}
+    assert toxic == set(range(0, 400, 20))
