@@ -42,6 +42,12 @@ TEMPLATES = (
                 "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>,<</opt>> version 3"),
     ("gpl-2.0", "licensed under the<<opt>> terms of the<</opt>><<opt>> GNU<</opt>> General Public License"
                 "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>,<</opt>> version 2"),
+    ("gpl-3.0", "redistribute it and/or modify it under the terms of the<<opt>> GNU<</opt>> General Public License"
+                "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>, either<</opt>> version 3"
+                "<<opt>> of the License<</opt>>"),
+    ("gpl-2.0", "redistribute it and/or modify it under the terms of the<<opt>> GNU<</opt>> General Public License"
+                "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>, either<</opt>> version 2"
+                "<<opt>> of the License<</opt>>"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "Licensed under<<opt>> a<</opt>><<opt>> the<</opt>> CC BY-NC"),
     ("cc-by-sa", "Licensed under<<opt>> a<</opt>><<opt>> the<</opt>> CC BY-SA"),

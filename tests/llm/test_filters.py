@@ -93,6 +93,17 @@ def test_license_phrases_and_notices(spark, docs, no_docs, texts):
     assert license_scan.scan(no_docs).count() == 0
 
 
+def test_standard_gpl_notice(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+              "General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n"
+              "(at your option) any later version.")
+    rows = [(2, notice.format(2)), (3, notice.format(3)), (4, notice.format(3).replace("General", "Lesser General")),
+            (5, "redistribute it and/or modify it under the terms of the General Public License version 2 as published")]
+    found = {r.doc_id: {n.label for n in r.notices}
+             for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {2: {"gpl", "gpl-2.0"}, 3: {"gpl", "gpl-3.0"}, 4: {"gpl"}, 5: {"gpl", "gpl-2.0"}}
+
+
 def test_toxicity_on_documents_not_seen_in_the_fit(spark, docs, no_docs):
     # Invented insults stand in for real ones.
     rows = [(i, " ".join(f"word{(i * 7 + k * k) % 97}" for k in range(40)) + " grumblefink" * (i % 5 == 0) * (1 + i % 3))
