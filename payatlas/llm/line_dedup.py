@@ -4,8 +4,13 @@
    so its hash covers the words before it as well, ``CONTEXT_WORDS`` at
    least.  Every hash is then rare enough to show that two documents overlap.
    Each document is paired with the earliest holder of each line it shares.
+   Where it has a line several times, the second copy is paired with the
+   earliest document that has two, the third with the earliest that has three,
+   and so on.
 2. *Align.* For every pair, patience diff matches the lines that occur once in
    both documents, keeps their longest common order, and goes on between them.
+   Held copies left over are then matched with any other copy of the same line
+   that fits the order.
 3. *Delete.* Aligned lines are deleted from the later document.
 
 The earliest copy of a line always stays.  A line in thousands of documents
@@ -21,6 +26,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -90,38 +96,50 @@ def patience(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     return aligned
 
 
+def align_places(ours: set[tuple], theirs: set[tuple]) -> dict[int, int]:
+    """Aligned places of two sets of lines, each a place and a key."""
+    own, other = sorted(ours, key=itemgetter(0)), sorted(theirs, key=itemgetter(0))
+    return {own[i][0]: other[j][0] for i, j in patience([key for _, key in own], [key for _, key in other])}
+
+
 def shared_lines(docs: DataFrame) -> DataFrame:
     """Per document that loses lines: a flag for each line, true where it does."""
 
     def lines(doc_ids, texts):
         for doc_id, text in zip(doc_ids, texts):
-            places = defaultdict(list)
+            copies = Counter()
             for place, key in line_keys(text).items():
-                places[key].append(place)
-            for key, own in places.items():
-                yield doc_id, key, own
+                copies[key] += 1
+                yield doc_id, key, copies[key], place
 
     def align(doc_ids, pairs):
         for doc_id, shared in zip(doc_ids, pairs):
-            ours, theirs = defaultdict(set), defaultdict(set)
+            copies, ours, theirs = defaultdict(set), defaultdict(set), defaultdict(set)
             for x in shared:
-                ours[x["holder"]] |= {(place, x["line"]) for place in x["places"]}
-                theirs[x["holder"]] |= {(place, x["line"]) for place in x["held"]}
-            lost = set()
-            for holder, own in ours.items():
-                own, other = sorted(own), sorted(theirs[holder])
-                lost |= {own[i][0] for i, _ in patience([k for _, k in own], [k for _, k in other])}
+                copies[x["line"]].add(x["place"])
+                if x["holder"] != doc_id:
+                    ours[x["holder"]].add((x["place"], x["line"]))
+                    theirs[x["holder"]].add((x["held"], x["line"]))
+            aligned = {holder: align_places(own, theirs[holder]) for holder, own in ours.items()}
+            lost = {place for found in aligned.values() for place in found}
+            for holder, found in aligned.items():
+                used = set(found.values())
+                left = {(place, line) for place, line in theirs[holder] if place not in used}
+                free = {(place, line) for line in {line for _, line in left} for place in copies[line] - lost}
+                if free:
+                    own = free | {(place, ("aligned", held)) for place, held in found.items()}
+                    lost |= align_places(own, left | {(held, ("aligned", held)) for held in used}).keys()
             if lost:
                 yield doc_id, [place in lost for place in range(max(lost) + 1)]
 
     held = map_rows(docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL"),
-                    lines, "doc_id long, line long, places array<int>")
-    first = (held.groupBy("line").agg(F.min(F.struct("doc_id", "places")).alias("first"),
-                                      F.max("doc_id").alias("last"))
-             .filter("first.doc_id < last").select("line", "first"))
-    pairs = (held.join(first, "line").filter("doc_id > first.doc_id").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("line", "places", F.col("first.doc_id").alias("holder"),
-                                          F.col("first.places").alias("held"))).alias("pairs")))
+                    lines, "doc_id long, line long, copy int, place int")
+    first = (held.groupBy("line", "copy").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                              F.max("doc_id").alias("last"))
+             .filter("first.doc_id < last OR copy > 1").select("line", "copy", "first"))
+    pairs = (held.join(first, ["line", "copy"]).filter("doc_id > first.doc_id OR copy > 1").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("line", "place", F.col("first.doc_id").alias("holder"),
+                                          F.col("first.place").alias("held"))).alias("pairs")))
     return map_rows(pairs, align, "doc_id long, lost array<boolean>")
 
 

@@ -103,6 +103,24 @@ def test_shared_lines_leave_the_later_document(spark):
     assert {r.doc_id for r in line_dedup.keep_new_lines(docs).collect()} == {1, 2, 3, 4, 5, None}
 
 
+def test_copies_lose_lines_that_the_earliest_holder_has_less_often(spark):
+    line = "a line that many documents have"
+    one = f"the first document has it once\n{line}"
+    many = "\n".join(f"{line}\nverse {i} of the song goes here" for i in range(4))
+    docs = spark.createDataFrame([(1, one), (2, many), (3, many), (4, many)], "doc_id long, text string")
+    left = line_dedup.remove_shared_lines(docs).select("row.doc_id", "n_removed").collect()
+    found = {r.doc_id: r.n_removed for r in left}
+    assert found == {1: 0, 2: 1, 3: 8, 4: 8}
+
+
+def test_a_copied_text_loses_a_line_that_also_stands_before_it(spark):
+    text = "the first line of a text\nits title comes a second time\nthe last line of a text"
+    rows = [(1, text), (2, f"its title comes a second time\nsome words of its own here\n{text}")]
+    left = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.text for r in left.filter("row.doc_id = 2").collect()} == {
+        "its title comes a second time\nsome words of its own here"}
+
+
 def test_first_copy_of_every_line_stays(docs, no_docs, texts):
     left = line_dedup.remove_shared_lines(docs).select("row.doc_id", "text").collect()
     lines = lambda rows: {line for _, t in rows for line in (t or "").split("\n") if line.strip()}
