@@ -1,13 +1,15 @@
 """Licence notices in documents, by templates with optional wording.
 
 A template is a notice in template markup: ``<<opt>>...<</opt>>`` encloses
-wording that may be missing, and ``<<var>>`` stands for up to ``MAX_FILL``
-words of any kind, such as a name.  Everything else is mandatory and must
-match word for word.  Case and punctuation don't count.
+wording that may be missing, and ``<<var>>`` stands for any words, such as
+names: as many as there are up to the next wording of the template, which must
+follow before the paragraph ends or right after it.  Everything else is
+mandatory and must match word for word.  Case and punctuation don't count.
 
-Each template is compiled into an automaton over words.  A document runs only
-through automata whose mandatory words it has, and only from places where the
-notice can start.  Beside the templates, short phrases are looked up as such.
+Each piece of wording is compiled into an automaton over words.  A document
+runs only through automata of templates whose mandatory words it has, and only
+from places where the piece can start.  Beside the templates, short phrases are
+looked up as such.
 
 Null and empty texts have no words and no labels, with score 0.  Repeated rows
 are each scanned.  Only ``doc_id`` and ``text`` are read.
@@ -16,6 +18,9 @@ are each scanned.  Only ``doc_id`` and ``text`` are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 
 from payatlas.llm.common import documents, map_rows, plain_words
 
-MAX_FILL = 12
+PARAGRAPH_END = re.compile(rb"\n[^0-9A-Za-z\x80-\xff]*\n")
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -58,8 +63,7 @@ TEMPLATES = (
 
 class Automaton(NamedTuple):
     """States are places in the wording; the last one accepts."""
-    label: str
-    words: list[bytes | None]       # what each state reads; None reads any word
+    words: list[bytes]              # what each state reads
     skips: list[int | None]         # where a state may go without reading
     first: frozenset[bytes]
     mandatory: frozenset[bytes]
@@ -73,7 +77,7 @@ class Automaton(NamedTuple):
             if place == len(text) or not states:
                 break
             word = text[place]
-            states = self._reach({s + 1 for s in states if s < len(self.words) and self.words[s] in (None, word)})
+            states = self._reach({s + 1 for s in states if s < len(self.words) and self.words[s] == word})
         return end
 
     def _reach(self, states: set[int]) -> set[int]:
@@ -87,8 +91,40 @@ class Automaton(NamedTuple):
         return states
 
 
-def compile_template(label: str, markup: str) -> Automaton:
-    words: list[bytes | None] = []
+class Template(NamedTuple):
+    """Pieces of wording with a replaceable region between each two."""
+    label: str
+    parts: list[Automaton]
+    mandatory: frozenset[bytes]
+
+    def notices(self, text: list[bytes], known: dict[bytes, list[int]],
+                paragraphs: list[int]) -> Iterator[tuple[int, int]]:
+        """Start and end of each notice; ``known`` has the places of words."""
+        first, *others = [[(at, end) for at in sorted(at for word in part.first for at in known[word])
+                           if (end := part.match(text, at)) > at] for part in self.parts]
+        done = 0
+        for start, end in first:
+            if start < done:
+                continue
+            for matches in others:
+                after = bisect_right(paragraphs, end)
+                last = paragraphs[after] if after < len(paragraphs) else len(text)
+                following = bisect_left(matches, (end,))
+                if following == len(matches) or matches[following][0] > last:
+                    break
+                end = matches[following][1]
+            else:
+                yield start, end
+                done = end
+
+
+def paragraph_starts(text: bytes) -> list[int]:
+    """The number of words before each paragraph; lines without words part them."""
+    return list(accumulate((len(plain_words(part)) for part in PARAGRAPH_END.split(text)), initial=0))
+
+
+def compile_part(markup: str) -> Automaton:
+    words: list[bytes] = []
     skips: list[int | None] = []
     mandatory: set[bytes] = set()
     opened = None
@@ -99,27 +135,27 @@ def compile_template(label: str, markup: str) -> Automaton:
             if opened < len(words):
                 skips[opened] = len(words)
             opened = None
-        elif part == "<<var>>":
-            end = len(words) + MAX_FILL
-            words += [None] * MAX_FILL
-            skips += [end] * MAX_FILL
         else:
             own = plain_words(part.encode())
             words += own
             skips += [None] * len(own)
             if opened is None:
                 mandatory |= set(own)
-    automaton = Automaton(label, words, skips, frozenset(), frozenset(mandatory))
-    starts = {words[s] for s in automaton._reach({0}) if s < len(words)}
-    if None in starts:
-        raise ValueError(f"the template of {label} must start with wording")
-    return automaton._replace(first=frozenset(starts))
+    automaton = Automaton(words, skips, frozenset(), frozenset(mandatory))
+    return automaton._replace(first=frozenset(words[s] for s in automaton._reach({0}) if s < len(words)))
+
+
+def compile_template(label: str, markup: str) -> Template:
+    parts = [compile_part(part) for part in markup.split("<<var>>")]
+    if not all(part.mandatory for part in parts):
+        raise ValueError(f"the template of {label} needs mandatory wording before and after each region")
+    return Template(label, parts, frozenset().union(*(part.mandatory for part in parts)))
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
          templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """Per document: its words, and places and labels of phrases and notices."""
-    automata = [compile_template(*t) for t in templates]
+    compiled = [compile_template(*t) for t in templates]
     wanted = [(phrase.encode(), label) for phrase, label in phrases.items()]
 
     def find(doc_ids, texts):
@@ -133,19 +169,17 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                     found.append({"label": label, "start": line.count(b" ", 0, at), "template": False,
                                   "length": phrase.count(b" ") + 1})
                     at = line.find(b" " + phrase + b" ", at + 1)
-            for automaton in automata:
-                if not all(b" " + w + b" " in line for w in automaton.mandatory):
+            for template in compiled:
+                if not all(b" " + w + b" " in line for w in template.mandatory):
                     continue
-                known = known or {w: [] for a in automata for w in a.first}
-                if not any(known.values()):
+                if known is None:
+                    known = {w: [] for t in compiled for part in t.parts for w in part.first}
                     for at, word in enumerate(words):
                         if word in known:
                             known[word].append(at)
-                done = 0
-                for at in sorted(at for word in automaton.first for at in known[word]):
-                    if at >= done and (end := automaton.match(words, at)) > at:
-                        found.append({"label": automaton.label, "start": at, "template": True, "length": end - at})
-                        done = end
+                    paragraphs = paragraph_starts(text)
+                for start, end in template.notices(words, known, paragraphs):
+                    found.append({"label": template.label, "start": start, "template": True, "length": end - start})
             yield doc_id, len(words), found
 
     return map_rows(docs.select("doc_id", "text"), find, "doc_id long, n_words long, notices array<struct<"

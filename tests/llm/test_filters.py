@@ -93,6 +93,17 @@ def test_license_phrases_and_notices(spark, docs, no_docs, texts):
     assert license_scan.scan(no_docs).count() == 0
 
 
+def test_copyright_notices_with_many_words(spark):
+    regents = ("Copyright (c) 1982, 1986, 1990, 1991, 1993\n *\tThe Regents of the University of California.  "
+               "All rights reserved.")
+    rows = [(1, regents), (2, f"{regents} {regents}"), (3, "Copyright\n\n2020 Some Firm\n\nAll rights reserved"),
+            (4, "On copyright in general.\nMore of it.\n *\n Another matter.\n\nAll rights reserved"),
+            (5, "copyright " * 50_000 + "\n\nof\n\nall rights reserved")]
+    found = {r.doc_id: [(n.start, n.length) for n in r.notices if n.label == "copyright"]
+             for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: [(0, 17)], 2: [(0, 17), (17, 17)], 3: [(0, 7)], 4: [], 5: [(49_999, 5)]}
+
+
 def test_standard_gpl_notice(spark):
     notice = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
               "General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n"
