@@ -66,6 +66,22 @@ def map_partitions(frame: DataFrame, rows: Callable[[Iterator[list[list]]], Iter
     return frame.mapInArrow(run, result)
 
 
+def map_columns(frame: DataFrame, columns: Callable[..., Iterable[list]], schema: str) -> DataFrame:
+    """Like ``map_rows``, for functions that give whole columns, as NumPy arrays or lists."""
+    result = frame.sparkSession.createDataFrame([], schema).schema
+    arrow = to_arrow_schema(result)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch):
+                given = [(c.cast(pa.binary()) if pa.types.is_string(c.type) else c).to_pylist() for c in part.columns]
+                for found in columns(*given):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(v, type=f.type) for v, f in zip(found, arrow)], schema=arrow)
+
+    return frame.mapInArrow(run, result)
+
+
 def map_rows(frame: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Like ``map_partitions``, for functions that need one slice at a time."""
     return map_partitions(frame, lambda slices: (list(rows(*columns)) for columns in slices), schema)
