@@ -34,8 +34,8 @@ GEOMETRY_TYPES = ("Polygon", "MultiPolygon")
 
 
 def feature_lines(df: DataFrame, feature_id: Column, properties: list[str],
-                  geometry_type: Column, coordinates: Column) -> DataFrame:
-    """One ``value`` column holding a GeoJSON Feature per row.
+                  geometry_type: Column, coordinates: Column, folders: tuple[str, ...] = ()) -> DataFrame:
+    """One ``value`` column holding a GeoJSON Feature per row, beside ``folders``.
 
     ``coordinates`` is GeoJSON coordinates text; rows without a supported
     geometry get ``"geometry": null``.
@@ -50,13 +50,19 @@ def feature_lines(df: DataFrame, feature_id: Column, properties: list[str],
                  F.lit("}"))).otherwise(F.lit("null"))
     line = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"geometry":'),
                     F.col("_geometry"), F.lit("}"))
-    return (df.select(head.alias("_head"), geometry.alias("_geometry"))
-            .select(line.alias("value")))
+    return (df.select(*folders, head.alias("_head"), geometry.alias("_geometry"))
+            .select(*folders, line.alias("value")))
 
 
 def write_features(lines: DataFrame, path: str) -> None:
-    """Write Feature lines as text files (one Feature per line)."""
-    lines.write.mode("overwrite").text(path)
+    """Write Feature lines as text files (one Feature per line).
+
+    Further columns become folders, ``{column}={value}``, each written by one task.
+    """
+    folders = [c for c in lines.columns if c != "value"]
+    if folders:
+        lines = lines.repartition(*folders)
+    lines.write.mode("overwrite").partitionBy(*folders).text(path)
 
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:

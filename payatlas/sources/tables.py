@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from payatlas import storage
-from payatlas.session import checkpoint_root
+from payatlas.session import checkpoint_root, new_run_folder
 
 # Bumped whenever the layout of shared tables changes.  The digest of the
 # package's own source is added too, so a copy built by other code is never
@@ -86,3 +86,10 @@ def shared_table(spark: SparkSession, name: str, inputs: Iterable[str],
         if not storage.move(spark, target, path) and not storage.exists(spark, f"{path}/_SUCCESS"):
             raise RuntimeError(f"could not move {target} to {path}")
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result under the work folder and go on from there."""
+    path = f"{new_run_folder(df.sparkSession, name)}/rows"
+    df.write.option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.parquet(path)
