@@ -22,8 +22,11 @@ from payatlas.functions.labels import (OTHER_COLOUR, OTHER_TERRITORY,
 from payatlas.operators.grouping import leading_label
 from payatlas.plans import customers
 from payatlas.plans.gazetteer import (lga_layer, nsw_postcodes, suburb_layer,
-                                      suburb_lga_pair_table)
-from payatlas.sources.tables import read_table, require_columns, shared_table, table_path
+                                      suburb_lga_pair_table, suburb_neighbours)
+from payatlas.sources.tables import read_table, require_columns, shared_table, stored, table_path
+
+# Steps between suburbs that one job takes before its result is stored.
+STEPS_PER_JOB = 6
 
 
 def rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,6 +164,48 @@ def dominant_franchise_by_territory(spark: SparkSession, folder: str) -> DataFra
             .select("territory", F.col("label").alias("franchise"), "rows", "territory_rows"))
 
 
+def fewest_steps(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """The nearest seed label of everything that ``links`` connect to a seed.
+
+    ``seeds`` has ``node`` and an ordered ``label``; ``links`` has ``node, other`` in both
+    directions.  Returns ``node, steps, label``, the smallest label where several are
+    equally near.  Each pass carries labels one link further, and what has a label
+    keeps it, so the work ends when a job labels nothing new.
+    """
+    moves = links.select("node", "other", F.lit(1).alias("step")).unionByName(
+        links.select("node", F.col("node").alias("other"), F.lit(0).alias("step")).distinct())
+    moves = stored(moves, "links")
+    # A seed without links has no move of its own.
+    alone = seeds.join(links, "node", "left_anti").groupBy("node").agg(F.min("label").alias("label"))
+    found = stored(seeds.join(links, "node", "left_semi").select("node", F.struct(F.lit(0).alias("steps"), "label").alias("best")),
+                   "steps")
+    count, before = found.count(), -1
+    while count != before:
+        for _ in range(STEPS_PER_JOB):
+            further = F.struct((F.col("best.steps") + F.col("step")).alias("steps"), F.col("best.label").alias("label"))
+            found = (found.join(moves, "node").groupBy(F.col("other").alias("node"))
+                     .agg(F.min(further).alias("best")))
+        found = stored(found, "steps")
+        count, before = found.count(), count
+    return found.select("node", "best.steps", "best.label").unionByName(alone.select("node", F.lit(0).alias("steps"), "label"))
+
+
+def extend_sales_territories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every suburb of the territory map with the territory that is the fewest suburbs away."""
+    areas = labelled_pairs(spark, folder).select(F.col("suburb_feature_no").alias("node"), "suburb").distinct()
+    listed = rules(spark, folder).where(F.col("kind") == "territory")
+    label = listed.groupBy("territory").agg(F.min("priority").alias("priority")).select(
+        "territory", F.struct("priority", "territory").alias("label"))
+    named = listed.select("territory", F.col("name").alias("lga")).distinct().join(label, "territory")
+    seeds = (territory_pairs(spark, folder).join(named, "lga").select(F.col("suburb_feature_no").alias("node"), "label")
+             .join(areas, "node", "left_semi"))
+    pairs = suburb_neighbours(spark, folder).select(F.col("feature_no_a").alias("node"), F.col("feature_no_b").alias("other"))
+    links = (pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other")))
+             .join(areas, "node", "left_semi").join(areas.select(F.col("node").alias("other")), "other", "left_semi"))
+    return (areas.join(fewest_steps(seeds, links), "node", "left")
+            .select(F.col("node").alias("feature_no"), "suburb",
+                    F.coalesce("label.territory", F.lit(OTHER_TERRITORY)).alias("territory"), "steps"))
+
 
 # ------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables plus a table

@@ -3,6 +3,7 @@ import pytest
 from oracle import assert_same
 from payatlas.plans import gazetteer as G
 from payatlas.plans import refresh as R
+from payatlas.plans import restatement
 
 CASES = [
     ("history_rejected_rows", R.history_rejected_rows, R.HISTORY_REJECTED_ROWS_SQL),
@@ -14,6 +15,7 @@ CASES = [
     ("decode_lga_layer", G.decode_lga_layer, G.DECODE_LGA_LAYER_SQL),
     ("invalid_boundary_features", G.invalid_boundary_features, G.INVALID_BOUNDARY_FEATURES_SQL),
     ("refresh_ledger", R.refresh_ledger, R.REFRESH_LEDGER_SQL),
+    ("restate_ledger", restatement.restate_ledger, restatement.RESTATE_LEDGER_SQL),
     ("late_payout_rows", R.late_payout_rows, R.LATE_PAYOUT_ROWS_SQL),
     ("drop_refresh_outcomes", R.drop_refresh_outcomes, R.DROP_REFRESH_OUTCOMES_SQL),
     ("import_ledger_history", R.import_ledger_history, R.IMPORT_LEDGER_HISTORY_SQL),
