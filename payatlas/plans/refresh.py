@@ -116,14 +116,15 @@ def plan_drops(drops: DataFrame, dates: DataFrame, marks: DataFrame) -> DataFram
     """One row per drop: outcome, the marks before and after it, row counts.
 
     ``dates`` is :func:`drop_dates` of the normalized rows; ``marks`` has
-    one starting ``mark`` per (branch, source).
+    one starting ``mark`` per (branch, source), and whether a drop that failed
+    before has ``stopped`` the feed.
     """
     stats = dates.groupBy("file_name").agg(
         F.max("payout_date").alias("max_date"),
         F.sum("bad_dates").alias("bad_dates"),
         F.max(F.when(F.col("bad_amount"), F.col("payout_date"))).alias("max_bad_amount_date"))
     plan = (drops.join(stats, "file_name", "left")
-            .join(marks.select("branch", "source", F.col("mark").alias("start_mark")),
+            .join(marks.select("branch", "source", F.col("mark").alias("start_mark"), "stopped"),
                   ["branch", "source"], "left"))
     feed = Window.partitionBy("branch", "source")
     ordered = feed.orderBy("dropped_at", "file_name")
@@ -136,10 +137,10 @@ def plan_drops(drops: DataFrame, dates: DataFrame, marks: DataFrame) -> DataFram
         F.col("max_bad_amount_date").isNotNull()
         & (F.col("running_mark").isNull() | (F.col("max_bad_amount_date") > F.col("running_mark"))))
     plan = plan.withColumn("fails", fails)
-    plan = plan.withColumn("first_fail", F.min(F.when(F.col("fails"), F.col("seq"))).over(feed))
-    plan = plan.withColumn(
-        "mark_at_fail",
-        F.max(F.when(F.col("seq") == F.col("first_fail"), F.col("running_mark"))).over(feed))
+    first_fail = F.min(F.when(F.col("fails"), F.col("seq"))).over(feed)
+    plan = plan.withColumn("first_fail", F.when(F.col("stopped"), 0).otherwise(first_fail))
+    at_fail = F.max(F.when(F.col("seq") == F.col("first_fail"), F.col("running_mark"))).over(feed)
+    plan = plan.withColumn("mark_at_fail", F.when(F.col("stopped"), F.col("start_mark")).otherwise(at_fail))
     held = F.col("first_fail").isNotNull() & (F.col("seq") > F.col("first_fail"))
     failed = F.col("first_fail").isNotNull() & (F.col("seq") == F.col("first_fail"))
     mark_before = F.when(held, F.col("mark_at_fail")).otherwise(F.col("running_mark"))
@@ -241,11 +242,27 @@ class RefreshInputs:
                    read_table(spark, folder, "ledger_history"), payout_tables(spark, folder))
 
 
-def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> RefreshRun:
+def archive_drops(payouts: dict[str, DataFrame], store: LedgerStore, run_id: str) -> None:
+    """Copy the export rows of drops that a run handled to the ledger's archive.
+
+    Each drop is a folder of its own, so archiving it again changes nothing.
+    """
+    handled = store.commits().where(F.col("run_id") == run_id).select("file_name").distinct()
+    for source, rows in payouts.items():
+        (rows.join(handled, "file_name", "left_semi").hint("rebalance", "file_name")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(store.path(f"archive/{source}")))
+
+
+def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore, only_new: bool = False) -> RefreshRun:
     """Append every new drop of ``inputs`` to ``store``; see the module docstring.
 
     History is imported when the store has none.  Drops already committed
     are skipped, so a rerun appends nothing more.
+
+    ``inputs`` are all drops of the inbox or, with ``only_new``, just those that
+    arrived since the last refresh.  Drops left open before then stay open, and
+    a feed with a failed one among them stays stopped.
     """
     run_id = uuid.uuid4().hex[:12]
     if not store.has_history():
@@ -256,13 +273,18 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     # feed or drop; they are fixed in a table of their own before this run
     # writes anything.
     per_feed = store.ledger_marks()
-    marks = listed_feeds(inputs.feeds).join(per_feed, ["branch", "source"], "left").select(
-        "feed", "branch", "source", "mark",
-        F.coalesce("dated_rows", F.lit(0).cast("bigint")).alias("dated_rows"))
+    stopped = store.open_drops().where(F.lit(only_new) & (F.col("outcome") == "failed"))
+    listed = tabled_drops(inputs.payouts) if inputs.drops is None else inputs.drops
+    # Repeating a run that was stopped gives its failed drops anew.
+    stopped = (stopped.join(listed.select("file_name"), "file_name", "left_anti")
+               .select("branch", "source").distinct().withColumn("stopped", F.lit(True)))
+    marks = (listed_feeds(inputs.feeds).join(per_feed, ["branch", "source"], "left")
+             .join(stopped, ["branch", "source"], "left").select(
+                 "feed", "branch", "source", "mark", F.coalesce("stopped", F.lit(False)).alias("stopped"),
+                 F.coalesce("dated_rows", F.lit(0).cast("bigint")).alias("dated_rows")))
     marks.write.mode("overwrite").parquet(plan_path + "_marks")
     marks = spark.read.parquet(plan_path + "_marks")
 
-    listed = tabled_drops(inputs.payouts) if inputs.drops is None else inputs.drops
     drops = drop_list(listed, inputs.feeds).join(committed, "file_name", "left_anti")
     rows = normalize_tables(inputs.feeds, inputs.orders, inputs.payouts, audit=True).join(
         committed, "file_name", "left_anti")
@@ -278,7 +300,7 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, store: LedgerStore) -> R
     store.commit(full_plan.where(~F.col("outcome").isin("failed", "held"))
                  .withColumn("run_id", F.lit(run_id)))
     store.write_open_drops(full_plan.where(F.col("outcome").isin("failed", "held"))
-                           .withColumn("run_id", F.lit(run_id)))
+                           .withColumn("run_id", F.lit(run_id)), keep_earlier=only_new)
     rows.unpersist()
     return RefreshRun(store, run_id)
 
@@ -300,7 +322,9 @@ def shared_refresh(spark: SparkSession, folder: str) -> LedgerStore:
     store = LedgerStore(spark, f"{checkpoint_root(spark)}/payatlas/shared/ledger-{key}")
     marker = store.path("_refreshed")
     if not storage.exists(spark, f"{marker}/_SUCCESS"):
-        run = refresh(spark, RefreshInputs.from_folder(spark, folder), store)
+        inputs = RefreshInputs.from_folder(spark, folder)
+        run = refresh(spark, inputs, store)
+        archive_drops(inputs.payouts, store, run.run_id)
         spark.createDataFrame([(run.run_id,)], "value string").coalesce(1) \
             .write.mode("overwrite").text(marker)
     return store

@@ -168,14 +168,16 @@ class LedgerStore:
         (drops.select(*[f.name for f in COMMIT_SCHEMA.fields])
          .coalesce(1).write.mode("append").parquet(self.path("commits")))
 
-    def write_open_drops(self, drops: DataFrame) -> None:
-        """Replace the list of drops that failed or are held back."""
+    def write_open_drops(self, drops: DataFrame, keep_earlier: bool = False) -> None:
+        """Replace the list of drops that failed or are held back, or add to it."""
         (drops.select(*[f.name for f in COMMIT_SCHEMA.fields])
-         .coalesce(1).write.mode("overwrite").parquet(self.path("open_drops")))
+         .coalesce(1).write.mode("append" if keep_earlier else "overwrite").parquet(self.path("open_drops")))
+
+    def open_drops(self) -> DataFrame:
+        """Drops that failed or are held back and were not handled since."""
+        listed = self._read("open_drops", COMMIT_SCHEMA).dropDuplicates(["file_name"])
+        return listed.join(self.commits().select("file_name"), "file_name", "left_anti")
 
     def outcomes(self) -> DataFrame:
         """Every drop handled by any run, and those still open, once each."""
-        commits = self.commits()
-        still_open = self._read("open_drops", COMMIT_SCHEMA).join(
-            commits.select("file_name"), "file_name", "left_anti")
-        return commits.unionByName(still_open)
+        return self.commits().unionByName(self.open_drops())

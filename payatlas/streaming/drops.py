@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,12 +57,6 @@ class Inbox:
         profile = next(p for p in PROFILES.values() if p.table == table)
         return read_export_csv(spark, target, profile)
 
-    def pending(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Every drop still in the inbox, per platform."""
-        return {profile.source: self.read(spark, profile.table) for profile in PROFILES.values()
-                if any(not e.name.startswith((".", "_"))
-                       for e in storage.entries(spark, self.folder(profile.table)))}
-
     def archive(self, spark: SparkSession, drop_names: Iterable[str]) -> None:
         """Move committed drops out of the inbox."""
         if not self.archive_root:
@@ -153,21 +148,21 @@ def refresh_stream(spark: SparkSession, inbox: Inbox, feeds: DataFrame, orders:
                    max_files: int = MAX_FILES) -> StreamingQuery:
     """Keep ``store`` current as drops arrive, by the batch refresh rules.
 
-    Each micro-batch refreshes from every drop still in the inbox (new ones
-    and those held back after a failure), with marks read from the store,
-    then archives the drops it committed.  The result after all drops have
-    arrived equals one batch refresh, whatever the grouping into batches.
+    Each micro-batch reads its new drops alone, takes marks and stopped feeds from
+    the store, then archives the drops it committed.  The result after all drops
+    have arrived equals one batch refresh, whatever the grouping into batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() and batch_id > 0:
-            return
-        pending = inbox.pending(spark)
-        if not pending:
+        # A batch repeated after a stop may find its handled drops archived.
+        there = {table: [path for path in paths if storage.exists(spark, path)]
+                 for table, paths in _new_paths(batch, inbox).items()}
+        payouts = {profile.source: inbox.read(spark, profile.table, there[profile.table])
+                   for profile in PROFILES.values() if there.get(profile.table)}
+        if not payouts:
             return
-        run = refresh(spark, RefreshInputs(feeds, orders, history, pending), store)
-        committed = [r["file_name"] for r in store.commits()
-                     .where(F.col("run_id") == run.run_id).select("file_name").collect()]
-        inbox.archive(spark, committed)
+        refresh(spark, RefreshInputs(feeds, orders, history, payouts), store, only_new=True)
+        names = reduce(DataFrame.unionByName, (rows.select("file_name") for rows in payouts.values())).distinct()
+        inbox.archive(spark, [r["file_name"] for r in names.join(store.commits(), "file_name", "left_semi").collect()])
 
     return (path_stream(spark, inbox, max_files).writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

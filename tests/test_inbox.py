@@ -1,11 +1,14 @@
 """The weekly refresh from raw CSV exports; all rows are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from payatlas.plans import inbox as I
 from payatlas.sources.ledger_store import LedgerStore
+from payatlas.streaming import weekly
 
 LEDGER = ("Payout Date,Type,Description,Customer Name,Gross Amount,Fee Amount,Net Amount\n"
           '2024-01-05,Purchase,0041," Ann ",10.0,-1.0,9.0\n'
@@ -62,3 +65,29 @@ def test_same_name_every_week(spark, tables, tmp_path):
     outcomes = {(r["branch"], r["dropped_at"].day): r["outcome"] for r in store.outcomes().collect()}
     assert outcomes == {("North", 10): "appended", ("North", 17): "appended", ("North", 18): "nothing new",
                         ("South", 10): "failed", ("South", 17): "held"}
+
+
+def test_reused_names_in_a_stream_with_restarts(spark, tables, tmp_path):
+    feeds, ledger, inbox = tables
+    store, landing = LedgerStore(spark, f"file://{tmp_path}/ledger"), f"file://{tmp_path}/landing"
+    orders = inbox.where(F.col("file_name").endswith("_shopify_orders.csv"))
+    for day in (10, 17, 18):  # each week lands and is handled after a restart
+        inbox.where(F.dayofmonth("dropped_at") == day).coalesce(1).write.mode("append").parquet(landing)
+        weekly.refresh_from_landed(weekly.landed_files(spark, landing), feeds, ledger, orders, store,
+                                   f"file://{tmp_path}/checkpoint").awaitTermination()
+    found = sorted((r["customer_name"], str(r["net_amount"])) for r in store.appended().collect())
+    assert found == [("Cy", "18.00"), ("Di", "27.00")]
+    outcomes = {(r["branch"], r["dropped_at"].day): r["outcome"] for r in store.outcomes().collect()}
+    assert outcomes == {("North", 10): "appended", ("North", 17): "appended", ("North", 18): "nothing new",
+                        ("South", 10): "failed", ("South", 17): "held"}
+    assert spark.read.parquet(store.path("archive")).count() == 3
+
+
+def test_replaced_files_land_again(spark, tmp_path):
+    folder, landing = tmp_path / "drop", f"file://{tmp_path}/landing"
+    folder.mkdir()
+    for number, text in enumerate(["a\n", "a\n", "b\n"]):
+        (folder / NAME).write_text(text)
+        os.utime(folder / NAME, (1_700_000_000 + 600 * (number // 2),) * 2)
+        weekly.land_files(spark, f"file://{folder}", landing)
+    assert sorted(r["content"] for r in spark.read.parquet(landing).collect()) == ["a\n", "b\n"]
