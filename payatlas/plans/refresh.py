@@ -467,35 +467,24 @@ CSV_HEADERS = ["Payout Date", "Type", "Description", "Customer Name", "Gross Amo
                "Fee Amount", "Net Amount"]
 
 
-def write_ledger_csv(ledger: DataFrame, out_dir: str) -> None:
+def write_ledger_csv(ledger: DataFrame, out_dir: str, tasks: int | None = None) -> None:
     """One CSV per feed, ``{branch}_{source}_Transactions.csv``, oldest first.
 
-    A single file per feed needs a single writer per feed: rows are
-    partitioned by feed (feeds are written in parallel) and sorted by date
-    within each partition.
+    Rows are cut into ranges of feed and date, and days into ranges of their rows, so
+    a large feed is sorted and written by many tasks (``tasks`` of them, if given).
+    A feed's parts are then joined in order, byte by byte.
     """
-    feed = F.concat_ws("_", "branch", "source")
-    staged = f"{out_dir}/_staged"
-    (ledger.withColumn("feed", feed)
-     .select("feed", *[F.col(c).alias(h) for c, h in zip(LEDGER_COLUMNS, CSV_HEADERS)])
-     .repartition("feed").sortWithinPartitions("feed", "Payout Date")
-     .write.mode("overwrite").partitionBy("feed")
-     .option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(staged))
-    _name_feed_files(ledger.sparkSession, staged, out_dir)
-
-
-def _name_feed_files(spark: SparkSession, staged: str, out_dir: str) -> None:
+    spark, staged = ledger.sparkSession, f"{out_dir}/_staged"
+    line = F.to_csv(F.struct(*LEDGER_COLUMNS), {
+        "escape": '"', "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    rows = ledger.select(F.concat_ws("_", "branch", "source").alias("feed"), "payout_date", line.alias("value"))
+    order = ["feed", "payout_date", F.xxhash64("value")]
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    ranged.sortWithinPartitions("feed", "payout_date").drop("payout_date").write.partitionBy("feed").text(staged)
     for feed in storage.entries(spark, staged):
-        if not feed.name.startswith("feed="):
-            continue
-        parts = [e for e in storage.entries(spark, feed.path) if e.name.startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one file for {feed.name}, found {len(parts)}")
-        target = f"{out_dir}/{feed.name[5:]}_Transactions.csv"
-        if not storage.move(spark, parts[0].path, target):
-            raise RuntimeError(f"{target} exists already")
+        if feed.name.startswith("feed="):
+            parts = [e.path for e in storage.entries(spark, feed.path) if e.name.startswith("part-")]
+            storage.join_files(spark, ",".join(CSV_HEADERS) + "\n", parts, f"{out_dir}/{feed.name[5:]}_Transactions.csv")
 
 
 def export_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:

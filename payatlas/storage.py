@@ -7,6 +7,7 @@ cluster's default storage, as it does for Spark's own readers.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,29 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return not system.exists(new) and system.rename(old, new)
 
 
+def join_files(spark: SparkSession, head: str, parts: list[str], target: str) -> None:
+    """Write ``head`` and the bytes of all ``parts``, in order, as the new file ``target``.
+
+    Bytes pass through a small buffer.  The file gets its name once it is complete.
+    """
+    draft = f"{target}.{uuid.uuid4().hex[:8]}"
+    system, unfinished = _open(spark, draft)
+    out = system.create(unfinished, False)
+    try:
+        out.write(head.encode())
+        for part in parts:
+            source = _open(spark, part)
+            given = source[0].open(source[1])
+            try:
+                spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes(given, out, 1 << 20, False)
+            finally:
+                given.close()
+    finally:
+        out.close()
+    if not move(spark, draft, target):
+        raise RuntimeError(f"{target} exists already")
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Every file at or below ``path`` that Spark would read."""
     system, target = _open(spark, path)

@@ -151,6 +151,27 @@ def test_ledger_csv_round_trip(spark, sf001):
     assert dates == sorted(dates)
 
 
+def test_ledger_csv_by_many_tasks(spark, tmp_path):
+    import csv
+    import datetime as dt
+    from decimal import Decimal
+    names = ["Ann", None, "", 'Lee "L", Kim', "two\nlines", " Zoë "]
+    rows = [("B", "eBay" if i % 5 else "PayPal", dt.date(2024, 1, 1 + i * 7 % 20), "Fee", f"{i:04}", names[i % 6],
+             Decimal("1.50"), None, Decimal(i)) for i in range(400)]
+    ledger = spark.createDataFrame(rows, "branch string, source string, payout_date date, type string, description string, "
+                                         "customer_name string, gross_amount decimal(18,2), fee_amount decimal(18,2), "
+                                         "net_amount decimal(18,2)")
+    R.write_ledger_csv(ledger, f"file://{tmp_path}", tasks=7)
+    assert len(list(tmp_path.glob("_staged/feed=B_eBay/part-*"))) > 2
+    for source in ("eBay", "PayPal"):
+        with open(tmp_path / f"B_{source}_Transactions.csv", newline="") as file:
+            head, *found = csv.reader(file)
+        dates = [r[0] for r in found]
+        assert head == R.CSV_HEADERS and dates == sorted(dates)
+        assert sorted(found) == sorted([str(r[2]), "Fee", r[4], r[5] or "", "1.50", "", f"{r[8]}.00"]
+                                       for r in rows if r[1] == source)
+
+
 def test_monthly_totals_add_up(spark, sf001):
     from pyspark.sql import functions as F
     totals = R.feed_monthly_totals(spark, sf001)

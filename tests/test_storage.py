@@ -55,8 +55,8 @@ def test_reports_survive_a_stop_after_each_step(spark, folder, monkeypatch, step
     store = LedgerStore(spark, tempfile.mkdtemp(prefix="ledger-"))
     whole = getattr(LedgerStore, step)
 
-    def stop_after(self, *args):
-        whole(self, *args)
+    def stop_after(self, *args, **options):
+        whole(self, *args, **options)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
