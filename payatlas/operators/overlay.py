@@ -15,9 +15,9 @@ a map tile).  Edges are Spark rows throughout:
    only touch share exactly nothing.
 
 Heights are compared by y and then x, as if the plane were tilted a little, which
-leaves no edge horizontal.  Coordinates are relative to their group's corner, and
-orientation tests are exact for whole numbers up to 2**26 (about 6.7 degrees of
-``FIXED_SCALE`` units) from it.
+leaves no edge horizontal.  Coordinates are relative to their group's corner, in
+``PLANE_SCALE`` units per degree.  Orientation tests are exact for whole units up to
+2**26 (about 6.7 degrees) from it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from payatlas.operators.spatial import FIXED_SCALE
 from payatlas.sources.tables import stored
 
+PLANE_SCALE = 10**7
 EDGES_PER_STRIP = 64
 
 # Crossing points are kept to this fraction of a unit, so that edges through one
@@ -133,10 +134,11 @@ def arrange(edges: DataFrame, keys: list[str]) -> DataFrame:
     """The pieces into which the edges of each group cut the plane.
 
     ``edges`` has ``keys``, ``member`` (the feature), ``part`` and ``x1, y1, x2, y2``
-    in fixed units.  Pieces have ``keys, frame, y1, x1, y2, x2`` and, in ``left`` and
+    in ``FIXED_SCALE`` units.  Pieces have ``keys, frame, y1, x1, y2, x2`` and, in ``left`` and
     ``right``, the parts (``member``, ``part``) that hold the points beside them.
     """
-    edges = edges.select(*keys, "member", "part", *ENDS)
+    plane = (F.col(c) / (FIXED_SCALE // PLANE_SCALE) for c in ENDS)
+    edges = edges.select(*keys, "member", "part", *(c.alias(n) for c, n in zip(plane, ENDS)))
     pieces = stored(_pieces(stored(_framed(edges, keys), "overlay-edges"), keys), "overlay-pieces")
     same = [*keys, "frame", "strip"]
     middle = pieces.select("*", ((F.col("y1") + F.col("y2")) / 2).alias("my"), ((F.col("x1") + F.col("x2")) / 2).alias("mx"))
@@ -174,7 +176,7 @@ def enclosed_area(inside: Callable[[Column], Column]) -> Column:
     in square coordinate units; exactly 0 where there are none."""
     doubled = F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")
     left, right = inside(F.col("left")), inside(F.col("right"))
-    return F.sum(F.when(left & ~right, doubled).when(right & ~left, -doubled).otherwise(0.0)) / (2 * FIXED_SCALE**2)
+    return F.sum(F.when(left & ~right, doubled).when(right & ~left, -doubled).otherwise(0.0)) / (2.0 * PLANE_SCALE**2)
 
 
 def outline(pieces: DataFrame, keys: list[str], inside: Callable[[Column], Column]) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from payatlas.operators.spatial import FIXED_SCALE
+from payatlas.operators.overlay import PLANE_SCALE
 
 Point = tuple[float, float]
 
@@ -84,7 +84,7 @@ def polygons(edges: list[tuple[Point, Point]]) -> list[list[np.ndarray]]:
 
 def coordinates_text(edges: list[tuple[Point, Point]]) -> str:
     """GeoJSON MultiPolygon coordinates of what directed edges enclose."""
-    return json.dumps([[np.round(np.vstack([r, r[:1]]) / FIXED_SCALE, 11).tolist() for r in polygon]
+    return json.dumps([[np.round(np.vstack([r, r[:1]]) / PLANE_SCALE, 11).tolist() for r in polygon]
                        for polygon in polygons(edges)], separators=(",", ":"))
 
 

@@ -5,9 +5,10 @@ a nested loop.  This module rewrites "which features of A meet which
 features of B" into grid-cell equi-joins that shuffle on the cell key:
 
 1. **Boundaries.**  Every edge is assigned to the grid cells it passes
-   through, so its number of rows grows with its length.  Edges of A and B
-   that share a cell are tested exactly (closed segments, touching and
-   collinear overlap included).
+   through, so its number of rows grows with its length.  Cells with many
+   edges are quartered until they hold few (a quadtree), so a detailed coast
+   costs no more than its own detail.  Edges of A and B that share a cell are
+   tested exactly (closed segments, touching and collinear overlap included).
 2. **Containment.**  If no boundaries meet, A and B still intersect when a
    part of one lies inside the other.  One shell position of every part is
    tested against the other layer's polygons by ray casting: positions are
@@ -15,9 +16,10 @@ features of B" into grid-cell equi-joins that shuffle on the cell key:
    then to the polygon's edges in the same horizontal strip, and an odd
    number of crossings means inside (even-odd rule, so holes are not area).
 
-Coordinates are converted to integers (``FIXED_SCALE`` units per degree),
-so every orientation test is exact 64-bit integer arithmetic inside
-whole-stage code generation; no Python runs in the join.
+Coordinates are converted to integers (``FIXED_SCALE`` units per degree).
+Orientation tests take the sign of a floating-point product where it is larger
+than its error can be, and of an exact decimal one otherwise.  Everything runs
+inside whole-stage code generation; no Python runs in the join.
 """
 
 from __future__ import annotations
@@ -26,9 +28,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Integer units per coordinate unit: exact for inputs with up to seven
-# decimals (about 1 cm in degrees of longitude or latitude).
-FIXED_SCALE = 10_000_000
+from payatlas.sources.tables import stored
+
+# Integer units per coordinate unit: exact for inputs with up to twelve decimals.
+# Coordinates of up to 360 degrees are then whole numbers that a double holds.
+FIXED_SCALE = 10**12
+
+# The share of its terms by which a floating-point orientation may be wrong.
+TURN_ERROR = 2.0**-50
 
 
 def _fixed(value: Column) -> Column:
@@ -103,7 +110,7 @@ def choose_grid(edges_a: DataFrame, edges_b: DataFrame, boxes_a: DataFrame,
            .agg(F.percentile_approx("e", 0.5).alias("m")))
     typical_edge = edge_ext.first()["m"] or 0
     typical_box = box.first()["m"] or 0
-    edge_cell = max(int(typical_edge * 4), 1000)
+    edge_cell = max(int(typical_edge * 4), FIXED_SCALE // 10**4)
     box_cell = max(int(typical_box), edge_cell)
     return Grid(edge_cell, box_cell)
 
@@ -144,16 +151,62 @@ def _edge_cells(size: int) -> Column:
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    """Sign of the turn a -> b -> c: 1 left, -1 right, 0 collinear (exact)."""
-    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+    """Sign of the turn a -> b -> c: 1 left, -1 right, 0 collinear (exact).
+
+    The differences are whole numbers that a double holds, so only the products and
+    their difference are rounded.  Decimals are used where that could matter.
+    """
+    real = lambda v: v.cast("double")
+    whole = lambda v: v.cast("decimal(16,0)")
+    up, down = real(bx - ax) * real(cy - ay), real(by - ay) * real(cx - ax)
+    exact = whole(bx - ax) * whole(cy - ay) - whole(by - ay) * whole(cx - ax)
+    clear = F.abs(up - down) > TURN_ERROR * (F.abs(up) + F.abs(down))
+    return (F.when(clear | ((up == 0) & (down == 0)), F.signum(up - down))
+            .otherwise(F.signum(exact).cast("double")))
 
 
-def edges_in_cells(edges: DataFrame, size: int, prefix: str) -> DataFrame:
-    e = edges.withColumns({
-        "ex0": F.least("x1", "x2"), "ey0": F.least("y1", "y2"),
-        "ex1": F.greatest("x1", "x2"), "ey1": F.greatest("y1", "y2")})
-    e = e.select("*", F.inline(_edge_cells(size)))
-    return e.select([F.col(c).alias(c if c in ("cx", "cy") else f"{prefix}{c}") for c in e.columns])
+# Edges that a cell may hold before it is quartered, and the smallest cell.  Edges
+# that meet in one point or repeat each other can't be told apart by cells.
+EDGES_PER_CELL = 2_000
+SMALLEST_CELL = FIXED_SCALE // 10**7
+CELL = ["size", "cx", "cy"]
+
+
+def edges_in_cells(edges_a: DataFrame, edges_b: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Edges of two layers with every cell they pass through (``size, cx, cy``).
+
+    Cells start at ``size``, rounded up to a power of two, and are quartered where both
+    layers together have more than ``EDGES_PER_CELL`` edges.
+    """
+    size = 1 << (size - 1).bit_length()
+    both = edges_a.withColumn("layer", F.lit("a")).unionByName(edges_b.withColumn("layer", F.lit("b")))
+    both = both.withColumns({
+        "ex0": F.least("x1", "x2"), "ey0": F.least("y1", "y2"), "ex1": F.greatest("x1", "x2"), "ey1": F.greatest("y1", "y2")})
+    rows = both.select("*", F.lit(size).alias("size"), F.inline(_edge_cells(size)))
+    settled = None
+    while True:
+        dense = (rows.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") > EDGES_PER_CELL).select(*CELL))
+        if size // 2 < SMALLEST_CELL or dense.isEmpty():
+            break
+        # Stored: the next round reads dense cells alone, however many rounds there are.
+        rows, dense = stored(rows, "cells"), stored(dense, "dense-cells")
+        sparse = rows.join(dense, CELL, "left_anti")
+        settled = sparse if settled is None else settled.unionByName(sparse)
+        half = size // 2
+        within = rows.join(dense, CELL).withColumnsRenamed({"cx": "px", "cy": "py"}).drop("size")
+        low_x, low_y = F.col("px") * size, F.col("py") * size
+        quarters = within.select("*", F.lit(half).alias("size"), F.inline(_edge_cells(half)))
+        inside = ((F.col("cx") * half >= low_x) & (F.col("cx") * half < low_x + size)
+                  & (F.col("cy") * half >= low_y) & (F.col("cy") * half < low_y + size))
+        rows, size = quarters.where(inside).drop("px", "py"), half
+    rows = rows if settled is None else settled.unionByName(rows)
+
+    def of(layer: str) -> DataFrame:
+        found = rows.where(F.col("layer") == layer).drop("layer")
+        return found.select([F.col(c).alias(c if c in CELL else f"{layer}_{c}") for c in found.columns])
+
+    return of("a"), of("b")
 
 
 # Candidate edge pairs one task should test in one cell.  A denser cell is
@@ -166,18 +219,18 @@ MAX_SALTS = 512
 
 def salt_hot_cells(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` join key that splits cells with too many edge pairs."""
-    per_cell = (a.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("na"))
-                .join(b.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("nb")), ["cx", "cy"]))
+    per_cell = (a.groupBy(*CELL).agg(F.count(F.lit(1)).alias("na"))
+                .join(b.groupBy(*CELL).agg(F.count(F.lit(1)).alias("nb")), CELL))
     salts = F.least(F.ceil(F.col("na") * F.col("nb") / F.lit(PAIRS_PER_TASK)),
                     F.col("na"), F.lit(MAX_SALTS)).cast("int")
     hot = per_cell.where(F.col("na") * F.col("nb") > PAIRS_PER_TASK).select(
-        "cx", "cy", salts.alias("salts"))
+        *CELL, salts.alias("salts"))
     edge_key = F.xxhash64("a_fid", "a_part", "a_ring", "a_x1", "a_y1", "a_x2", "a_y2")
-    a = (a.join(hot, ["cx", "cy"], "left")
+    a = (a.join(hot, CELL, "left")
          .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
                      .otherwise(F.pmod(edge_key, F.col("salts")).cast("int")))
          .drop("salts"))
-    b = (b.join(hot, ["cx", "cy"], "left")
+    b = (b.join(hot, CELL, "left")
          .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
          .drop("salts"))
     return a, b
@@ -191,10 +244,8 @@ def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int,
     Returns ``a_fid, a_part, a_ring, a_x1..a_y2, b_fid, ...`` plus
     ``proper`` (the edges cross at a point inside both).
     """
-    a = edges_in_cells(edges_a, size, "a_")
-    b = edges_in_cells(edges_b, size, "b_")
-    a, b = salt_hot_cells(a, b)
-    j = a.join(b, ["cx", "cy", "salt"])
+    a, b = salt_hot_cells(*edges_in_cells(edges_a, edges_b, size))
+    j = a.join(b, [*CELL, "salt"])
     overlap = ((F.col("a_ex0") <= F.col("b_ex1")) & (F.col("b_ex0") <= F.col("a_ex1"))
                & (F.col("a_ey0") <= F.col("b_ey1")) & (F.col("b_ey0") <= F.col("a_ey1")))
     j = j.where(overlap & (F.col("a_fid") < F.col("b_fid")) if same_layer else overlap)
@@ -254,10 +305,8 @@ def odd_crossings(cand: DataFrame, edges: DataFrame, strip: int, keys: list[str]
     cand = cand.withColumn("strip", F.floor(F.col("py") / h))
     hits = cand.join(strips, ["poly_fid", "strip"])
     straddles = (F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))
-    # x of the edge at height py lies right of px, without division:
-    # sign((x2-x1)*(py-y1) - (px-x1)*(y2-y1)) agrees with sign(y2-y1).
-    cross = F.signum((F.col("x2") - F.col("x1")) * (F.col("py") - F.col("y1"))
-                     - (F.col("px") - F.col("x1")) * (F.col("y2") - F.col("y1")))
+    # The edge lies right of the point where the point is left of an upward edge.
+    cross = _orient(*(F.col(c) for c in ("x1", "y1", "x2", "y2", "px", "py")))
     right = cross == F.signum(F.col("y2") - F.col("y1"))
     counted = hits.where(straddles & right).groupBy(*keys, "poly_fid").count()
     return counted.where(F.col("count") % 2 == 1).select(*keys, "poly_fid")
@@ -324,7 +373,8 @@ def _side_pieces(contacts: DataFrame, me: str, other: str) -> DataFrame:
     def split(px, py):
         inner = _on_segment(px, py, ex1, ey1, ex2, ey2) & ~((px == ex1) & (py == ey1)) \
             & ~((px == ex2) & (py == ey2))
-        t = (px - ex1) * (ex2 - ex1) + (py - ey1) * (ey2 - ey1)
+        # How far along the edge; the length of each step is exact, their order is all that counts.
+        t = F.abs(px - ex1) + F.abs(py - ey1)
         return F.when(inner, F.struct(t.alias("t"), px.alias("x"), py.alias("y")))
 
     collinear = (F.col("o1") == 0) & (F.col("o2") == 0) if me == "a" else \
@@ -380,7 +430,7 @@ def interior_overlaps(edges_a: DataFrame, edges_b: DataFrame, pairs: DataFrame,
         .otherwise(F.greatest(F.least(ay1, ay2), F.least(by1, by2)))
     hi = F.when(flat, F.least(F.greatest(ax1, ax2), F.greatest(bx1, bx2))) \
         .otherwise(F.least(F.greatest(ay1, ay2), F.greatest(by1, by2)))
-    same_dir = (ax2 - ax1) * (bx2 - bx1) + (ay2 - ay1) * (by2 - by1) > 0
+    same_dir = F.signum(ax2 - ax1) * F.signum(bx2 - bx1) + F.signum(ay2 - ay1) * F.signum(by2 - by1) > 0
     shared = (contacts.where((F.col("o1") == 0) & (F.col("o2") == 0) & (lo < hi))
               .withColumn("same_dir", same_dir)
               .join(sides_a, ["a_fid", "a_part", "a_ring"]).join(sides_b, ["b_fid", "b_part", "b_ring"]))

@@ -158,7 +158,7 @@ def cut_into_tiles(features: DataFrame, edges: DataFrame) -> DataFrame:
                    "feature-tiles")
     columns = [*keys, "member", "part", "x1", "y1", "x2", "y2"]
     shapes = tiled.select(*keys).distinct().join(edges.withColumnRenamed("fid", "feature_no"), "feature_no")
-    west, south, east, north = (F.col(c) * FIXED_SCALE for c in ("west", "south", "east", "north"))
+    west, south, east, north = (F.col(c) * float(FIXED_SCALE) for c in ("west", "south", "east", "north"))
     corners = [(west, south), (east, south), (east, north), (west, north)]
     sides = F.array(*(F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
                       for (x1, y1), (x2, y2) in zip(corners, corners[1:] + corners[:1])))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from payatlas.operators.overlay import arrange, enclosed_area, in_any, in_both, in_member, outline
 from payatlas.operators.rings import trace_outlines
+from payatlas.operators.spatial import FIXED_SCALE
 from payatlas.plans import areas, customers, gazetteer
 
-UNIT = 1_000_000  # fixed units to a grid step, a tenth of a degree
+UNIT = FIXED_SCALE // 10  # a grid step is a tenth of a degree
 
 
 def sides(ring):
@@ -57,7 +58,7 @@ def cases():
 
 @pytest.fixture(scope="module")
 def pieces(spark, cases):
-    corner = 1_490_000_000  # far from the origin, as real longitudes are
+    corner = 149 * FIXED_SCALE  # far from the origin, as real longitudes are
     rows = [(g, m, p, *((v * UNIT + corner) for v in (*a, *b))) for g, members in cases.items()
             for m, parts in members.items() for p, rings in enumerate(parts) for r in rings for a, b in sides(r)]
     edges = spark.createDataFrame(rows, "g int, member int, part int, x1 long, y1 long, x2 long, y2 long")

@@ -182,7 +182,53 @@ def test_cells_of_an_edge_grow_with_its_length(spark):
     edge = "fid long, x1 long, y1 long, x2 long, y2 long"
     for dx, dy in ((1, 1), (1, -1), (3, 1), (0, 1), (1, 0)):
         rows = spark.createDataFrame([(1, 7, 7, 7 + 100_000 * dx, 7 + 100_000 * dy)], edge)
-        cells = {(r.cx, r.cy) for r in spatial.edges_in_cells(rows, 1_000, "a_").collect()}
+        cells = {(r.cx, r.cy) for r in spatial.edges_in_cells(rows, rows.limit(0), 1_024)[0].collect()}
         assert len(cells) <= 2 * 100 * (abs(dx) + abs(dy)) + 2
         for k in range(1_001):
-            assert ((7 + 100 * k * dx) // 1_000, (7 + 100 * k * dy) // 1_000) in cells
+            assert ((7 + 100 * k * dx) // 1_024, (7 + 100 * k * dy) // 1_024) in cells
+
+
+def test_dense_cells_are_quartered(spark, monkeypatch):
+    import random
+    from payatlas.operators import spatial
+    monkeypatch.setattr(spatial, "EDGES_PER_CELL", 60)
+    pick, unit = random.Random(2), spatial.FIXED_SCALE // 10**5
+    places = [(pick.randint(0, 400), pick.randint(0, 400)) for _ in range(500)] + [(9_000, 9_000), (0, 9_000)]
+    rows = [(i, *(v * unit for v in (x, y, x + pick.randint(-20, 20), y + pick.randint(-20, 20))))
+            for i, (x, y) in enumerate(places)]
+    edges = spark.createDataFrame(rows, "fid long, x1 long, y1 long, x2 long, y2 long").selectExpr(
+        "*", "0 AS part", "0 AS ring")
+    a, b = spatial.edges_in_cells(edges, edges, 10_000 * unit)
+    held = a.groupBy(*spatial.CELL).count().collect()
+    assert len({r["size"] for r in held}) > 2 and max(r["count"] for r in held) <= 30
+    found = {(r.a_fid, r.b_fid) for r in spatial.meeting_edges(edges, edges, 10_000 * unit, same_layer=True).collect()}
+    import numpy as np
+    segments = {r[0]: np.array([[v // unit for v in r[1:]]]) for r in rows}
+    assert found == {(i, j) for i in segments for j in segments if i < j and B.edges_meet(segments[i], segments[j])}
+
+
+def test_turns_are_exact(spark):
+    import random
+    from fractions import Fraction
+    from payatlas.operators import spatial
+    pick, rows = random.Random(4), []
+    for _ in range(300):  # third points on a line or next to it, up to 360 degrees away
+        ax, ay, dx, dy = (pick.randint(-10**13, 10**13) for _ in range(4))
+        k = pick.randint(1, 17)
+        rows.append((ax, ay, ax + dx, ay + dy, ax + k * dx + pick.randint(-1, 1), ay + k * dy + pick.randint(-1, 1)))
+    frame = spark.createDataFrame(rows, "a long, b long, c long, d long, e long, f long")
+    from pyspark.sql import functions as F
+    found = [r[0] for r in frame.select(spatial._orient(*(F.col(c) for c in "abcdef"))).collect()]
+    turns = [Fraction(c - a) * (f - b) - Fraction(d - b) * (e - a) for a, b, c, d, e, f in rows]
+    assert found == [(t > 0) - (t < 0) for t in turns]
+
+
+def test_a_gap_of_a_billionth_degree_is_a_gap(spark, folder):
+    near, apart = 150.000000001, 150.000000002
+
+    def box(west, east):
+        return poly([[[west, -34.0], [east, -34.0], [east, -33.0], [west, -33.0], [west, -34.0]]])
+
+    folder("suburb_bounds", [(1, "s1", "NSW1", "A", *box(149.0, near))], SUBURBS)
+    folder("lga_bounds", [(n, f"L{n}", "L", "L", *box(west, 151.0)) for n, west in ((1, near), (2, apart))], LGAS)
+    assert [(r[0], r[1]) for r in G.suburb_lga_pair_table(spark, folder.path).collect()] == [(1, 1)]
