@@ -26,6 +26,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
@@ -58,7 +59,8 @@ def _encoder(path: str) -> Callable[[str], np.ndarray]:
     """Text to token ids of a byte-level BPE file.
 
     ``tiktoken`` gives the same ids several times faster.  Rare scripts go to
-    ``tokenizers`` itself, as the libraries' tables of letters may differ.
+    ``tokenizers`` itself, as the libraries' tables of letters may differ, and so do
+    texts with runs of spaces that are too long for ``tiktoken``.
     """
     exact = Tokenizer.from_file(path)
     letters, special = _byte_letters(), {t.content: i for i, t in exact.get_added_tokens_decoder().items()}
@@ -68,7 +70,8 @@ def _encoder(path: str) -> Callable[[str], np.ndarray]:
 
     def encode(text: str) -> np.ndarray:
         if COMMON.fullmatch(text):
-            return fast.encode_to_numpy(text, allowed_special="all")
+            with suppress(ValueError):
+                return fast.encode_to_numpy(text, allowed_special="all")
         return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode

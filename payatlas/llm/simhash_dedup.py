@@ -12,12 +12,13 @@ hold the bits their members share.  A search adds up the differing bits on
 its way down and drops a whole node once they exceed ``DISTANCE``.  A node
 whose members already belong to the searching fingerprint's group is skipped,
 so a dense cluster costs no quadratic time.  Links leave a task as a star
-around the smallest document of each local group, and the stars are joined
+around the smallest fingerprint of each local group, and the stars are joined
 into groups by alternating star steps over the whole corpus.
 
 Equal fingerprints, those of texts without words included, enter the index
-once.  Null texts count as empty.  Rows without a doc_id join a group but
-never name it.  Only ``doc_id`` and ``text`` are read.
+once.  Null texts count as empty.  Rows without a doc_id link others and join their
+group but never name it; a group of such rows alone has a null name.  Rows that
+repeat a doc_id are grouped each by its own text.  Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.llm.common import cut_lineage, documents, map_rows
@@ -180,29 +181,57 @@ def connected(links: DataFrame) -> DataFrame:
         links = cut_lineage(small.distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """Per document its fingerprint and the smallest doc_id of its group."""
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """Per document ``doc_id, print, component_id, group, text_key``.
+
+    ``group`` is the smallest fingerprint of its group, and ``text_key`` tells texts of
+    one doc_id apart.
+    """
 
-    def prints(doc_ids, texts):
-        return ((doc_id, fingerprint(text, shingle)) for doc_id, text in zip(doc_ids, texts))
+    def prints(doc_ids, texts, keys):
+        return ((doc_id, fingerprint(text, shingle), key) for doc_id, text, key in zip(doc_ids, texts, keys))
 
-    found = cut_lineage(map_rows(docs.select("doc_id", "text"), prints, "doc_id long, print long"))
-    nodes = found.groupBy("print").agg(F.min("doc_id").alias("node"))
+    keyed = docs.select("doc_id", "text", _text_key().alias("text_key"))
+    found = cut_lineage(map_rows(keyed, prints, "doc_id long, print long, text_key long"))
+    nodes = found.groupBy("print").agg(F.min("doc_id").alias("first"))
     cuts = [64 * i // (distance + 1) for i in range(distance + 2)]
     segments = F.array(*(F.shiftrightunsigned("print", a).bitwiseAND((1 << b - a) - 1) * 64 + i
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:]))))
-    entries = (nodes.filter("node IS NOT NULL").select(F.explode(segments).alias("root"), "print", "node")
+    entries = (nodes.select(F.explode(segments).alias("root"), "print", F.col("print").alias("node"))
                .repartition("root").sortWithinPartitions("root"))
     groups = connected(entries.mapInArrow(lambda batches: _stars(batches, distance), "u long, v long"))
-    named = (nodes.join(groups, F.col("node") == F.col("u"), "left")
-             .select("print", F.coalesce("v", "node").alias("component_id")))
-    return found.join(named, "print").select("doc_id", "print", "component_id")
+    grouped = (nodes.join(groups, F.col("print") == F.col("u"), "left")
+               .select("print", "first", F.coalesce("v", "print").alias("group")))
+    names = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    return (found.join(grouped.select("print", "group").join(names, "group"), "print")
+            .select("doc_id", "print", "component_id", "group", "text_key"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """Per document its fingerprint and the smallest doc_id of its group."""
+    return _grouped(docs, shingle, distance).select("doc_id", "print", "component_id")
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` without those that a smaller doc_id stands for."""
-    copies = near_duplicates(docs, shingle, distance).filter("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, unchanged: that of the smallest doc_id, null last."""
+    def row(text_key: Column) -> Column:
+        return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                        text_key.alias("text_key"))
+
+    rows = _grouped(docs, shingle, distance).select("group", row(F.col("text_key")).alias("row"))
+    first = rows.groupBy("group", "row").agg(F.count("*").alias("copies")).groupBy("group").agg(
+        F.min(F.struct("row", "copies")).alias("first"))
+    kept = cut_lineage(first.select(F.col("first.row").alias("_row"), F.col("first.copies").alias("_copies")))
+    marked = docs.withColumn("_row", row(_text_key()))
+    single = marked.join(kept.filter("_copies = 1"), "_row", "left_semi").select(docs.columns)
+    repeated = kept.filter("_copies > 1")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(marked.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

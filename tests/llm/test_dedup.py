@@ -64,6 +64,20 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(docs, no_docs, texts)
     assert simhash_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda n: " ".join(f"word{n}x{i}" for i in range(60))
+    rows = [(1, text(1)), (3, text(1)), (3, text(2)), (4, text(3)), (4, text(3)), (4, text(3)), (None, text(3)),
+            (None, text(4)), (None, text(4)), (None, text(5)), (7, None), (8, ""), (9, text(4) + " more")]
+    docs = spark.createDataFrame([(*r, "row") for r in rows], "doc_id long, text string, _row string")
+    kept = simhash_dedup.keep_one_of_each(docs.withColumnRenamed("_row", "group"))
+    expected = [(1, text(1)), (3, text(2)), (4, text(3)), (9, text(4) + " more"), (None, text(5)), (7, None)]
+    if simhash_dedup.fingerprint(text(4).encode()) ^ simhash_dedup.fingerprint((text(4) + " more").encode()):
+        near = bin((simhash_dedup.fingerprint(text(4).encode())
+                    ^ simhash_dedup.fingerprint((text(4) + " more").encode())) % 2**64).count("1") <= 4
+        expected += [] if near else [(None, text(4))]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_index_finds_all_groups_of_dense_and_sparse_clusters():
     random = np.random.default_rng(3)
     for flips, roots in ((3, 1), (9, 1), (7, 5)):

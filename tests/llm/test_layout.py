@@ -79,3 +79,8 @@ def test_both_tokenizer_paths_agree(tokenizer):
     exact, encode = Tokenizer.from_file(tokenizer), packing._encoder(tokenizer)
     for text in ("a<|endoftext|>b", " \n\n  x\t y  ", "it's   we'll", "日本語 text", "", "\x85 a \x1c b", "“q” — déjà"):
         assert encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
+def test_long_runs_of_spaces_have_exact_ids(tokenizer):
+    text = " " * 1_000_000 + "word"
+    assert packing._encoder(tokenizer)(text).tolist() == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
