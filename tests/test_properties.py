@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 
 import brute_geometry as B
 from payatlas.functions.geometry import decode_layer
-from payatlas.operators.spatial import Grid, intersecting_pairs, layer_edges, part_points
+from payatlas.operators.spatial import FIXED_SCALE, Grid, intersecting_pairs, layer_edges, part_points
 
 coord = st.integers(min_value=0, max_value=40)
 
@@ -40,7 +40,7 @@ def _layer(spark, shapes):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(left=st.lists(shape(), min_size=1, max_size=12), right=st.lists(shape(), min_size=1, max_size=8),
-       cell=st.sampled_from([1000, 7000, 50000, 400000]))
+       cell=st.sampled_from([FIXED_SCALE // n for n in (10_000, 1_400, 200, 25)]))
 def test_join_equals_brute_force(spark, left, right, cell):
     a, b = _layer(spark, left), _layer(spark, right)
     got = {(r["a_fid"], r["b_fid"]) for r in intersecting_pairs(
