@@ -161,7 +161,8 @@ def _orient(ax, ay, bx, by, cx, cy) -> Column:
     up, down = real(bx - ax) * real(cy - ay), real(by - ay) * real(cx - ax)
     exact = whole(bx - ax) * whole(cy - ay) - whole(by - ay) * whole(cx - ax)
     clear = F.abs(up - down) > TURN_ERROR * (F.abs(up) + F.abs(down))
-    return (F.when(clear | ((up == 0) & (down == 0)), F.signum(up - down))
+    # Neighbours share corners, so c is often b itself.
+    return (F.when(clear | ((up == 0) & (down == 0)) | ((cx == bx) & (cy == by)), F.signum(up - down))
             .otherwise(F.signum(exact).cast("double")))
 
 
@@ -172,14 +173,18 @@ SMALLEST_CELL = FIXED_SCALE // 10**7
 CELL = ["size", "cx", "cy"]
 
 
-def edges_in_cells(edges_a: DataFrame, edges_b: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def edges_in_cells(edges_a: DataFrame, edges_b: DataFrame | None, size: int) -> tuple[DataFrame, DataFrame]:
     """Edges of two layers with every cell they pass through (``size, cx, cy``).
 
+    Without ``edges_b``, the first layer is both.
+
     Cells start at ``size``, rounded up to a power of two, and are quartered where both
     layers together have more than ``EDGES_PER_CELL`` edges.
     """
     size = 1 << (size - 1).bit_length()
-    both = edges_a.withColumn("layer", F.lit("a")).unionByName(edges_b.withColumn("layer", F.lit("b")))
+    both = edges_a.withColumn("layer", F.lit("a"))
+    if edges_b is not None:
+        both = both.unionByName(edges_b.withColumn("layer", F.lit("b")))
     both = both.withColumns({
         "ex0": F.least("x1", "x2"), "ey0": F.least("y1", "y2"), "ex1": F.greatest("x1", "x2"), "ey1": F.greatest("y1", "y2")})
     rows = both.select("*", F.lit(size).alias("size"), F.inline(_edge_cells(size)))
@@ -203,7 +208,7 @@ def edges_in_cells(edges_a: DataFrame, edges_b: DataFrame, size: int) -> tuple[D
     rows = rows if settled is None else settled.unionByName(rows)
 
     def of(layer: str) -> DataFrame:
-        found = rows.where(F.col("layer") == layer).drop("layer")
+        found = (rows if edges_b is None else rows.where(F.col("layer") == layer)).drop("layer")
         return found.select([F.col(c).alias(c if c in CELL else f"{layer}_{c}") for c in found.columns])
 
     return of("a"), of("b")
@@ -244,7 +249,7 @@ def meeting_edges(edges_a: DataFrame, edges_b: DataFrame, size: int,
     Returns ``a_fid, a_part, a_ring, a_x1..a_y2, b_fid, ...`` plus
     ``proper`` (the edges cross at a point inside both).
     """
-    a, b = salt_hot_cells(*edges_in_cells(edges_a, edges_b, size))
+    a, b = salt_hot_cells(*edges_in_cells(edges_a, None if same_layer else edges_b, size))
     j = a.join(b, [*CELL, "salt"])
     overlap = ((F.col("a_ex0") <= F.col("b_ex1")) & (F.col("b_ex0") <= F.col("a_ex1"))
                & (F.col("a_ey0") <= F.col("b_ey1")) & (F.col("b_ey0") <= F.col("a_ey1")))

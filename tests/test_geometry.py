@@ -198,7 +198,7 @@ def test_dense_cells_are_quartered(spark, monkeypatch):
             for i, (x, y) in enumerate(places)]
     edges = spark.createDataFrame(rows, "fid long, x1 long, y1 long, x2 long, y2 long").selectExpr(
         "*", "0 AS part", "0 AS ring")
-    a, b = spatial.edges_in_cells(edges, edges, 10_000 * unit)
+    a, _ = spatial.edges_in_cells(edges, edges, 10_000 * unit)
     held = a.groupBy(*spatial.CELL).count().collect()
     assert len({r["size"] for r in held}) > 2 and max(r["count"] for r in held) <= 30
     found = {(r.a_fid, r.b_fid) for r in spatial.meeting_edges(edges, edges, 10_000 * unit, same_layer=True).collect()}
