@@ -35,7 +35,7 @@ def test_leaks_equal_a_lookup_of_every_window(spark, docs, no_docs, texts, monke
         expected.append((doc_id, len(w), len(hit), sorted(leaked)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(docs, benchmark).select(
-        "doc_id", "n_words", "n_hit", F.array_sort(F.array_distinct(F.flatten("matches.item_ids"))))
+        "doc_id", "n_words", "n_hit", F.array_sort("item_ids"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     clean = decontamination.remove_leaks(docs, benchmark)
     assert clean.columns == docs.columns
@@ -51,6 +51,20 @@ def test_longest_match_is_reported_where_it_starts(spark):
     assert (match.item_ids, match.item_start, match.start, match.length) == ([9], 0, 7, 25)
 
 
+def test_items_with_one_preamble_and_texts_of_one_word(spark):
+    preamble = " ".join(f"p{i}" for i in range(15))
+    items = [(i, f"{preamble} own{i} a{i} b{i}") for i in range(3_000)] + [(-1, "same " * 1_000)]
+    rows = [(i, f"{i} {preamble} own{i} a{i} b{i} end") for i in range(500)] + [(-1, "same " * 100_000)]
+    found = {r.doc_id: r for r in decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()}
+    same = found.pop(-1)
+    assert (same.n_hit, same.item_ids, max(m.length for m in same.matches)) == (100_000, [-1], 1_000)
+    for i, row in found.items():
+        assert (row.n_hit, len(row.item_ids)) == (18, 3_000)
+        assert [(m.item_ids, m.item_start, m.start, m.length) for m in row.matches] == [([i], 0, 1, 18)]
+
+
 def test_quality_measures(docs, no_docs, texts):
     def measures(text):
         text = text or ""
