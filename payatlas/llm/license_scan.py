@@ -5,6 +5,9 @@ wording that may be missing, and ``<<var>>`` stands for any words, such as
 names: as many as there are up to the next wording of the template, which must
 follow before the paragraph ends or right after it.  Everything else is
 mandatory and must match word for word.  Case and punctuation don't count.
+Optional wording may hold further optional wording.  Of notices that start at
+the same word only the longest count, so that a work under CC BY-NC isn't taken
+for one under CC BY.
 
 Each piece of wording is compiled into an automaton over words.  A document
 runs only through automata of templates whose mandatory words it has, and only
@@ -27,44 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.llm.common import documents, map_rows, plain_words
+from payatlas.llm.license_texts import TEMPLATES
 
 PARAGRAPH_END = re.compile(rb"\n[^0-9A-Za-z\x80-\xff]*\n")
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices as their licences ask for them, label first.
-TEMPLATES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "<<opt>>Released<</opt>><<opt>>Licensed<</opt>> under the<<opt>> terms of the<</opt>> MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files<<opt>> (the \"Software\")<</opt>>, to deal in the Software without "
-            "restriction"),
-    ("isc", "Permission to use, copy, modify, and<<opt>>/or<</opt>> distribute this software for any purpose with "
-            "or without fee is hereby granted"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("gpl-3.0", "licensed under the<<opt>> terms of the<</opt>><<opt>> GNU<</opt>> General Public License"
-                "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>,<</opt>> version 3"),
-    ("gpl-2.0", "licensed under the<<opt>> terms of the<</opt>><<opt>> GNU<</opt>> General Public License"
-                "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>,<</opt>> version 2"),
-    ("gpl-3.0", "redistribute it and/or modify it under the terms of the<<opt>> GNU<</opt>> General Public License"
-                "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>, either<</opt>> version 3"
-                "<<opt>> of the License<</opt>>"),
-    ("gpl-2.0", "redistribute it and/or modify it under the terms of the<<opt>> GNU<</opt>> General Public License"
-                "<<opt>> as published by the Free Software Foundation<</opt>><<opt>>, either<</opt>> version 2"
-                "<<opt>> of the License<</opt>>"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under<<opt>> a<</opt>><<opt>> the<</opt>> CC BY-NC"),
-    ("cc-by-sa", "Licensed under<<opt>> a<</opt>><<opt>> the<</opt>> CC BY-SA"),
-    ("cc-by", "licensed under a Creative Commons Attribution<<var>> License"),
-    ("copyright", "Copyright <<var>> All rights reserved"),
-)
-
 
 class Automaton(NamedTuple):
     """States are places in the wording; the last one accepts."""
     words: list[bytes]              # what each state reads
-    skips: list[int | None]         # where a state may go without reading
+    skips: list[list[int]]          # where a state may go without reading
     first: frozenset[bytes]
     mandatory: frozenset[bytes]
 
@@ -83,11 +59,9 @@ class Automaton(NamedTuple):
     def _reach(self, states: set[int]) -> set[int]:
         more = list(states)
         while more:
-            state = more.pop()
-            skip = self.skips[state] if state < len(self.skips) else None
-            if skip is not None and skip not in states:
-                states.add(skip)
-                more.append(skip)
+            new = set(self.skips[more.pop()]) - states
+            states |= new
+            more += new
         return states
 
 
@@ -95,7 +69,7 @@ class Template(NamedTuple):
     """Pieces of wording with a replaceable region between each two."""
     label: str
     parts: list[Automaton]
-    mandatory: frozenset[bytes]
+    mandatory: list[bytes]  # the longest first, as most texts lack it
 
     def notices(self, text: list[bytes], known: dict[bytes, list[int]],
                 paragraphs: list[int]) -> Iterator[tuple[int, int]]:
@@ -125,22 +99,22 @@ def paragraph_starts(text: bytes) -> list[int]:
 
 def compile_part(markup: str) -> Automaton:
     words: list[bytes] = []
-    skips: list[int | None] = []
+    skips: list[list[int]] = [[]]
     mandatory: set[bytes] = set()
-    opened = None
+    opened: list[int] = []
     for part in re.split(r"(<<.*?>>)", markup):
         if part == "<<opt>>":
-            opened = len(words)
+            opened.append(len(words))
         elif part == "<</opt>>":
-            if opened < len(words):
-                skips[opened] = len(words)
-            opened = None
+            skips[opened.pop()].append(len(words))
         else:
             own = plain_words(part.encode())
             words += own
-            skips += [None] * len(own)
-            if opened is None:
+            skips += [[] for _ in own]
+            if not opened:
                 mandatory |= set(own)
+    if opened:
+        raise ValueError(f"optional wording isn't closed: {markup}")
     automaton = Automaton(words, skips, frozenset(), frozenset(mandatory))
     return automaton._replace(first=frozenset(words[s] for s in automaton._reach({0}) if s < len(words)))
 
@@ -149,7 +123,7 @@ def compile_template(label: str, markup: str) -> Template:
     parts = [compile_part(part) for part in markup.split("<<var>>")]
     if not all(part.mandatory for part in parts):
         raise ValueError(f"the template of {label} needs mandatory wording before and after each region")
-    return Template(label, parts, frozenset().union(*(part.mandatory for part in parts)))
+    return Template(label, parts, sorted(set().union(*(part.mandatory for part in parts)), key=len, reverse=True))
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
@@ -164,11 +138,14 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
             line = b" " + b" ".join(words) + b" "
             found, known = [], None
             for phrase, label in wanted:
+                start = counted = 0
                 at = line.find(b" " + phrase + b" ")
                 while at >= 0:
-                    found.append({"label": label, "start": line.count(b" ", 0, at), "template": False,
+                    start += line.count(b" ", counted, at)
+                    found.append({"label": label, "start": start, "template": False,
                                   "length": phrase.count(b" ") + 1})
-                    at = line.find(b" " + phrase + b" ", at + 1)
+                    counted, at = at, line.find(b" " + phrase + b" ", at + 1)
+            longest: dict[int, tuple[int, set[str]]] = {}
             for template in compiled:
                 if not all(b" " + w + b" " in line for w in template.mandatory):
                     continue
@@ -179,7 +156,13 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                             known[word].append(at)
                     paragraphs = paragraph_starts(text)
                 for start, end in template.notices(words, known, paragraphs):
-                    found.append({"label": template.label, "start": start, "template": True, "length": end - start})
+                    best, labels = longest.get(start, (0, set()))
+                    if end > best:
+                        longest[start] = end, {template.label}
+                    elif end == best:
+                        labels.add(template.label)
+            found += [{"label": label, "start": start, "template": True, "length": end - start}
+                      for start, (end, labels) in sorted(longest.items()) for label in sorted(labels)]
             yield doc_id, len(words), found
 
     return map_rows(docs.select("doc_id", "text"), find, "doc_id long, n_words long, notices array<struct<"

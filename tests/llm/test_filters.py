@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from payatlas.llm import decontamination, license_scan, quality_rules, toxicity
+from payatlas.llm import decontamination, license_scan, license_texts, quality_rules, toxicity
 
 
 def plain_words(text):
@@ -129,6 +129,50 @@ def test_standard_gpl_notice(spark):
     assert found == {2: {"gpl", "gpl-2.0"}, 3: {"gpl", "gpl-3.0"}, 4: {"gpl"}, 5: {"gpl", "gpl-2.0"}}
 
 
+def test_creative_commons_licences_keep_apart(spark):
+    names = {"cc-by": "Attribution 4.0 International", "cc-by-nc": "Attribution-NonCommercial 3.0 Unported",
+             "cc-by-nd": "Attribution-NoDerivs 2.0 Generic", "cc-by-sa": "Attribution-Share Alike 2.5",
+             "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike 4.0 International",
+             "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives 4.0"}
+    rows = [(label, f"This work is licensed under a Creative Commons {name} License.") for label, name in names.items()]
+    rows += [(label, f"Licensed under {label.upper()} 4.0") for label in names]
+    for r in license_scan.scan(spark.createDataFrame(enumerate(t for _, t in rows), "doc_id long, text string")).collect():
+        assert {n.label for n in r.notices if n.template} == {rows[r.doc_id][0]}
+
+
+def test_whole_licence_texts_and_altered_ones(spark):
+    def filled(markup):
+        return re.sub("<<.?opt>>", "", markup.replace("<<var>>", "Some Firm Ltd"))
+
+    two = filled(license_texts.BSD_CONDITIONS + license_texts.BSD_DISCLAIMER)
+    three = filled(license_texts.BSD_CONDITIONS + license_texts.BSD_ENDORSEMENT + license_texts.BSD_DISCLAIMER)
+    mit = filled(license_texts.MIT)
+    rows = [(2, two), (3, "x y " + three.replace("1.", "*").replace("2.", "*")), (4, mit), (5, filled(license_texts.ISC)),
+            (6, mit.replace("sublicense", "rent")), (7, two.replace("must retain", "may drop"))]
+    found = {r.doc_id: {n.label for n in r.notices}
+             for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {2: {"bsd-2-clause"}, 3: {"bsd-3-clause"}, 4: {"mit"}, 5: {"isc"}, 6: set(), 7: set()}
+
+
+def test_optional_wording_inside_optional_wording():
+    part = license_scan.compile_part("under<<opt>> the<<opt>> full<</opt>> terms of<</opt>> this licence")
+    ends = [part.match(text.encode().split(), 0) for text in (
+        "under this licence", "under the terms of this licence", "under the full terms of this licence", "under full terms")]
+    assert ends == [3, 6, 7, 0]
+
+
+def test_phrases_equal_a_look_at_every_place(spark, texts):
+    phrases = [p.split() for p in license_scan.PHRASES]
+    rows = [(i, f"{text} CC-BY {text}, all rights reserved; General Public License. All") for i, (_, text) in enumerate(texts)]
+    rows.append((-1, "cc by " * 80_000))
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {}
+    for doc_id, text in rows:
+        w = plain_words(text)
+        expected[doc_id] = sorted(a for p in phrases for a in range(len(w)) if w[a:a + len(p)] == p)
+    assert {r.doc_id: sorted(n.start for n in r.notices if not n.template) for r in found} == expected
+
+
 def test_toxicity_on_documents_not_seen_in_the_fit(spark, docs, no_docs):
     # Invented insults stand in for real ones.
     rows = [(i, " ".join(f"word{(i * 7 + k * k) % 97}" for k in range(40)) + " grumblefink" * (i % 5 == 0) * (1 + i % 3))
