@@ -46,6 +46,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
+def direct_address(spark: SparkSession, folder: str) -> str:
+    """Where an existing ``folder`` lies, for readers that know neither mounts nor the default storage."""
+    system, target = _open(spark, folder)
+    return system.resolvePath(target).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source``; False if the target is taken or the source is gone."""
     system, old = _open(spark, source)

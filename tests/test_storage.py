@@ -48,6 +48,12 @@ def test_stream_on_mounted_storage_archives_drops(spark, folder, mounted):
     assert len(left) == 1 and "20241018" in left[0]
 
 
+def test_direct_address_follows_mounts_and_the_default_storage(spark, mounted, tmp_path):
+    storage.make_folder(spark, f"{mounted}/a")
+    assert storage.direct_address(spark, f"{mounted}/a").startswith("file:/")
+    assert storage.direct_address(spark, str(tmp_path)) == f"file:{tmp_path}"
+
+
 @pytest.mark.parametrize("step", ["write_history", "write_appended", "write_side", "commit", "write_open_drops"])
 def test_reports_survive_a_stop_after_each_step(spark, folder, monkeypatch, step):
     inputs(folder, [paypal_row(11, "7/10/2024"), paypal_row(11, "1/10/2024"), paypal_row(18, "October 13")], HIST)
