@@ -16,14 +16,17 @@ repeated rows with the smallest page_id each is a response.  Rows without a
 page_id are stored under an empty id and read back without one.  Only
 ``page_id``, ``url`` and ``html`` are read.
 
-Archives lie in a folder that all executors share, under any address that
-``pyarrow.fs`` opens.  A task that runs again writes a new archive; the index
-names those of successful tasks only.
+Archives lie in a folder that all executors share, where Spark would put it: a
+path without a scheme means the default storage, and mounts are followed.  Tasks
+open it through ``pyarrow.fs``, which knows local disks, S3, GCS, ABFS and HDFS.
+A task that runs again writes a new archive; the index names those of
+successful tasks only.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -36,6 +39,7 @@ from pyspark.sql import functions as F
 
 from payatlas.llm.common import cut_lineage, map_partitions
 from payatlas.session import new_run_folder
+from payatlas.storage import direct_address, make_folder
 
 MIN_SHARED_BYTES = 100
 FRAME_BYTES = 1_000_000
@@ -47,6 +51,7 @@ ENTRY = struct.Struct("<II")
 
 
 def _open(address: str) -> tuple[fs.FileSystem, str]:
+    address = re.sub("^s3[an]:", "s3:", address)
     if address.startswith("file:"):
         return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(address)
@@ -149,8 +154,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     refers_to = F.when((F.octet_length("html") >= MIN_SHARED_BYTES) & (F.col("page_id") > F.col("first")),
                        F.col("first"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    system, path = _open(folder)
-    system.create_dir(path, recursive=True)
+    make_folder(pages.sparkSession, folder)
+    folder = direct_address(pages.sparkSession, folder)
 
     def write(slices):
         archive = None

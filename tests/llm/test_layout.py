@@ -31,6 +31,14 @@ def test_archived_pages_come_back(spark, tmp_path, monkeypatch):
     assert web_archives.read_archives(web_archives.write_archives(pages.limit(0), str(tmp_path))).count() == 0
 
 
+def test_archives_on_mounted_storage(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.archives.link./data", f"file://{tmp_path}")
+    pages = spark.createDataFrame([(1, "u", "page " * 50)], "page_id long, url string, html string")
+    row = web_archives.read_archives(web_archives.write_archives(pages, "viewfs://archives/data/new")).first()
+    assert bytes(row.payload) == b"page " * 50 and list((tmp_path / "new").glob("*.warc.zst"))
+
+
 def test_equal_texts_share_a_balanced_shard(docs, no_docs, texts):
     text = F.coalesce("text", F.lit(""))
     keyed = lambda d: d.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
